@@ -1,0 +1,26 @@
+"""Small reference tables (securities, watchlists) and how to join them.
+
+Reference tables are joined to the large fact tables by broadcast, but only
+after their row count has been checked; above the bound the join is left to
+Spark's planner, which falls back to a shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest reference table (rows) that is broadcast to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def symbol_zones(securities: DataFrame) -> DataFrame:
+    """symbol -> exchange_zone of the listed securities."""
+    return securities.select("symbol", "exchange_zone")
