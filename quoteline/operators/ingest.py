@@ -84,12 +84,15 @@ def clean_ticks(
     )
 
 
-def classify_records(records: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
+def classify_records(
+    records: DataFrame, keep: Sequence[str] = ("partition", "offset"), fields: bool = False
+) -> DataFrame:
     """Give every record the first reason it cannot be landed, or 'ok'.
 
     Reasons, first that applies: null_value, not_object (not a complete JSON
     object), missing_symbol, bad_price (null or not above zero), then
-    bad_timestamp (no event time). Also returns the value as UTF-8 text.
+    bad_timestamp (no event time). Also returns the value as UTF-8 text and,
+    with ``fields=True``, the parsed tick fields from the same single parse.
     """
     text = decode_value("value")
     staged = records.select(
@@ -100,19 +103,29 @@ def classify_records(records: DataFrame, keep: Sequence[str] = ("partition", "of
         *keep,
         "_null",
         "value_text",
-        F.json_object_keys("value_text").isNull().alias("_not_object"),
+        # A complete JSON object parses as a map; anything else gives null.
+        F.from_json("value_text", "map<string,string>").isNull().alias("_not_object"),
         parse_message("value_text").alias("_m"),
     )
     price = widen_float32(F.col("_m.price"))
+    event_time = parse_event_time(F.col("_m.timestamp"))
     reason = (
         F.when(F.col("_null"), F.lit("null_value"))
         .when(F.col("_not_object"), F.lit("not_object"))
         .when(F.col("_m.symbol").isNull(), F.lit("missing_symbol"))
         .when(~is_positive_price(price), F.lit("bad_price"))
-        .when(parse_event_time(F.col("_m.timestamp")).isNull(), F.lit("bad_timestamp"))
+        .when(event_time.isNull(), F.lit("bad_timestamp"))
         .otherwise(F.lit("ok"))
     )
-    return staged.select(*keep, reason.alias("reason"), "value_text")
+    extra = []
+    if fields:
+        extra = [
+            F.col("_m.symbol").alias("symbol"),
+            price.alias("price"),
+            event_time.alias("timestamp"),
+            F.col("_m.market_timestamp").alias("market_timestamp"),
+        ]
+    return staged.select(*keep, reason.alias("reason"), "value_text", *extra)
 
 
 def quarantine(records: DataFrame) -> DataFrame:
