@@ -20,8 +20,9 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def latest_version(spark: SparkSession, root: str) -> int:
-    """The highest complete snapshot number under ``root``, 0 if none."""
+def latest_version(spark: SparkSession, root: str, at_most: int | None = None) -> int:
+    """The highest complete snapshot number under ``root`` (no higher than
+    ``at_most`` when given), 0 if none."""
     hpath, fs = _fs(spark, root)
     if not fs.exists(hpath):
         return 0
@@ -30,8 +31,9 @@ def latest_version(spark: SparkSession, root: str) -> int:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v="):
             marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                best = max(best, int(name[2:]))
+            version = int(name[2:])
+            if fs.exists(marker) and (at_most is None or version <= at_most):
+                best = max(best, version)
     return best
 
 
