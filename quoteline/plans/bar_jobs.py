@@ -109,3 +109,179 @@ def poll_snapshots(
         list_name,
         step,
     )
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their
+# names) stating what the jobs above return with their default parameters.
+
+LATEST_BAR_VERSIONS_SQL = """
+SELECT bar_seq, symbol, bar_ts, open, high, low, close, volume, fetched_at
+FROM price_bars
+QUALIFY row_number() OVER (PARTITION BY symbol, bar_ts ORDER BY bar_seq DESC) = 1
+"""
+
+BAR_REVISIONS_SQL = """
+SELECT symbol, bar_ts, count(*) AS fetches,
+       count(DISTINCT close) + max(CASE WHEN close IS NULL THEN 1 ELSE 0 END) AS distinct_closes,
+       arg_min_null(close, bar_seq) AS first_close,
+       arg_max_null(close, bar_seq) AS last_close
+FROM price_bars
+GROUP BY symbol, bar_ts
+HAVING count(*) >= 2
+   AND count(DISTINCT close) + max(CASE WHEN close IS NULL THEN 1 ELSE 0 END) > 1
+"""
+
+DAILY_OHLC_SQL = f"""
+WITH cur AS ({LATEST_BAR_VERSIONS_SQL})
+SELECT symbol, CAST(bar_ts AS DATE) AS day, count(*) AS bars,
+       arg_min_null(open, bar_ts) AS open, max(high) AS high, min(low) AS low,
+       arg_max_null(close, bar_ts) AS close, sum(volume) AS volume
+FROM cur
+GROUP BY symbol, CAST(bar_ts AS DATE)
+"""
+
+VWAP_SQL = f"""
+WITH cur AS ({LATEST_BAR_VERSIONS_SQL}),
+used AS (
+  SELECT *, close IS NOT NULL AND NOT isnan(close) AND volume IS NOT NULL AND volume > 0 AS ok FROM cur
+)
+SELECT symbol, CAST(bar_ts AS DATE) AS day,
+       sum(CASE WHEN ok THEN close * volume END) / sum(CASE WHEN ok THEN volume END) AS vwap,
+       count(CASE WHEN ok THEN 1 END) AS used_bars,
+       coalesce(sum(CASE WHEN ok THEN volume END), 0) AS volume
+FROM used
+GROUP BY symbol, CAST(bar_ts AS DATE)
+"""
+
+LATEST_CLOSE_SQL = """
+SELECT symbol, bar_ts, bar_seq, close
+FROM price_bars
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY bar_ts DESC, bar_seq DESC) = 1
+"""
+
+ROUND_PRICE_SQL = """
+WITH parts AS (
+  SELECT bar_seq, close, close * 100 AS y, close * 134217729.0 AS c FROM price_bars
+), exact AS (
+  SELECT *, c - (c - close) AS hi FROM parts
+), err AS (
+  SELECT *, (hi * 100 - y) + (close - hi) * 100 AS e, round_even(y, 0) AS r FROM exact
+)
+SELECT bar_seq, close,
+       CASE WHEN isfinite(close) AND abs(close) < 1e15 THEN
+            (CASE WHEN abs(y - r) = 0.5 AND e <> 0 THEN y + sign(e) * 0.5 ELSE r END) / 100
+            ELSE close END AS close_cents
+FROM err
+"""
+
+FORMAT_MARKET_TIME_SQL = """
+WITH z AS (
+  SELECT b.bar_seq, b.bar_ts,
+         date_diff('minute', timezone('UTC', timezone(s.exchange_zone, b.bar_ts)), b.bar_ts) AS m
+  FROM price_bars b JOIN securities s ON b.symbol = s.symbol
+)
+SELECT bar_seq,
+       strftime(bar_ts, '%Y-%m-%d %H:%M:%S')
+       || CASE WHEN m < 0 THEN '-' ELSE '+' END
+       || lpad(CAST(abs(m) // 60 AS VARCHAR), 2, '0') || ':'
+       || lpad(CAST(abs(m) % 60 AS VARCHAR), 2, '0') AS market_timestamp
+FROM z
+"""
+
+BAR_SCAN_SQL = """
+SELECT b.bar_seq, b.symbol, b.bar_ts, b.open, b.high, b.low, b.close, b.volume, b.fetched_at
+FROM price_bars b JOIN securities s ON b.symbol = s.symbol
+WHERE timezone(s.exchange_zone, b.bar_ts) >  TIMESTAMPTZ '2026-03-19 15:00:00+00'
+  AND timezone(s.exchange_zone, b.bar_ts) <= TIMESTAMPTZ '2026-03-20 15:00:00+00'
+"""
+
+ACTIVE_WATCHLIST_SQL = """
+WITH active AS (
+  SELECT list_name, upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS symbol, added_at
+  FROM watch_entries
+  WHERE added_at <= TIMESTAMPTZ '2026-03-20 15:00:00+00'
+    AND (removed_at IS NULL OR removed_at > TIMESTAMPTZ '2026-03-20 15:00:00+00')
+)
+SELECT a.list_name, a.symbol, min(a.added_at) AS added_at,
+       bool_or(s.symbol IS NOT NULL) AS listed
+FROM active a LEFT JOIN securities s ON a.symbol = s.symbol
+GROUP BY a.list_name, a.symbol
+"""
+
+WATCHED_CORE_AT_POLL_SQL = """
+SELECT DISTINCT upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS symbol
+FROM watch_entries
+WHERE list_name = 'core'
+  AND added_at <= TIMESTAMPTZ '2026-03-20 15:00:00+00'
+  AND (removed_at IS NULL OR removed_at > TIMESTAMPTZ '2026-03-20 15:00:00+00')
+"""
+
+MISSING_SYMBOLS_SQL = f"""
+WITH w AS ({WATCHED_CORE_AT_POLL_SQL}),
+seen AS (SELECT DISTINCT b.symbol FROM ({BAR_SCAN_SQL}) b)
+SELECT w.symbol FROM w WHERE w.symbol NOT IN (SELECT symbol FROM seen)
+"""
+
+PRODUCE_POLL_TICKS_SQL = f"""
+WITH w AS ({WATCHED_CORE_AT_POLL_SQL}),
+bars AS (
+  SELECT b.*, s.exchange_zone FROM ({BAR_SCAN_SQL}) b JOIN securities s ON b.symbol = s.symbol
+  WHERE b.symbol IN (SELECT symbol FROM w)
+),
+latest AS (
+  SELECT * FROM bars
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY timezone(exchange_zone, bar_ts) DESC, bar_seq DESC) = 1
+),
+parts AS (
+  SELECT *, close * 100 AS y, close * 134217729.0 AS c FROM latest
+),
+err AS (
+  SELECT *, (c - (c - close)) AS hi FROM parts
+),
+rounded AS (
+  SELECT *, (hi * 100 - y) + (close - hi) * 100 AS e, round_even(y, 0) AS r,
+         date_diff('minute', timezone('UTC', timezone(exchange_zone, bar_ts)), bar_ts) AS m
+  FROM err
+)
+SELECT symbol,
+       CASE WHEN isfinite(close) AND abs(close) < 1e15 THEN
+            (CASE WHEN abs(y - r) = 0.5 AND e <> 0 THEN y + sign(e) * 0.5 ELSE r END) / 100
+            ELSE close END AS price,
+       '2026-03-20T15:00:00' AS timestamp,
+       strftime(bar_ts, '%Y-%m-%d %H:%M:%S')
+       || CASE WHEN m < 0 THEN '-' ELSE '+' END
+       || lpad(CAST(abs(m) // 60 AS VARCHAR), 2, '0') || ':'
+       || lpad(CAST(abs(m) % 60 AS VARCHAR), 2, '0') AS market_timestamp
+FROM rounded
+"""
+
+POLL_SNAPSHOTS_SQL = """
+WITH polls AS (
+  SELECT unnest(generate_series(TIMESTAMPTZ '2026-03-16 13:00:00+00',
+                                TIMESTAMPTZ '2026-03-16 17:00:00+00', INTERVAL 10 SECOND)) AS poll_ts
+),
+watched AS (
+  SELECT DISTINCT p.poll_ts, upper(regexp_replace(e.symbol, '^\\s+|\\s+$', '', 'g')) AS symbol
+  FROM polls p JOIN watch_entries e
+    ON e.list_name = 'core' AND e.added_at <= p.poll_ts
+   AND (e.removed_at IS NULL OR e.removed_at > p.poll_ts)
+),
+bars AS (
+  SELECT b.symbol, b.bar_ts, b.bar_seq, b.close, timezone(s.exchange_zone, b.bar_ts) AS bar_time
+  FROM price_bars b JOIN securities s ON b.symbol = s.symbol
+),
+hits AS (
+  SELECT w.poll_ts, w.symbol, b.bar_ts, b.bar_seq, b.close
+  FROM watched w JOIN bars b
+    ON b.symbol = w.symbol AND b.bar_time <= w.poll_ts AND b.bar_time > w.poll_ts - INTERVAL 1 DAY
+  QUALIFY row_number() OVER (PARTITION BY w.poll_ts, w.symbol ORDER BY b.bar_time DESC, b.bar_seq DESC) = 1
+),
+parts AS (SELECT *, close * 100 AS y, close * 134217729.0 AS c FROM hits),
+err AS (SELECT *, (c - (c - close)) AS hi FROM parts),
+rounded AS (SELECT *, (hi * 100 - y) + (close - hi) * 100 AS e, round_even(y, 0) AS r FROM err)
+SELECT poll_ts, symbol, bar_ts, bar_seq,
+       CASE WHEN isfinite(close) AND abs(close) < 1e15 THEN
+            (CASE WHEN abs(y - r) = 0.5 AND e <> 0 THEN y + sign(e) * 0.5 ELSE r END) / 100
+            ELSE close END AS price
+FROM rounded
+"""

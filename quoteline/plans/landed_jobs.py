@@ -105,3 +105,138 @@ def resume_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def commit_log_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs that skipped or doubled a partition's commit."""
     return offsets.commit_anomalies(table(spark, tables_dir, "ingest_offsets"), topic_records(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their
+# names) stating what the jobs above return with their default parameters.
+
+_CUTOFF = "TIMESTAMPTZ '2026-03-09 11:00:00+00'"
+
+FRESHNESS_CHECK_SQL = f"""
+SELECT count(*) AS record_count FROM landed_ticks WHERE processing_time >= {_CUTOFF}
+"""
+
+RECENT_ROWS_SQL = f"""
+SELECT symbol, price, timestamp, market_timestamp, processing_time
+FROM landed_ticks WHERE processing_time >= {_CUTOFF}
+"""
+
+FRESHNESS_BY_SYMBOL_SQL = f"""
+SELECT symbol, count(CASE WHEN processing_time >= {_CUTOFF} THEN 1 END) AS recent_rows,
+       max(processing_time) AS last_processing_time
+FROM landed_ticks GROUP BY symbol
+"""
+
+PREVIEW_ROWS_SQL = """
+SELECT symbol, price, timestamp, market_timestamp, processing_time
+FROM landed_ticks
+ORDER BY processing_time DESC NULLS LAST, symbol ASC NULLS LAST, timestamp ASC NULLS LAST,
+         price ASC NULLS LAST, market_timestamp ASC NULLS LAST
+LIMIT 10
+"""
+
+LANDED_NULL_VIOLATIONS_SQL = """
+SELECT 'symbol' AS column_name, count(*) FILTER (WHERE symbol IS NULL) AS null_rows, count(*) AS total_rows FROM landed_ticks
+UNION ALL
+SELECT 'price', count(*) FILTER (WHERE price IS NULL), count(*) FROM landed_ticks
+UNION ALL
+SELECT 'timestamp', count(*) FILTER (WHERE timestamp IS NULL), count(*) FROM landed_ticks
+"""
+
+REQUIRED_COLUMNS_DROP_SQL = """
+SELECT symbol, price, timestamp, market_timestamp, processing_time FROM landed_ticks
+WHERE symbol IS NOT NULL AND price IS NOT NULL AND timestamp IS NOT NULL
+"""
+
+PRICE_PRECISION_REPAIR_SQL = """
+SELECT symbol, timestamp, processing_time, price,
+       CASE WHEN isfinite(price) AND CAST(CAST(price AS FLOAT) AS DOUBLE) = price
+            THEN CAST(CAST(CAST(price AS FLOAT) AS VARCHAR) AS DOUBLE) ELSE price END AS repaired_price
+FROM landed_ticks
+"""
+
+REPLAY_COUNTS_SQL = """
+WITH m AS (
+  SELECT count(*) AS landings FROM landed_ticks GROUP BY symbol, price, timestamp, market_timestamp
+)
+SELECT landings, count(*) AS messages, landings * count(*) AS rows FROM m GROUP BY landings
+"""
+
+LANDING_RUNS_SQL = """
+WITH per AS (
+  SELECT symbol, price, timestamp, market_timestamp, processing_time, count(*) AS n
+  FROM landed_ticks WHERE processing_time IS NOT NULL
+  GROUP BY symbol, price, timestamp, market_timestamp, processing_time
+), flagged AS (
+  SELECT *, processing_time > min(processing_time) OVER (PARTITION BY symbol, price, timestamp, market_timestamp) AS replayed
+  FROM per
+)
+SELECT processing_time, sum(n) AS rows, count(*) AS messages,
+       coalesce(sum(CASE WHEN replayed THEN n END), 0) AS replayed_rows, sum(n) - count(*) AS copies_in_load
+FROM flagged GROUP BY processing_time
+"""
+
+SYMBOL_NORMALIZATION_SQL = """
+WITH odd AS (
+  SELECT symbol, count(*) AS rows FROM landed_ticks
+  WHERE symbol NOT IN (SELECT symbol FROM securities) GROUP BY symbol
+)
+SELECT o.symbol, upper(regexp_replace(o.symbol, '^\\s+|\\s+$', '', 'g')) AS normalized, o.rows,
+       upper(regexp_replace(o.symbol, '^\\s+|\\s+$', '', 'g')) IN (SELECT symbol FROM securities) AS listed,
+       contains(o.symbol, chr(65533)) AS has_replacement
+FROM odd o
+"""
+
+STALE_SYMBOLS_SQL = """
+WITH w AS (
+  SELECT DISTINCT upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS symbol FROM watch_entries
+  WHERE list_name = 'core' AND added_at <= TIMESTAMPTZ '2026-03-09 20:00:00+00'
+    AND (removed_at IS NULL OR removed_at > TIMESTAMPTZ '2026-03-09 20:00:00+00')
+), last AS (
+  SELECT symbol, max(timestamp) AS last_event_ts FROM landed_ticks
+  WHERE timestamp <= TIMESTAMPTZ '2026-03-09 20:00:00+00' GROUP BY symbol
+)
+SELECT w.symbol, l.last_event_ts,
+       l.last_event_ts IS NULL OR l.last_event_ts < TIMESTAMPTZ '2026-03-09 19:45:00+00' AS stale
+FROM w LEFT JOIN last l ON w.symbol = l.symbol
+"""
+
+WATCHLIST_FILTER_SQL = """
+SELECT symbol, price, timestamp, market_timestamp, processing_time FROM landed_ticks
+WHERE symbol IN (
+  SELECT upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) FROM watch_entries
+  WHERE list_name = 'core' AND added_at <= TIMESTAMPTZ '2026-03-20 15:00:00+00'
+    AND (removed_at IS NULL OR removed_at > TIMESTAMPTZ '2026-03-20 15:00:00+00')
+)
+"""
+
+RESUME_POSITIONS_SQL = """
+WITH present AS (
+  SELECT topic, "partition", min("offset") AS first_offset FROM tick_topic GROUP BY topic, "partition"
+), ends AS (
+  SELECT topic, "partition", max(end_offset) AS committed_end, max(run_id) AS last_run_id
+  FROM ingest_offsets GROUP BY topic, "partition"
+), pos AS (
+  SELECT p.topic, p."partition", e.committed_end, e.last_run_id,
+         coalesce(e.committed_end, p.first_offset) AS next_offset
+  FROM present p LEFT JOIN ends e ON p.topic = e.topic AND p."partition" = e."partition"
+)
+SELECT pos.topic, pos."partition", pos.committed_end, pos.last_run_id, pos.next_offset,
+       count(t."offset") AS backlog, min(t.timestamp) AS backlog_from_ts
+FROM pos LEFT JOIN tick_topic t
+  ON t.topic = pos.topic AND t."partition" = pos."partition" AND t."offset" >= pos.next_offset
+GROUP BY pos.topic, pos."partition", pos.committed_end, pos.last_run_id, pos.next_offset
+"""
+
+COMMIT_LOG_ANOMALIES_SQL = """
+WITH expected AS (SELECT DISTINCT topic, "partition" FROM tick_topic),
+runs AS (SELECT DISTINCT run_id, topic FROM ingest_offsets),
+counts AS (SELECT run_id, topic, "partition", count(*) AS commits FROM ingest_offsets GROUP BY ALL),
+grid AS (
+  SELECT r.run_id, r.topic, e."partition", coalesce(c.commits, 0) AS commits
+  FROM runs r JOIN expected e ON r.topic = e.topic
+  LEFT JOIN counts c ON c.run_id = r.run_id AND c.topic = r.topic AND c."partition" = e."partition"
+)
+SELECT run_id, topic, "partition", CASE WHEN commits = 0 THEN 'missing' ELSE 'duplicate' END AS issue, commits
+FROM grid WHERE commits = 0 OR commits >= 2
+"""

@@ -67,3 +67,24 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str, now=LOAD_TIME,
     root = root or new_work_dir(spark, "routed")
     _, dead = loads.route_records(spark, topic_records(spark, tables_dir), root, now)
     return dead.where(F.col("reason").isNotNull())
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their
+# names) stating what the loads above return.
+
+DEDUPE_LANDED_SQL = """
+SELECT symbol, price, timestamp, market_timestamp, min(processing_time) AS first_processing_time,
+       count(*) AS landings
+FROM landed_ticks GROUP BY symbol, price, timestamp, market_timestamp
+"""
+
+TABLE_APPEND_TWICE_SQL = """
+SELECT symbol, price, timestamp, market_timestamp, processing_time FROM landed_ticks
+UNION ALL
+SELECT symbol, price, timestamp, market_timestamp, processing_time FROM landed_ticks
+"""
+
+DEFAULT_PROCESSING_TIME_SQL = """
+SELECT symbol, price, timestamp, market_timestamp, TIMESTAMPTZ '2026-03-28 00:00:00+00' AS processing_time
+FROM landed_ticks
+"""

@@ -135,3 +135,46 @@ def broker_hourly_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
 def message_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily record counts per outcome, with the day's share."""
     return topic_health.message_quality(topic_records(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their
+# names) for the topic reports that need no message parsing.
+
+TOPIC_SCAN_SQL = """
+SELECT key, value, topic, "partition", "offset", timestamp, timestampType
+FROM tick_topic WHERE topic = 'quotes.equity.ticks'
+"""
+
+PARTITION_OFFSET_SUMMARY_SQL = """
+SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(*) AS missing_offsets,
+       min(timestamp) AS min_broker_ts, max(timestamp) AS max_broker_ts,
+       count(*) FILTER (WHERE value IS NULL) AS null_values
+FROM tick_topic GROUP BY topic, "partition"
+"""
+
+OFFSET_GAPS_SQL = """
+WITH seq AS (
+  SELECT topic, "partition", "offset",
+         lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev
+  FROM tick_topic
+)
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS size
+FROM seq WHERE prev IS NOT NULL AND "offset" - prev > 1
+"""
+
+DUPLICATE_MESSAGES_SQL = """
+SELECT arg_min("partition", ("partition", "offset")) AS first_partition,
+       arg_min("offset", ("partition", "offset")) AS first_offset,
+       count(*) AS copies, min(timestamp) AS first_broker_ts, max(timestamp) AS last_broker_ts,
+       CAST(octet_length(value) AS INTEGER) AS value_bytes
+FROM tick_topic WHERE value IS NOT NULL
+GROUP BY value HAVING count(*) >= 2
+"""
+
+BROKER_HOURLY_THROUGHPUT_SQL = """
+SELECT topic, "partition", date_trunc('hour', timestamp) AS hour, count(*) AS records,
+       coalesce(sum(octet_length(value)), 0) AS value_bytes,
+       count(*) FILTER (WHERE value IS NULL) AS null_values, count(DISTINCT key) AS distinct_keys
+FROM tick_topic GROUP BY topic, "partition", date_trunc('hour', timestamp)
+"""
