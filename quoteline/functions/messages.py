@@ -27,6 +27,17 @@ def parse_message(text) -> Column:
     return F.from_json(_col(text), TICK_MESSAGE)
 
 
+def parse_once(text, name: str = "_m") -> Column:
+    """A generator that parses the message text once into a struct column ``name``.
+
+    Used as ``df.select(..., parse_once(text))``. Field accesses on the
+    generated column stay above the generator, so the optimizer cannot
+    copy the JSON parse into every filter and projection that reads a
+    field (which it does for a plain ``from_json`` column).
+    """
+    return F.inline(F.array(F.struct(parse_message(text).alias(name))))
+
+
 def encode_tick(symbol, price, timestamp, market_timestamp) -> Column:
     """A tick as UTF-8 JSON bytes with keys symbol, price, timestamp and
     market_timestamp. Null fields are written as JSON null."""

@@ -71,14 +71,16 @@ def repair_float32_noise(c) -> Column:
 
     A finite double that equals some 32-bit float is replaced by the double
     nearest to the shortest decimal that identifies that float; any other
-    value is returned unchanged. The repair is idempotent.
+    value is returned unchanged. The repair is idempotent. Among decimals of
+    the fewest places, the nearest to the float wins, an exact tie going to
+    the even last digit (16384.0625 gives 16384.062).
     """
     x = _col(c).cast("double")
     as_float = x.cast("float")
     exact_float = is_finite(x) & (as_float.cast("double") == x)
     shortest = F.coalesce(
         *[
-            F.when(F.round(x, s).cast("float") == as_float, F.round(x, s))
+            F.when(F.bround(x, s).cast("float") == as_float, F.bround(x, s))
             for s in _REPAIR_SCALES
         ],
         as_float.cast("string").cast("double"),

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 # optional 'T' or space time with up to nine fraction digits and an optional
 # 'Z' or +hh:mm / -hh:mm offset.
 EVENT_TIME_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}"
-    r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
 

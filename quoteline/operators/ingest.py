@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteline.functions.messages import decode_value, parse_message
+from quoteline.functions.messages import decode_value, parse_once
 from quoteline.functions.prices import is_positive_price, widen_float32
 from quoteline.functions.times import parse_event_time, ts_literal
 
@@ -21,13 +21,28 @@ from quoteline.functions.times import parse_event_time, ts_literal
 QUARANTINE_REASONS = ("null_value", "not_object", "missing_symbol", "bad_price", "bad_timestamp")
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Spread a batch input that has fewer splits than the cluster has cores.
+
+    JSON parsing is the costly step of every tick job. A large topic
+    already arrives in many splits and is left alone; a small one (a few
+    files) is redistributed round-robin so that all cores parse.
+    """
+    if records.isStreaming:
+        return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        return records.repartition(cores)
+    return records
+
+
 def parse_records(records: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """Decode and parse every record into the four message fields, dropping nothing.
 
     ``price`` is the JSON number rounded to a 32-bit float and widened to a
     double of the same value; ``timestamp`` and ``market_timestamp`` stay text.
     """
-    parsed = records.select(*keep, parse_message(decode_value("value")).alias("_m"))
+    parsed = spread(records).select(*keep, parse_once(decode_value("value")))
     return parsed.select(
         *keep,
         F.col("_m.symbol").alias("symbol"),
@@ -64,7 +79,7 @@ def clean_ticks(
     timestamp (renamed ``broker_ts``) through to the output.
     """
     record_cols = [F.col("timestamp").alias("broker_ts") if c == "broker_ts" else F.col(c) for c in keep]
-    parsed = records.select(*record_cols, parse_message(decode_value("value")).alias("_m"))
+    parsed = spread(records).select(*record_cols, parse_once(decode_value("value")))
     ticks = parsed.select(
         *keep,
         F.col("_m.symbol").alias("symbol"),
@@ -95,7 +110,7 @@ def classify_records(
     with ``fields=True``, the parsed tick fields from the same single parse.
     """
     text = decode_value("value")
-    staged = records.select(
+    staged = spread(records).select(
         *keep,
         F.col("value").isNull().alias("_null"),
         text.alias("value_text"),
@@ -105,7 +120,7 @@ def classify_records(
         "value_text",
         # A complete JSON object parses as a map; anything else gives null.
         F.from_json("value_text", "map<string,string>").isNull().alias("_not_object"),
-        parse_message("value_text").alias("_m"),
+        parse_once("value_text"),
     )
     price = widen_float32(F.col("_m.price"))
     event_time = parse_event_time(F.col("_m.timestamp"))

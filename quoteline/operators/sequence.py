@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteline.functions.prices import is_finite
+from quoteline.session import checkpoint_dir
 
 #: Default time bucket of the tick sequence operators.
 TICK_BUCKET = "1 minute"
@@ -45,12 +46,20 @@ def with_previous(
     the in-bucket window.
     """
     keys, order, values = list(keys), list(order), list(values)
-    staged = df.withColumn("_bucket", bucket)
+    # One shuffle of the rows by (keys, bucket). The per-bucket table, the
+    # join back and the in-bucket window all run on that partitioning, and
+    # both uses of it share the one exchange.
+    staged = df.withColumn("_bucket", bucket).repartition(*keys, "_bucket")
+    # The bucket's whole last row is kept so both branches read the same
+    # columns of the shuffled rows, which lets Spark reuse the exchange.
+    everything = [c for c in staged.columns if c not in keys and c != "_bucket"]
     last_in_bucket = staged.groupBy(*keys, "_bucket").agg(
-        F.max_by(F.struct(*values), F.struct(*order)).alias("_last")
+        F.max_by(F.struct(*everything), F.struct(*order)).alias("_last")
     )
     w_buckets = Window.partitionBy(*keys).orderBy("_bucket")
-    carried = last_in_bucket.select(*keys, "_bucket", F.lag("_last").over(w_buckets).alias("_carry"))
+    carried = last_in_bucket.select(
+        *keys, "_bucket", F.lag(F.struct(*[F.col(f"_last.{v}").alias(v) for v in values])).over(w_buckets).alias("_carry")
+    )
     joined = staged.join(carried, [*keys, "_bucket"], "inner")
     w_rows = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     prev = F.coalesce(F.lag(F.struct(*values)).over(w_rows), F.col("_carry"))
@@ -66,8 +75,14 @@ def _finite_positive(c: str) -> Column:
 
 def tick_sequence(ticks: DataFrame, bucket: str = TICK_BUCKET) -> DataFrame:
     """Valid ticks with an event time, each with the previous tick's price of the
-    same symbol in (timestamp, partition, offset) order."""
-    timed = ticks.where(F.col("timestamp").isNotNull())
+    same symbol in (timestamp, partition, offset) order.
+
+    The ticks are read twice (rows and per-bucket table), so they are first
+    written once to the checkpoint folder: the JSON parse runs once, and
+    the lineage of the later stages starts at reliable storage.
+    """
+    checkpoint_dir(ticks.sparkSession)
+    timed = ticks.where(F.col("timestamp").isNotNull()).checkpoint(eager=True)
     return with_previous(
         timed,
         keys=["symbol"],
@@ -107,7 +122,8 @@ def price_spikes(ticks: DataFrame, threshold: float = 0.2, bucket: str = TICK_BU
 def trading_gaps(ticks: DataFrame, minutes: float = 30.0, bucket: str = "1 hour") -> DataFrame:
     """Stretches longer than ``minutes`` between consecutive distinct event
     times of a symbol."""
-    times = ticks.where(F.col("timestamp").isNotNull()).select("symbol", "timestamp").distinct()
+    checkpoint_dir(ticks.sparkSession)
+    times = ticks.where(F.col("timestamp").isNotNull()).select("symbol", "timestamp").distinct().checkpoint(eager=True)
     seq = with_previous(times, ["symbol"], ["timestamp"], ["timestamp"], time_bucket("timestamp", bucket))
     gap = (F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")).cast("double") / F.lit(60e6)
     return seq.where(F.col("prev_timestamp").isNotNull() & (gap > F.lit(minutes))).select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteline.operators import anomaly, bars, ewma, ingest, returns
 from quoteline.plans.common import LOAD_TIME, table, topic_records
+from quoteline.session import checkpoint_dir
 
 
 def _daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,5 +36,8 @@ def tick_anomaly_scores(spark: SparkSession, tables_dir: str, threshold: float =
         topic_records(spark, tables_dir), now=LOAD_TIME, keep=("partition", "offset", "broker_ts")
     )
     vwap = bars.vwap(bars.latest_bar_versions(table(spark, tables_dir, "price_bars")))
-    feats = anomaly.tick_features(ticks, vwap)
+    checkpoint_dir(spark)
+    # The features feed two model aggregates and the scoring; they are
+    # written once to the checkpoint folder instead of being derived thrice.
+    feats = anomaly.tick_features(ticks, vwap).checkpoint(eager=True)
     return anomaly.score(feats, anomaly.fit_model(feats), threshold)

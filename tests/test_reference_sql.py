@@ -1,0 +1,51 @@
+"""Each job against the reference SQL that states its result."""
+
+import pytest
+
+from quoteline.plans import bar_jobs, landed_jobs, load_jobs, topic_jobs
+from tests.conftest import data_dir, duck_rows, same_rows
+
+CASES = [
+    (bar_jobs.latest_bar_versions, bar_jobs.LATEST_BAR_VERSIONS_SQL),
+    (bar_jobs.bar_revisions, bar_jobs.BAR_REVISIONS_SQL),
+    (bar_jobs.daily_ohlc_from_bars, bar_jobs.DAILY_OHLC_SQL),
+    (bar_jobs.vwap_from_bars, bar_jobs.VWAP_SQL),
+    (bar_jobs.latest_close, bar_jobs.LATEST_CLOSE_SQL),
+    (bar_jobs.round_price, bar_jobs.ROUND_PRICE_SQL),
+    (bar_jobs.format_market_time, bar_jobs.FORMAT_MARKET_TIME_SQL),
+    (bar_jobs.bar_scan, bar_jobs.BAR_SCAN_SQL),
+    (bar_jobs.active_watchlist, bar_jobs.ACTIVE_WATCHLIST_SQL),
+    (bar_jobs.missing_symbols, bar_jobs.MISSING_SYMBOLS_SQL),
+    (bar_jobs.produce_poll_ticks, bar_jobs.PRODUCE_POLL_TICKS_SQL),
+    (bar_jobs.poll_snapshots, bar_jobs.POLL_SNAPSHOTS_SQL),
+    (landed_jobs.freshness_check, landed_jobs.FRESHNESS_CHECK_SQL),
+    (landed_jobs.recent_rows, landed_jobs.RECENT_ROWS_SQL),
+    (landed_jobs.freshness_by_symbol, landed_jobs.FRESHNESS_BY_SYMBOL_SQL),
+    (landed_jobs.preview_rows, landed_jobs.PREVIEW_ROWS_SQL),
+    (landed_jobs.landed_null_violations, landed_jobs.LANDED_NULL_VIOLATIONS_SQL),
+    (landed_jobs.required_columns_check, landed_jobs.REQUIRED_COLUMNS_DROP_SQL),
+    (landed_jobs.price_precision_repair, landed_jobs.PRICE_PRECISION_REPAIR_SQL),
+    (landed_jobs.replay_counts, landed_jobs.REPLAY_COUNTS_SQL),
+    (landed_jobs.landing_runs_summary, landed_jobs.LANDING_RUNS_SQL),
+    (landed_jobs.symbol_normalization_report, landed_jobs.SYMBOL_NORMALIZATION_SQL),
+    (landed_jobs.stale_symbols, landed_jobs.STALE_SYMBOLS_SQL),
+    (landed_jobs.watchlist_filter, landed_jobs.WATCHLIST_FILTER_SQL),
+    (landed_jobs.resume_positions, landed_jobs.RESUME_POSITIONS_SQL),
+    (landed_jobs.commit_log_anomalies, landed_jobs.COMMIT_LOG_ANOMALIES_SQL),
+    (topic_jobs.topic_scan, topic_jobs.TOPIC_SCAN_SQL),
+    (topic_jobs.partition_offset_summary, topic_jobs.PARTITION_OFFSET_SUMMARY_SQL),
+    (topic_jobs.offset_gaps, topic_jobs.OFFSET_GAPS_SQL),
+    (topic_jobs.duplicate_messages, topic_jobs.DUPLICATE_MESSAGES_SQL),
+    (topic_jobs.broker_hourly_throughput, topic_jobs.BROKER_HOURLY_THROUGHPUT_SQL),
+    (load_jobs.dedupe_landed_ticks, load_jobs.DEDUPE_LANDED_SQL),
+]
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+def test_job_matches_reference_sql(spark, tables, job, sql):
+    folder = data_dir(tables)
+    columns, expected = duck_rows(sql, folder)
+    got = job(spark, folder)
+    assert got.columns == columns
+    same_rows(got.collect(), expected)
