@@ -23,7 +23,7 @@ from quoteline.session import checkpoint_dir
 def _piece_schema():
     return (
         "partition int, offset long, symbol string, timestamp timestamp, price double, "
-        "_bucket timestamp, _k long, _b double, _c double"
+        "_bucket timestamp, _k long, _b double, _c double, _nan boolean"
     )
 
 
@@ -71,6 +71,9 @@ def ewma(ticks: DataFrame, alpha: float = 0.1, bucket: str = TICK_BUCKET) -> Dat
             out["_k"] = ks
             out["_b"] = bs
             out["_c"] = cs
+            # Arrow turns a pandas NaN into null on the way back; the flag
+            # restores NaN prices.
+            out["_nan"] = np.isnan(price)
             yield out
 
     checkpoint_dir(ticks.sparkSession)
@@ -82,7 +85,9 @@ def ewma(ticks: DataFrame, alpha: float = 0.1, bucket: str = TICK_BUCKET) -> Dat
         # projection both read it without evaluating the pieces again.
         .checkpoint(eager=True)
     )
-    pieces = pieces.withColumn("_c", F.when(F.col("_k") > 0, F.col("_c")))
+    pieces = pieces.withColumn("_c", F.when(F.col("_k") > 0, F.col("_c"))).withColumn(
+        "price", F.when(F.col("_nan"), F.lit(float("nan"))).otherwise(F.col("price"))
+    )
 
     order = F.struct("timestamp", "partition", "offset")
     summaries = pieces.groupBy("symbol", "_bucket").agg(

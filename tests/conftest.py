@@ -66,11 +66,30 @@ def rows_of(df):
     return sorted((tuple(norm(v) for v in r) for r in df.collect()), key=_sort_key)
 
 
+def _exact(v):
+    if isinstance(v, float) or (hasattr(v, "item") and isinstance(v.item(), float)):
+        return float(v)
+    return norm(v)
+
+
+def _close(x, y):
+    if isinstance(x, float) and isinstance(y, float):
+        if math.isnan(x) or math.isnan(y):
+            return math.isnan(x) and math.isnan(y)
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
+    return x == y
+
+
 def same_rows(actual, expected):
-    a = sorted((tuple(norm(v) for v in r) for r in actual), key=_sort_key)
-    b = sorted((tuple(norm(v) for v in r) for r in expected), key=_sort_key)
+    """Equal as multisets of rows; floats equal to within 1e-9 relative."""
+
+    def prepared(rows):
+        exact = [tuple(_exact(v) for v in r) for r in rows]
+        return sorted(exact, key=lambda r: _sort_key(tuple(norm(v) for v in r)))
+
+    a, b = prepared(actual), prepared(expected)
     assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
-    bad = [(x, y) for x, y in zip(a, b) if x != y]
+    bad = [(x, y) for x, y in zip(a, b) if len(x) != len(y) or not all(_close(u, v) for u, v in zip(x, y))]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
 
 
