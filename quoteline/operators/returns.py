@@ -149,7 +149,9 @@ def return_clusters(returns: DataFrame, k: int = 8, seed: int = 7, max_iter: int
     n_days = days.count()
     day_index = small_side(days.select("day", (F.row_number().over(Window.orderBy("day")) - 1).alias("d")))
     stats = Window.partitionBy("symbol")
-    z = (F.col("ret") - F.avg("ret").over(stats)) / F.stddev_pop("ret").over(stats)
+    spread = F.stddev_pop("ret").over(stats)
+    # A symbol whose returns never vary has no shape to cluster by: all zeros.
+    z = F.when(spread > 0, (F.col("ret") - F.avg("ret").over(stats)) / spread).otherwise(F.lit(0.0))
     scored = returns.join(day_index, "day").select("symbol", "d", F.coalesce(z, F.lit(0.0)).alias("z"))
     per_symbol = scored.groupBy("symbol").agg(
         F.map_from_entries(F.collect_list(F.struct("d", "z"))).alias("_m"), F.count(F.lit(1)).alias("days")

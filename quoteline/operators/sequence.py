@@ -112,7 +112,7 @@ def tick_returns(ticks: DataFrame, bucket: str = TICK_BUCKET) -> DataFrame:
 def price_spikes(ticks: DataFrame, threshold: float = 0.2, bucket: str = TICK_BUCKET) -> DataFrame:
     """Ticks whose price moves more than ``threshold`` from the previous tick."""
     seq = tick_sequence(ticks, bucket)
-    jump = F.col("price") / F.col("prev_price") - F.lit(1.0)
+    jump = F.try_divide(F.col("price"), F.col("prev_price")) - F.lit(1.0)
     ok = _finite_positive("price") & _finite_positive("prev_price")
     return seq.where(ok & (F.abs(jump) > F.lit(threshold))).select(
         "partition", "offset", "symbol", "timestamp", "price", "prev_price", jump.alias("jump")
