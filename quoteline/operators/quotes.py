@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Which row of a symbol is newer: event time, then processing time (null
+#: least), then price (NaN greatest), then market_timestamp (null least).
 QUOTE_ORDER = ("timestamp", "processing_time", "price", "market_timestamp")
+#: The same without processing time, for streams where it is only the batch time.
+STREAM_QUOTE_ORDER = ("timestamp", "price", "market_timestamp")
 
 
 def newest_per_symbol(rows: DataFrame, order=QUOTE_ORDER) -> DataFrame:

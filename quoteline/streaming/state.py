@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quoteline.operators import ingest
-from quoteline.operators.quotes import merge_quotes
+from quoteline.operators.quotes import STREAM_QUOTE_ORDER, merge_quotes
 from quoteline.schemas import LANDED_COLUMNS, LANDED_TICK
 from quoteline.sources import snapshots
 from quoteline.streaming.runner import start
@@ -65,12 +65,19 @@ def latest_close_stream(bars: DataFrame, root: str, checkpoint: str, trigger: st
 
 
 def upsert_quotes_stream(records: DataFrame, root: str, checkpoint: str, trigger: str | None = None):
-    """Merge each micro-batch's valid, timed ticks into the current-quote table."""
+    """Merge each micro-batch's valid, timed ticks into the current-quote table.
+
+    A symbol's row is replaced by a greater (timestamp, price,
+    market_timestamp); the batch's processing time plays no part, so a
+    replayed or late batch changes nothing it should not.
+    """
     ticks = ingest.clean_ticks(records).where(F.col("timestamp").isNotNull())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*LANDED_COLUMNS)
-        _merge_snapshot(batch.sparkSession, root, batch_id, LANDED_TICK, lambda prev: merge_quotes(prev, rows))
+        _merge_snapshot(
+            batch.sparkSession, root, batch_id, LANDED_TICK, lambda prev: merge_quotes(prev, rows, STREAM_QUOTE_ORDER)
+        )
 
     writer = ticks.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return start(writer, trigger)

@@ -145,3 +145,24 @@ def test_route_records_covers_every_record(spark, scratch):
     good, bad = loads.route_records(spark, records, f"{scratch}/routed", NOW)
     assert good.count() + bad.count() == records.count()
     assert good.where(F.col("timestamp").isNull()).count() == 0
+
+
+NEWEST_LANDED_SQL = """
+SELECT symbol, price, timestamp, market_timestamp, processing_time FROM landed_ticks
+WHERE timestamp IS NOT NULL
+QUALIFY row_number() OVER (
+  PARTITION BY symbol
+  ORDER BY timestamp DESC, processing_time DESC NULLS LAST, price DESC, market_timestamp DESC NULLS LAST) = 1
+"""
+
+
+def test_merge_order_matches_sql(spark, scratch):
+    from quoteline.operators.quotes import merge_quotes
+    from tests.conftest import duck_rows
+
+    for tables in ("sf0.001", "odd"):
+        folder = data_dir(tables)
+        landed = spark.read.parquet(f"{folder}/landed_ticks.parquet")
+        empty = spark.createDataFrame([], LANDED_TICK)
+        _, expected = duck_rows(NEWEST_LANDED_SQL, folder)
+        same_rows(merge_quotes(empty, landed).collect(), expected)
