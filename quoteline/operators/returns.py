@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteline.functions.prices import is_finite
+from quoteline.session import checkpoint_dir
 from quoteline.sources.reference import small_side
 
 
@@ -45,7 +46,11 @@ def pairwise_correlation(returns: DataFrame, min_days: int = 5, block: int = 256
     (count, sums, sums of squares, cross products) by one task, with
     memory bounded by the block size. No join of symbols against symbols.
     """
-    index = symbol_index(returns)
+    # The daily returns feed the symbol index, its count and the Gram sums;
+    # they are small (symbols x days) and written once to the checkpoint folder.
+    checkpoint_dir(returns.sparkSession)
+    returns = returns.checkpoint(eager=True)
+    index = symbol_index(returns).checkpoint(eager=True)
     n_symbols = index.count()
     if n_symbols < 2:
         return returns.sparkSession.createDataFrame(
@@ -145,6 +150,8 @@ def return_clusters(returns: DataFrame, k: int = 8, seed: int = 7, max_iter: int
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
+    checkpoint_dir(returns.sparkSession)
+    returns = returns.checkpoint(eager=True)
     days = returns.select("day").distinct()
     n_days = days.count()
     day_index = small_side(days.select("day", (F.row_number().over(Window.orderBy("day")) - 1).alias("d")))
@@ -157,7 +164,9 @@ def return_clusters(returns: DataFrame, k: int = 8, seed: int = 7, max_iter: int
         F.map_from_entries(F.collect_list(F.struct("d", "z"))).alias("_m"), F.count(F.lit(1)).alias("days")
     )
     dense = F.transform(F.sequence(F.lit(0), F.lit(max(n_days - 1, 0))), lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0)))
-    features = per_symbol.select("symbol", "days", array_to_vector(dense).alias("features"))
+    # KMeans passes over its input once per iteration; the feature vectors
+    # (one per symbol) are written once so no pass recomputes the returns.
+    features = per_symbol.select("symbol", "days", array_to_vector(dense).alias("features")).checkpoint(eager=True)
     n_symbols = features.count()
     if n_symbols == 0:
         return returns.sparkSession.createDataFrame([], "symbol string, cluster int, days bigint, distance double")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteline.operators.tickstats import with_lag
+from quoteline.session import checkpoint_dir
 
 
 def lag_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -65,7 +66,10 @@ def heavy_symbols(ticks: DataFrame, min_share: float = 0.02, counters: int = 100
         yield pd.concat([out, total], ignore_index=True)
 
     summaries = ticks.select("symbol").mapInPandas(misra_gries, "symbol string, n long")
-    merged = summaries.groupBy("symbol").agg(F.sum("n").alias("n"))
+    # The merged summaries (at most counters rows per task) give both the
+    # total and the shares; they are written once rather than derived twice.
+    checkpoint_dir(ticks.sparkSession)
+    merged = summaries.groupBy("symbol").agg(F.sum("n").alias("n")).checkpoint(eager=True)
     total_row = merged.where(F.col("symbol").isNull()).first()
     total = float(total_row["n"]) if total_row is not None and total_row["n"] else 1.0
     est = (F.col("n") / F.lit(total)).alias("est_share")
