@@ -21,6 +21,7 @@ from quoteline.schemas import LANDED_COLUMNS, LANDED_TICK, OFFSET_COMMIT, REQUIR
 from quoteline.sources import snapshots
 from quoteline.sources.tables import TableRef, append, ensure_table, fill_processing_time, read_table, table_exists
 from quoteline.sources.topic import publish
+from quoteline.session import checkpoint_dir
 
 
 class ServiceUnavailable(RuntimeError):
@@ -173,18 +174,32 @@ def new_messages(records: DataFrame, landed_rows: DataFrame, now) -> DataFrame:
     Candidates lack no required column. Messages match on symbol, event
     time, market_timestamp (null equals null) and the price in cents (NaN
     equals NaN); the output price is the cent value.
+
+    Only landed rows inside the candidates' event-time range can match, so
+    the table is read through a range filter on its bare ``timestamp``
+    column: the scan skips row groups (or partitions) outside it, and a
+    load costs in proportion to the span of new data, not to all history.
+    The candidates are written once to the checkpoint folder, since they
+    give both that range and the output.
     """
     stamp = _utc(now)
     cands = ingest.clean_ticks(records, now=stamp).where(
         F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("timestamp").isNotNull()
     )
+    checkpoint_dir(records.sparkSession)
+    cand_keys = landed.message_key(cands).checkpoint(eager=True)
+    span = cand_keys.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
     keys = ["symbol", "price", "timestamp", "market_timestamp"]
-    cand_keys = landed.message_key(cands).withColumn("_new", F.lit(True))
-    old_keys = landed.message_key(landed_rows).withColumn("_new", F.lit(False))
-    flags = cand_keys.unionByName(old_keys).groupBy(*keys).agg(
-        F.min(F.col("_new").cast("int")).alias("_only_new"), F.max(F.col("_new").cast("int")).alias("_cand")
+    if span["lo"] is None:
+        return cand_keys.select(*keys).withColumn("processing_time", ts_literal(stamp))
+    nearby = landed_rows.where(
+        (F.col("timestamp") >= ts_literal(span["lo"])) & (F.col("timestamp") <= ts_literal(span["hi"]))
+    )
+    old_keys = landed.message_key(nearby).withColumn("_new", F.lit(False))
+    flags = cand_keys.withColumn("_new", F.lit(True)).unionByName(old_keys).groupBy(*keys).agg(
+        F.min(F.col("_new").cast("int")).alias("_only_new")
     )
-    fresh = flags.where((F.col("_only_new") == 1) & (F.col("_cand") == 1)).select(*keys)
+    fresh = flags.where(F.col("_only_new") == 1).select(*keys)
     return fresh.withColumn("processing_time", ts_literal(stamp))
 
 

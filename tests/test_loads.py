@@ -166,3 +166,30 @@ def test_merge_order_matches_sql(spark, scratch):
         empty = spark.createDataFrame([], LANDED_TICK)
         _, expected = duck_rows(NEWEST_LANDED_SQL, folder)
         same_rows(merge_quotes(empty, landed).collect(), expected)
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_new_messages_are_exactly_the_unlanded_ones(spark, tables):
+    import pyarrow.parquet as pq
+
+    from tests import brute_force
+
+    folder = data_dir(tables)
+
+    def key(symbol, price, ts, mt):
+        cents = math.nan if math.isnan(price) else brute_force.round_cents(price)
+        return (symbol, cents, ts, mt)
+
+    records = pq.read_table(f"{folder}/tick_topic.parquet").to_pylist()
+    cands = {key(s, p, ts, mt) for _, _, s, p, ts, mt, _ in brute_force.clean(records, NOW) if ts is not None}
+    landed_keys = set()
+    for r in pq.read_table(f"{folder}/landed_ticks.parquet").to_pylist():
+        if r["timestamp"] is not None and r["price"] is not None:
+            ts = r["timestamp"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+            landed_keys.add(key(r["symbol"], r["price"], ts, r["market_timestamp"]))
+    nan_safe = {tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in k) for k in landed_keys}
+    expected = [
+        k + (NOW,) for k in cands if tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in k) not in nan_safe
+    ]
+    got = loads.new_messages(topic_records(spark, folder), spark.read.parquet(f"{folder}/landed_ticks.parquet"), NOW)
+    same_rows(got.collect(), expected)
