@@ -131,3 +131,25 @@ def bar_scan(bars: DataFrame, securities: DataFrame, as_of, lookback: dt.timedel
     """All bar rows inside the lookback window, all columns unchanged."""
     cols = [c for c in BAR_COLUMNS if c in bars.columns]
     return bars_in_window(bars, securities, as_of, lookback).select(*cols)
+
+
+def fetch_delays(bars: DataFrame, securities: DataFrame, bar_length_seconds: int = 60, late_after_seconds: int = 3600) -> DataFrame:
+    """How long after a bar closed the quote source delivered it, per symbol.
+
+    A bar closes ``bar_length_seconds`` after its exchange-local start;
+    the delay is fetched_at minus that instant, in seconds. Reports the
+    bar count, mean, least and greatest delay and the bars later than
+    ``late_after_seconds``. Bars of unlisted symbols are left out.
+    """
+    from quoteline.functions.times import seconds_between
+
+    zoned = with_zone(bars.select("symbol", "bar_ts", "fetched_at"), securities)
+    closed = local_to_utc("bar_ts", "exchange_zone") + F.expr(f"INTERVAL {int(bar_length_seconds)} SECONDS")
+    delay = seconds_between(closed, "fetched_at")
+    return zoned.withColumn("_delay", delay).groupBy("symbol").agg(
+        F.count(F.lit(1)).cast("bigint").alias("bars"),
+        F.avg("_delay").alias("mean_delay_seconds"),
+        F.min("_delay").alias("min_delay_seconds"),
+        F.max("_delay").alias("max_delay_seconds"),
+        F.count(F.when(F.col("_delay") > late_after_seconds, 1)).cast("bigint").alias("late_bars"),
+    )

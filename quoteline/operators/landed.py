@@ -122,3 +122,26 @@ def stale_symbols(
     limit_s = int(limit.total_seconds())
     stale = F.col("last_event_ts").isNull() | (F.col("last_event_ts") < t - F.expr(f"INTERVAL {limit_s} SECONDS"))
     return watched.join(recent, "symbol", "left").select("symbol", "last_event_ts", stale.alias("stale"))
+
+
+def watchlist_quotes(landed: DataFrame, entries: DataFrame, securities: DataFrame, at, list_name: str) -> DataFrame:
+    """Each watched symbol's latest landed quote at ``at`` and its age.
+
+    The latest row has the greatest event time at or before ``at`` (ties:
+    later processing time, then higher price, then market_timestamp).
+    Watched symbols with no such row get nulls. ``listed`` tells whether
+    the symbol is a listed security.
+    """
+    from quoteline.operators.quotes import newest_per_symbol
+
+    t = ts_literal(at)
+    watched = watched_symbols(entries, at, list_name)
+    rows = landed.where(F.col("timestamp") <= t).join(small_side(watched), "symbol", "left_semi")
+    latest = newest_per_symbol(rows.select("symbol", "price", "timestamp", "market_timestamp", "processing_time"))
+    listed = small_side(securities.select(F.col("symbol").alias("_listed")).distinct())
+    age = (F.unix_micros(t) - F.unix_micros("timestamp")).cast("double") / F.lit(60e6)
+    return (
+        watched.join(latest, "symbol", "left")
+        .join(listed, F.col("symbol") == F.col("_listed"), "left")
+        .select("symbol", "price", "timestamp", age.alias("age_minutes"), F.col("_listed").isNotNull().alias("listed"))
+    )

@@ -111,6 +111,13 @@ def poll_snapshots(
     )
 
 
+def bar_fetch_delays(spark: SparkSession, tables_dir: str, late_after_seconds: int = 3600) -> DataFrame:
+    """Per symbol, how long after each one-minute bar closed the quote source delivered it."""
+    return bar_ops.fetch_delays(
+        table(spark, tables_dir, "price_bars"), table(spark, tables_dir, "securities"), 60, late_after_seconds
+    )
+
+
 # Reference SQL (DuckDB, over the tables registered as views under their
 # names) stating what the jobs above return with their default parameters.
 
@@ -285,3 +292,14 @@ SELECT poll_ts, symbol, bar_ts, bar_seq,
             ELSE close END AS price
 FROM rounded
 """
+
+BAR_FETCH_DELAYS_SQL = """
+WITH d AS (
+  SELECT b.symbol,
+         (epoch_us(b.fetched_at) - epoch_us(timezone(s.exchange_zone, b.bar_ts) + INTERVAL 60 SECOND)) / 1e6 AS delay
+  FROM price_bars b JOIN securities s ON b.symbol = s.symbol
+)
+SELECT symbol, count(*) AS bars, avg(delay) AS mean_delay_seconds, min(delay) AS min_delay_seconds,
+       max(delay) AS max_delay_seconds, count(*) FILTER (WHERE delay > 3600) AS late_bars
+FROM d GROUP BY symbol
+"""

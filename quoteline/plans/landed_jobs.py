@@ -107,6 +107,17 @@ def commit_log_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offsets.commit_anomalies(table(spark, tables_dir, "ingest_offsets"), topic_records(spark, tables_dir))
 
 
+def watchlist_quotes(spark: SparkSession, tables_dir: str, at=POLL_TIME, list_name: str = DEFAULT_LIST) -> DataFrame:
+    """Each watched symbol's latest landed quote at the given time, with its age."""
+    return landed.watchlist_quotes(
+        table(spark, tables_dir, "landed_ticks"),
+        table(spark, tables_dir, "watch_entries"),
+        table(spark, tables_dir, "securities"),
+        at,
+        list_name,
+    )
+
+
 # Reference SQL (DuckDB, over the tables registered as views under their
 # names) stating what the jobs above return with their default parameters.
 
@@ -240,3 +251,21 @@ grid AS (
 SELECT run_id, topic, "partition", CASE WHEN commits = 0 THEN 'missing' ELSE 'duplicate' END AS issue, commits
 FROM grid WHERE commits = 0 OR commits >= 2
 """
+
+WATCHLIST_QUOTES_SQL = """
+WITH w AS (
+  SELECT DISTINCT upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS symbol FROM watch_entries
+  WHERE list_name = 'core' AND added_at <= TIMESTAMPTZ '2026-03-20 15:00:00+00'
+    AND (removed_at IS NULL OR removed_at > TIMESTAMPTZ '2026-03-20 15:00:00+00')
+), latest AS (
+  SELECT symbol, price, timestamp FROM landed_ticks
+  WHERE timestamp <= TIMESTAMPTZ '2026-03-20 15:00:00+00'
+  QUALIFY row_number() OVER (
+    PARTITION BY symbol
+    ORDER BY timestamp DESC, processing_time DESC NULLS LAST, price DESC, market_timestamp DESC NULLS LAST) = 1
+)
+SELECT w.symbol, l.price, l.timestamp,
+       (epoch_us(TIMESTAMPTZ '2026-03-20 15:00:00+00') - epoch_us(l.timestamp)) / 6e7 AS age_minutes,
+       w.symbol IN (SELECT symbol FROM securities) AS listed
+FROM w LEFT JOIN latest l ON w.symbol = l.symbol
+"""
