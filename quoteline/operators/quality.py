@@ -61,6 +61,14 @@ def first_violation(df: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) ->
     return None
 
 
+def violation_count(df: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> int:
+    """Rows with a null in any required column."""
+    bad = F.lit(False)
+    for c in columns:
+        bad = bad | F.col(c).isNull()
+    return df.where(bad).count()
+
+
 def null_violations(df: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """One row per required column: rows with a null there, and all rows."""
     counts = df.agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from quoteline.operators import ingest, landed, offsets, quality
 from quoteline.operators import watchlist as watch_ops
 from quoteline.plans.common import CHECK_TIME, DEFAULT_LIST, LOAD_TIME, POLL_TIME, table, topic_records
 
+_log = logging.getLogger(__name__)
+
 #: Time of the standard staleness check.
 STALE_CHECK_TIME = dt.datetime(2026, 3, 9, 20, 0, 0)
 #: Days of the standard topic/table reconciliation.
@@ -34,9 +37,13 @@ def freshness_by_symbol(spark: SparkSession, tables_dir: str, now=CHECK_TIME, ho
     return quality.freshness_by_symbol(table(spark, tables_dir, "landed_ticks"), now, hours)
 
 
-def preview_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """The ten most recently processed rows, in a repeatable order."""
-    return quality.preview(table(spark, tables_dir, "landed_ticks"), n)
+def preview_rows(spark: SparkSession, tables_dir: str, n: int = 10, show: bool = True) -> DataFrame:
+    """The ten most recently processed rows, in a repeatable order.
+
+    With ``show`` the table schema is printed and the rows shown untruncated.
+    """
+    rows = table(spark, tables_dir, "landed_ticks")
+    return quality.show_preview(rows, n) if show else quality.preview(rows, n)
 
 
 def landed_null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,8 +52,17 @@ def landed_null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def required_columns_check(spark: SparkSession, tables_dir: str, on_violation: str = "drop") -> DataFrame:
-    """Landed rows with all required columns; violating rows are dropped and counted."""
-    return quality.require_columns(table(spark, tables_dir, "landed_ticks"), on_violation=on_violation)
+    """Landed rows with all required columns; violating rows are dropped and
+    their number is logged. In 'fail' mode a null raises, naming the column."""
+    rows = table(spark, tables_dir, "landed_ticks")
+    if on_violation == "fail":
+        bad = quality.first_violation(rows)
+        if bad:
+            raise quality.RequiredColumnError(f"required column {bad} is null")
+        return rows
+    dropped = quality.violation_count(rows)
+    _log.info("required columns: %d rows dropped", dropped)
+    return quality.require_columns(rows, on_violation="drop")
 
 
 def price_precision_repair(spark: SparkSession, tables_dir: str) -> DataFrame:

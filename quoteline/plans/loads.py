@@ -7,6 +7,7 @@ failing read or write raises (a failed load never looks successful).
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,6 +25,9 @@ from quoteline.sources.topic import publish
 from quoteline.session import checkpoint_dir
 
 
+_log = logging.getLogger(__name__)
+
+
 class ServiceUnavailable(RuntimeError):
     """The topic or the compute cluster cannot be reached."""
 
@@ -105,7 +109,12 @@ def batch_ingest(
     dropped = _write_checked(ticks.select(*LANDED_COLUMNS), target, on_violation)
     table = read_table(spark, target)
     appended = table.where(F.col("processing_time") == ts_literal(stamp))
-    return IngestReport(appended, dropped, quality.freshness_count(table, stamp, hours))
+    fresh = quality.freshness_count(table, stamp, hours)
+    _log.info(
+        "loaded %s at %s: %d rows dropped for missing required columns, %d rows fresh",
+        target.describe(), stamp, dropped, fresh.first()["record_count"],
+    )
+    return IngestReport(appended, dropped, fresh)
 
 
 def check_services(spark: SparkSession, topic_location: str | None, topic_format: str = "parquet") -> None:

@@ -193,3 +193,23 @@ def test_new_messages_are_exactly_the_unlanded_ones(spark, tables):
     ]
     got = loads.new_messages(topic_records(spark, folder), spark.read.parquet(f"{folder}/landed_ticks.parquet"), NOW)
     same_rows(got.collect(), expected)
+
+
+def test_kafka_option_maps():
+    from quoteline.sources.topic import KAFKA_PUBLISH_OPTIONS, scan_options
+
+    opts = scan_options("quotes.equity.ticks", servers="broker:9092")
+    assert opts["subscribe"] == "quotes.equity.ticks"
+    assert opts["startingOffsets"] == "earliest" and opts["endingOffsets"] == "latest"
+    assert opts["failOnDataLoss"] == "false" and opts["kafka.bootstrap.servers"] == "broker:9092"
+    assert KAFKA_PUBLISH_OPTIONS["kafka.acks"] == "all" and KAFKA_PUBLISH_OPTIONS["kafka.retries"] == "5"
+
+
+def test_required_columns_check_reports_and_fails(spark):
+    from quoteline.plans import landed_jobs
+
+    rows = landed_jobs.required_columns_check(spark, SMALL)
+    landed = spark.read.parquet(f"{SMALL}/landed_ticks.parquet")
+    assert rows.count() == landed.count() - quality.violation_count(landed)
+    with pytest.raises(quality.RequiredColumnError, match="timestamp"):
+        landed_jobs.required_columns_check(spark, SMALL, on_violation="fail")
