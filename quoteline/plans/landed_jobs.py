@@ -6,7 +6,6 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quoteline.functions.prices import repair_float32_noise
 from quoteline.operators import ingest, landed, offsets, quality

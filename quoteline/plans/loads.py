@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quoteline.functions.messages import encode_tick
-from quoteline.functions.prices import round_cents
 from quoteline.functions.times import format_poll_time, ts_literal
 from quoteline.operators import ingest, landed, offsets, quality
 from quoteline.operators.quotes import merge_quotes

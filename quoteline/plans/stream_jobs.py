@@ -9,7 +9,6 @@ nothing that was already processed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quoteline.schemas import LANDED_TICK
 from quoteline.session import new_work_dir, use_utc
@@ -42,9 +41,10 @@ def stream_ingest_ticks(spark: SparkSession, tables_dir: str, work: str | None =
 def stream_quarantine(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Route unlandable records to a dead-letter folder while landing the rest."""
     work = work or new_work_dir(spark, "stream-quarantine")
-    stream_ingest.quarantine_stream(_topic_stream(spark, tables_dir), f"{work}/routed", f"{work}/checkpoint")
-    routed = spark.read.parquet(f"{work}/routed")
-    return routed.where(F.col("route") == "dead_letter").select("partition", "offset", "reason", "value_text")
+    stream_ingest.quarantine_stream(
+        _topic_stream(spark, tables_dir), f"{work}/landed", f"{work}/dead_letter", f"{work}/checkpoint"
+    )
+    return spark.read.parquet(f"{work}/dead_letter").select("partition", "offset", "reason", "value_text")
 
 
 def stream_dedupe_messages(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:

@@ -29,29 +29,31 @@ def ingest_stream(records: DataFrame, sink_path: str, checkpoint: str, trigger:
     return start(writer, trigger)
 
 
-def quarantine_stream(records: DataFrame, root: str, checkpoint: str, trigger: str | None = None):
-    """Route each micro-batch into landed rows and dead letters.
+def quarantine_stream(
+    records: DataFrame, landed_root: str, dead_letter_root: str, checkpoint: str, trigger: str | None = None
+):
+    """Land the good records of each micro-batch and route the rest to dead letters.
 
-    One parse per record. Batch ``n`` is written to ``root/batch_id=n``
-    partitioned by route, replacing an earlier partial attempt, so the
-    output holds every record once however often the query restarts.
+    Each batch is parsed once and held (persisted) while its two outputs
+    are written: landed rows to ``landed_root/batch_id=n`` and dead letters
+    (partition, offset, first reason, value text) to
+    ``dead_letter_root/batch_id=n``. A replayed batch overwrites its own
+    folders, so every record is written once however often the query
+    restarts.
     """
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        classified = ingest.classify_records(batch, keep=("partition", "offset"), fields=True)
-        routed = classified.select(
-            "partition",
-            "offset",
-            "reason",
-            F.when(F.col("reason") != "ok", F.col("value_text")).alias("value_text"),
-            "symbol",
-            "price",
-            "timestamp",
-            "market_timestamp",
-            F.current_timestamp().alias("processing_time"),
-            F.when(F.col("reason") == "ok", F.lit("landed")).otherwise(F.lit("dead_letter")).alias("route"),
+        classified = ingest.classify_records(batch, keep=("partition", "offset"), fields=True).withColumn(
+            "processing_time", F.current_timestamp()
         )
-        routed.write.mode("overwrite").partitionBy("route").parquet(f"{root}/batch_id={batch_id}")
+        classified.persist()
+        try:
+            good = classified.where(F.col("reason") == "ok").select(*LANDED_COLUMNS)
+            good.write.mode("overwrite").parquet(f"{landed_root}/batch_id={batch_id}")
+            bad = classified.where(F.col("reason") != "ok").select("partition", "offset", "reason", "value_text")
+            bad.write.mode("overwrite").parquet(f"{dead_letter_root}/batch_id={batch_id}")
+        finally:
+            classified.unpersist()
 
     writer = records.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
     return start(writer, trigger)

@@ -7,7 +7,6 @@ import math
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from quoteline.operators import bars as bar_ops
 from quoteline.operators import returns

@@ -63,13 +63,12 @@ def test_stream_ingest_picks_up_only_new_files(spark, tmp_path):
 
 
 def test_stream_quarantine_matches_batch(spark, topic_dir, tmp_path):
-    root, ck = str(tmp_path / "routed"), str(tmp_path / "ck")
-    stream_ingest.quarantine_stream(stream_topic(spark, topic_dir), root, ck)
-    stream_ingest.quarantine_stream(stream_topic(spark, topic_dir), root, ck)
-    routed = spark.read.parquet(root)
-    dead = routed.where(F.col("route") == "dead_letter").select("partition", "offset", "reason", "value_text")
+    good, bad, ck = str(tmp_path / "landed"), str(tmp_path / "dead"), str(tmp_path / "ck")
+    stream_ingest.quarantine_stream(stream_topic(spark, topic_dir), good, bad, ck)
+    stream_ingest.quarantine_stream(stream_topic(spark, topic_dir), good, bad, ck)
+    dead = spark.read.parquet(bad).select("partition", "offset", "reason", "value_text")
     same_rows(dead.collect(), ingest.quarantine(scan_topic(spark, topic_dir)).collect())
-    assert routed.count() == scan_topic(spark, topic_dir).count()
+    assert spark.read.parquet(good).count() + dead.count() == scan_topic(spark, topic_dir).count()
 
 
 def test_stream_dedupe_emits_each_message_once(spark, topic_dir, tmp_path):
