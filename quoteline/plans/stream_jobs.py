@@ -44,7 +44,7 @@ def stream_quarantine(spark: SparkSession, tables_dir: str, work: str | None = N
     stream_ingest.quarantine_stream(
         _topic_stream(spark, tables_dir), f"{work}/landed", f"{work}/dead_letter", f"{work}/checkpoint"
     )
-    return spark.read.parquet(f"{work}/dead_letter").select("partition", "offset", "reason", "value_text")
+    return snapshots.read_units(spark, f"{work}/dead_letter", stream_ingest.DEAD_LETTER)
 
 
 def stream_dedupe_messages(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:

@@ -4,13 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quoteline.functions.messages import decode_value
 from quoteline.operators import ingest
 from quoteline.schemas import LANDED_COLUMNS
+from quoteline.sources import snapshots
 from quoteline.streaming.runner import start
 
 
+#: Layout of a dead letter: the record's coordinates, first reason and text.
+DEAD_LETTER = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("value_text", T.StringType()),
+    ]
+)
+
+
 def _required(df: DataFrame) -> DataFrame:
     return df.where(F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("timestamp").isNotNull())
 
@@ -37,9 +50,11 @@ def quarantine_stream(
     Each batch is parsed once and held (persisted) while its two outputs
     are written: landed rows to ``landed_root/batch_id=n`` and dead letters
     (partition, offset, first reason, value text) to
-    ``dead_letter_root/batch_id=n``. A replayed batch overwrites its own
-    folders, so every record is written once however often the query
-    restarts.
+    ``dead_letter_root/batch_id=n``, each as a write-once unit (see
+    :mod:`quoteline.sources.snapshots`). A replayed batch finds its units
+    complete and writes nothing, so every record is written once however
+    often the query restarts. Read the outputs with
+    ``snapshots.read_units``.
     """
 
     def route(batch: DataFrame, batch_id: int) -> None:
@@ -49,9 +64,9 @@ def quarantine_stream(
         classified.persist()
         try:
             good = classified.where(F.col("reason") == "ok").select(*LANDED_COLUMNS)
-            good.write.mode("overwrite").parquet(f"{landed_root}/batch_id={batch_id}")
-            bad = classified.where(F.col("reason") != "ok").select("partition", "offset", "reason", "value_text")
-            bad.write.mode("overwrite").parquet(f"{dead_letter_root}/batch_id={batch_id}")
+            snapshots.write_once(good, f"{landed_root}/batch_id={batch_id}")
+            bad = classified.where(F.col("reason") != "ok").select(*DEAD_LETTER.names)
+            snapshots.write_once(bad, f"{dead_letter_root}/batch_id={batch_id}")
         finally:
             classified.unpersist()
 

@@ -66,9 +66,22 @@ def test_stream_quarantine_matches_batch(spark, topic_dir, tmp_path):
     good, bad, ck = str(tmp_path / "landed"), str(tmp_path / "dead"), str(tmp_path / "ck")
     stream_ingest.quarantine_stream(stream_topic(spark, topic_dir), good, bad, ck)
     stream_ingest.quarantine_stream(stream_topic(spark, topic_dir), good, bad, ck)
-    dead = spark.read.parquet(bad).select("partition", "offset", "reason", "value_text")
+    dead = snapshots.read_units(spark, bad, stream_ingest.DEAD_LETTER)
     same_rows(dead.collect(), ingest.quarantine(scan_topic(spark, topic_dir)).collect())
-    assert spark.read.parquet(good).count() + dead.count() == scan_topic(spark, topic_dir).count()
+    landed = snapshots.read_units(spark, good, LANDED_TICK)
+    assert landed.count() + dead.count() == scan_topic(spark, topic_dir).count()
+
+
+def test_write_once_units_are_never_rewritten(spark, tmp_path):
+    root = str(tmp_path / "units")
+    first = snapshots.write_once(spark.range(3), f"{root}/batch_id=0")
+    again = snapshots.write_once(spark.range(5), f"{root}/batch_id=0")
+    assert first == again
+    snapshots.write_once(spark.range(2), f"{root}/batch_id=1")
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("id", T.LongType())])
+    assert snapshots.read_units(spark, root, schema).count() == 5
 
 
 def test_stream_dedupe_emits_each_message_once(spark, topic_dir, tmp_path):
