@@ -7,7 +7,7 @@ health), in batch and with Structured Streaming.
 
 Layout:
   functions/  Column -> Column helpers (prices, times, messages, symbols)
-  sources/    readers and writers: topic, tables, bars, reference data
+  sources/    readers and writers: topic, tables, snapshots, dimension tables
   operators/  DataFrame -> DataFrame operators
   plans/      named jobs over a folder of tables, one per report or load
   streaming/  Structured Streaming versions of the ingest and stateful jobs

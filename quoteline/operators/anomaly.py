@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quoteline.functions.prices import is_finite
 from quoteline.functions.times import seconds_between
 from quoteline.operators.sequence import tick_sequence
-from quoteline.sources.reference import small_side
+from quoteline.sources.dimensions import small_side
 
 FEATURES = ("log_return", "lag_seconds", "bar_gap")
 _MAD_TO_SIGMA = 1.4826

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quoteline.functions.prices import round_cents
 from quoteline.functions.times import format_market_time, local_to_utc, ts_literal
-from quoteline.sources.reference import small_side
+from quoteline.sources.dimensions import small_side
 
 BAR_COLUMNS = ("bar_seq", "symbol", "bar_ts", "open", "high", "low", "close", "volume", "fetched_at")
 

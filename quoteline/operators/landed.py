@@ -17,7 +17,7 @@ from quoteline.functions.symbols import normalize_symbol
 from quoteline.functions.times import ts_literal
 from quoteline.operators.watchlist import watched_symbols
 from quoteline.schemas import MESSAGE_COLUMNS
-from quoteline.sources.reference import small_side
+from quoteline.sources.dimensions import small_side
 
 
 def dedupe_landed(landed: DataFrame) -> DataFrame:

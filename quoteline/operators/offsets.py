@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteline.sources.reference import small_side
+from quoteline.sources.dimensions import small_side
 
 
 def committed_ends(commits: DataFrame) -> DataFrame:

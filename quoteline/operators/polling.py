@@ -19,7 +19,7 @@ from quoteline.functions.times import format_market_time, format_poll_time, ts_l
 from quoteline.operators.bars import bars_in_window
 from quoteline.functions.symbols import normalize_symbol
 from quoteline.operators.watchlist import watched_symbols
-from quoteline.sources.reference import small_side
+from quoteline.sources.dimensions import small_side
 
 
 def poll_ticks(

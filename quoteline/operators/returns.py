@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quoteline.functions.prices import is_finite
 from quoteline.session import checkpoint_dir
-from quoteline.sources.reference import small_side
+from quoteline.sources.dimensions import small_side
 
 
 def daily_returns(daily: DataFrame) -> DataFrame:

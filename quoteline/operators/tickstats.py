@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quoteline.functions.prices import round_cents
 from quoteline.functions.symbols import normalize_symbol
 from quoteline.functions.times import seconds_between
-from quoteline.sources.reference import small_side
+from quoteline.sources.dimensions import small_side
 
 _ORDER = ("timestamp", "partition", "offset")
 

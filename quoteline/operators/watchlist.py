@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quoteline.functions.symbols import normalize_symbol
 from quoteline.functions.times import ts_literal
-from quoteline.sources.reference import small_side
+from quoteline.sources.dimensions import small_side
 
 
 def active_entries(entries: DataFrame, at, list_name: str | None = None) -> DataFrame:

@@ -118,7 +118,7 @@ def bar_fetch_delays(spark: SparkSession, tables_dir: str, late_after_seconds: i
     )
 
 
-# Reference SQL (DuckDB, over the tables registered as views under their
+# Result SQL (DuckDB, over the tables registered as views under their
 # names) stating what the jobs above return with their default parameters.
 
 LATEST_BAR_VERSIONS_SQL = """

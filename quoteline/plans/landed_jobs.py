@@ -133,7 +133,7 @@ def watchlist_quotes(spark: SparkSession, tables_dir: str, at=POLL_TIME, list_na
     )
 
 
-# Reference SQL (DuckDB, over the tables registered as views under their
+# Result SQL (DuckDB, over the tables registered as views under their
 # names) stating what the jobs above return with their default parameters.
 
 _CUTOFF = "TIMESTAMPTZ '2026-03-09 11:00:00+00'"

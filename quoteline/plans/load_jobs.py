@@ -69,7 +69,7 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str, now=LOAD_TIME,
     return dead.where(F.col("reason").isNotNull())
 
 
-# Reference SQL (DuckDB, over the tables registered as views under their
+# Result SQL (DuckDB, over the tables registered as views under their
 # names) stating what the loads above return.
 
 DEDUPE_LANDED_SQL = """

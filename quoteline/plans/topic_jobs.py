@@ -137,7 +137,7 @@ def message_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_health.message_quality(topic_records(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, over the tables registered as views under their
+# Result SQL (DuckDB, over the tables registered as views under their
 # names) for the topic reports that need no message parsing.
 
 TOPIC_SCAN_SQL = """

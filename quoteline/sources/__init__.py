@@ -1 +1 @@
-"""Readers and writers: the tick topic, the landed table, bars and reference data."""
+"""Readers and writers: the tick topic, the landed table, snapshots and dimension tables."""

@@ -1,6 +1,6 @@
-"""Small reference tables (securities, watchlists) and how to join them.
+"""Small dimension tables (securities, watchlists) and how to join them.
 
-Reference tables are joined to the large fact tables by broadcast, but only
+Dimension tables are joined to the large fact tables by broadcast, but only
 after their row count has been checked; above the bound the join is left to
 Spark's planner, which falls back to a shuffle join.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest reference table (rows) that is broadcast to every task.
+#: Largest dimension table (rows) that is broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
 
 

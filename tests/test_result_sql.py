@@ -1,4 +1,4 @@
-"""Each job against the reference SQL that states its result."""
+"""Each job against the SQL statement of its result."""
 
 import pytest
 
@@ -45,7 +45,7 @@ CASES = [
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql(spark, tables, job, sql):
+def test_job_matches_result_sql(spark, tables, job, sql):
     folder = data_dir(tables)
     columns, expected = duck_rows(sql, folder)
     got = job(spark, folder)
