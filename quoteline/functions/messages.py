@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quoteline.schemas import TICK_MESSAGE
+from quoteline.schemas import TICK_MESSAGE, TICK_MESSAGE_DOUBLE
 
 
 def _col(c) -> Column:
@@ -17,17 +17,22 @@ def decode_value(c="value") -> Column:
     return F.make_valid_utf8(_col(c).cast("string"))
 
 
-def parse_message(text) -> Column:
+def parse_message(text, price_precision: str = "float32") -> Column:
     """Parse message text against the tick schema, permissively.
 
     Anything that is not a complete JSON object gives a null struct or null
     fields; keys are case-sensitive, unknown keys ignored, a repeated key
-    takes its last value and text after the object is ignored.
+    takes its last value and text after the object is ignored. The price is
+    read as a 32-bit float (``price_precision="float32"``, the default) or
+    as a double (``"float64"``).
     """
-    return F.from_json(_col(text), TICK_MESSAGE)
+    if price_precision not in ("float32", "float64"):
+        raise ValueError(f"price_precision must be 'float32' or 'float64', not {price_precision!r}")
+    schema = TICK_MESSAGE if price_precision == "float32" else TICK_MESSAGE_DOUBLE
+    return F.from_json(_col(text), schema)
 
 
-def parse_once(text, name: str = "_m") -> Column:
+def parse_once(text, name: str = "_m", price_precision: str = "float32") -> Column:
     """A generator that parses the message text once into a struct column ``name``.
 
     Used as ``df.select(..., parse_once(text))``. Field accesses on the
@@ -35,7 +40,7 @@ def parse_once(text, name: str = "_m") -> Column:
     copy the JSON parse into every filter and projection that reads a
     field (which it does for a plain ``from_json`` column).
     """
-    return F.inline(F.array(F.struct(parse_message(text).alias(name))))
+    return F.inline(F.array(F.struct(parse_message(text, price_precision).alias(name))))
 
 
 def encode_tick(symbol, price, timestamp, market_timestamp) -> Column:

@@ -36,13 +36,15 @@ def spread(records: DataFrame) -> DataFrame:
     return records
 
 
-def parse_records(records: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
+def parse_records(
+    records: DataFrame, keep: Sequence[str] = ("partition", "offset"), price_precision: str = "float32"
+) -> DataFrame:
     """Decode and parse every record into the four message fields, dropping nothing.
 
     ``price`` is the JSON number rounded to a 32-bit float and widened to a
     double of the same value; ``timestamp`` and ``market_timestamp`` stay text.
     """
-    parsed = spread(records).select(*keep, parse_once(decode_value("value")))
+    parsed = spread(records).select(*keep, parse_once(decode_value("value"), price_precision=price_precision))
     return parsed.select(
         *keep,
         F.col("_m.symbol").alias("symbol"),
@@ -69,6 +71,7 @@ def clean_ticks(
     now=None,
     keep: Sequence[str] = (),
     finite_only: bool = False,
+    price_precision: str = "float32",
 ) -> DataFrame:
     """Topic records to typed, validated ticks stamped with the processing time.
 
@@ -76,10 +79,13 @@ def clean_ticks(
     time becomes null (and the row stays) when its text is not ISO-8601.
     ``processing_time`` is ``now`` when given, else the query's start time.
     ``keep`` carries record columns such as partition, offset and the broker
-    timestamp (renamed ``broker_ts``) through to the output.
+    timestamp (renamed ``broker_ts``) through to the output. Prices are
+    parsed as 32-bit floats (widened exactly to doubles) unless
+    ``price_precision="float64"``; ``finite_only`` also drops NaN and
+    infinite prices.
     """
     record_cols = [F.col("timestamp").alias("broker_ts") if c == "broker_ts" else F.col(c) for c in keep]
-    parsed = spread(records).select(*record_cols, parse_once(decode_value("value")))
+    parsed = spread(records).select(*record_cols, parse_once(decode_value("value"), price_precision=price_precision))
     ticks = parsed.select(
         *keep,
         F.col("_m.symbol").alias("symbol"),

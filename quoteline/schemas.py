@@ -13,6 +13,17 @@ TICK_MESSAGE = T.StructType(
     ]
 )
 
+#: The same message with the price parsed as a 64-bit double, for producers
+#: whose prices need more precision than a 32-bit float holds.
+TICK_MESSAGE_DOUBLE = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("timestamp", T.StringType()),
+        T.StructField("market_timestamp", T.StringType()),
+    ]
+)
+
 #: The record layout of the tick topic (the Kafka source schema).
 TOPIC_RECORD = T.StructType(
     [

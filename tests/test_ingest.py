@@ -120,3 +120,12 @@ def test_message_quality_shares_sum_to_one(spark):
     assert sums and all(abs(r["s"] - 1.0) < 1e-9 for r in sums)
     reasons = {r["reason"] for r in report.collect()}
     assert reasons <= {"ok", *ingest.QUARANTINE_REASONS}
+
+
+def test_price_precision_and_finite_only(spark, edge_records):
+    wide = {r["offset"]: r["price"] for r in ingest.clean_ticks(edge_records, now=NOW, keep=("offset",), price_precision="float64").collect()}
+    assert wide[0] == 187.44 and wide[9] == 700000.01
+    narrow = {r["offset"]: r["price"] for r in ingest.clean_ticks(edge_records, now=NOW, keep=("offset",)).collect()}
+    assert narrow[9] == 700000.0
+    finite = ingest.clean_ticks(edge_records, now=NOW, keep=("offset",), finite_only=True).collect()
+    assert all(math.isfinite(r["price"]) for r in finite) and len(finite) == len(narrow) - 3
