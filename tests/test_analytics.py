@@ -136,3 +136,61 @@ def test_bars_vs_ticks(spark, tables):
         matched = cents is not None and not math.isnan(cents) and not math.isnan(price) and abs(price - cents) < 0.005
         expected.append((p, o, s, mt, price, cents, matched))
     same_rows(topic_jobs.bars_vs_ticks_reconcile(spark, folder).collect(), expected)
+
+
+def test_anomaly_scores_catch_planted_bad_quotes(spark):
+    from quoteline.operators import anomaly
+
+    # A made-up tick series: a random walk with normal delivery lags, plus
+    # planted bad quotes (price jumps) and planted late deliveries.
+    rng = np.random.default_rng(5)
+    start = dt.datetime(2026, 3, 2, 14, 0)
+    rows, bad = [], set()
+    price = 50.0
+    for i in range(1500):
+        price *= math.exp(rng.normal(0, 0.001))
+        ts = start + dt.timedelta(seconds=20 * i)
+        lag = max(1.0, rng.normal(60, 10))
+        p = price
+        if i % 150 == 75:
+            p, lag = price * 1.5, lag
+            bad.add(i)
+        if i % 150 == 120:
+            lag = 3 * 86400.0
+            bad.add(i)
+        rows.append((0, i, "TST", ts, float(p), ts + dt.timedelta(seconds=lag)))
+    ticks = spark.createDataFrame(
+        rows, "partition int, offset long, symbol string, timestamp timestamp, price double, broker_ts timestamp"
+    )
+    vwap = spark.createDataFrame([], "symbol string, day date, vwap double, used_bars long, volume long")
+    feats = anomaly.tick_features(ticks, vwap)
+    scored = {r["offset"]: r for r in anomaly.score(feats, anomaly.fit_model(feats)).collect()}
+    flagged = {o for o, r in scored.items() if r["anomalous"]}
+    planted_jumps = {i for i in bad if i % 150 == 75}
+    assert planted_jumps <= flagged
+    assert {i for i in bad if i % 150 == 120} <= flagged
+    # The tick after a jump returns to normal, so it is flagged too; nothing
+    # else should be.
+    after = {i + 1 for i in planted_jumps}
+    assert len(flagged - bad - after) <= 0.01 * len(rows)
+
+
+def test_return_clusters_recover_planted_groups(spark):
+    # Made-up daily returns: three groups of symbols, each driven by its own factor.
+    rng = np.random.default_rng(11)
+    days = [dt.date(2026, 1, 1) + dt.timedelta(days=d) for d in range(60)]
+    factors = rng.normal(0, 0.02, size=(3, len(days)))
+    rows, group = [], {}
+    for g in range(3):
+        for j in range(8):
+            symbol = f"G{g}S{j}"
+            group[symbol] = g
+            noise = rng.normal(0, 0.004, size=len(days))
+            for d, day in enumerate(days):
+                rows.append((symbol, day, float(factors[g, d] + noise[d])))
+    rets = spark.createDataFrame(rows, "symbol string, day date, ret double")
+    got = {r["symbol"]: r["cluster"] for r in returns.return_clusters(rets, k=3, seed=3).collect()}
+    by_cluster = collections.defaultdict(set)
+    for symbol, c in got.items():
+        by_cluster[c].add(group[symbol])
+    assert len(by_cluster) == 3 and all(len(g) == 1 for g in by_cluster.values())
