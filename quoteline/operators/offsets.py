@@ -24,9 +24,12 @@ def start_offsets(records: DataFrame, commits: DataFrame) -> DataFrame:
     """Per partition present in the topic: where the next run starts reading.
 
     The last committed end offset, or the partition's first retained offset
-    when it has no commit.
+    when it has no commit. ``last_offset`` is the partition's greatest
+    offset at planning time, the end of what a run started now reads.
     """
-    present = records.groupBy("topic", "partition").agg(F.min("offset").alias("_first"))
+    present = records.groupBy("topic", "partition").agg(
+        F.min("offset").alias("_first"), F.max("offset").alias("last_offset")
+    )
     ends = committed_ends(commits)
     return present.join(ends, ["topic", "partition"], "left").select(
         "topic",
@@ -34,6 +37,7 @@ def start_offsets(records: DataFrame, commits: DataFrame) -> DataFrame:
         "committed_end",
         "last_run_id",
         F.coalesce("committed_end", "_first").alias("next_offset"),
+        "last_offset",
     )
 
 
@@ -58,10 +62,14 @@ def resume_positions(records: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def unread_records(records: DataFrame, commits: DataFrame) -> DataFrame:
-    """The records at or after each partition's resume offset."""
-    starts = small_side(start_offsets(records, commits).select("topic", "partition", F.col("next_offset").alias("_start")))
-    return records.join(starts, ["topic", "partition"], "inner").where(F.col("offset") >= F.col("_start"))
+def unread_records(records: DataFrame, plan: DataFrame) -> DataFrame:
+    """The records of each partition from its resume offset up to its planned
+    last offset (see :func:`start_offsets`)."""
+    bounds = small_side(
+        plan.select("topic", "partition", F.col("next_offset").alias("_start"), F.col("last_offset").alias("_end"))
+    )
+    joined = records.join(bounds, ["topic", "partition"], "inner")
+    return joined.where((F.col("offset") >= F.col("_start")) & (F.col("offset") <= F.col("_end"))).drop("_start", "_end")
 
 
 def commit_anomalies(commits: DataFrame, records: DataFrame) -> DataFrame:
@@ -80,18 +88,16 @@ def commit_anomalies(commits: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def next_commits(read: DataFrame, starts: DataFrame, run_id_base: int, committed_at) -> DataFrame:
-    """One commit per partition read: [start, greatest offset read + 1)."""
+def next_commits(plan: DataFrame, run_id: int, committed_at) -> DataFrame:
+    """One commit per partition with records to read: [next_offset, last_offset + 1)."""
     from quoteline.functions.times import ts_literal
 
-    per_part = read.groupBy("topic", "partition").agg(F.max("offset").alias("_max"))
-    joined = per_part.join(starts, ["topic", "partition"], "inner")
-    return joined.select(
+    return plan.where(F.col("last_offset") >= F.col("next_offset")).select(
         F.lit(None).cast("bigint").alias("commit_id"),
-        F.lit(run_id_base).cast("bigint").alias("run_id"),
+        F.lit(run_id).cast("bigint").alias("run_id"),
         "topic",
         "partition",
         F.col("next_offset").cast("bigint").alias("start_offset"),
-        (F.col("_max") + 1).cast("bigint").alias("end_offset"),
+        (F.col("last_offset") + 1).cast("bigint").alias("end_offset"),
         ts_literal(committed_at).alias("committed_at"),
     )

@@ -10,7 +10,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteline.functions.messages import encode_tick
@@ -238,17 +238,22 @@ def resume_ingest(
 ) -> DataFrame:
     """Restart the offset-tracking ingest from the last committed offsets.
 
-    Each partition is read from its greatest committed end offset (or its
-    first record); kept ticks are staged, appended to the landed table, and
-    only then one commit per partition read is recorded under the next
-    run id. An immediate second run lands nothing.
+    The read is planned first: per partition, from its greatest committed
+    end offset (or its first record) to its greatest offset now. The plan
+    is one row per partition, written once, and both the read and the new
+    commits use it, so records that reach the topic during the run are
+    neither landed nor committed (the next run takes them). Kept ticks are
+    staged, appended to the landed table, and only then one commit per
+    partition read is recorded under the next run id. An immediate second
+    run lands nothing.
     """
     stamp = _utc(now)
     ensure_table(spark, target)
     ensure_table(spark, commits, OFFSET_COMMIT, required=(), defaults={})
+    checkpoint_dir(spark)
     log = read_table(spark, commits, OFFSET_COMMIT)
-    starts = offsets.start_offsets(records, log)
-    unread = offsets.unread_records(records, log)
+    plan = offsets.start_offsets(records, log).checkpoint(eager=True)
+    unread = offsets.unread_records(records, plan)
     kept = ingest.clean_ticks(unread, now=stamp, keep=("topic", "partition", "offset")).where(
         F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("timestamp").isNotNull()
     )
@@ -258,22 +263,15 @@ def resume_ingest(
     maxima = log.agg(F.max("run_id").alias("r"), F.max("commit_id").alias("c")).first()
     run_id = (maxima["r"] or 0) + 1
     first_commit = (maxima["c"] or 0) + 1
-    fresh = offsets.next_commits(unread, starts.select("topic", "partition", "next_offset"), run_id, stamp)
-    fresh = fresh.withColumn(
-        "commit_id",
-        (F.lit(first_commit) + F.dense_rank().over(_commit_order()) - 1).cast("bigint"),
+    # One row per partition read; numbering them needs only that small set.
+    order = Window.orderBy("topic", "partition")
+    fresh = offsets.next_commits(plan, run_id, stamp).withColumn(
+        "commit_id", (F.lit(first_commit) + F.row_number().over(order) - 1).cast("bigint")
     )
     append(fresh, commits, OFFSET_COMMIT)
     return staged.select("partition", "offset", *LANDED_COLUMNS)
 
 
-def _commit_order():
-    from pyspark.sql import Window
-
-    # One row per partition read; numbering them needs only that small set.
-    return Window.orderBy("topic", "partition")
-
-
 def upsert_quotes(spark: SparkSession, root: str, updates: DataFrame) -> DataFrame:
     """Merge ``updates`` into the current-quote table kept under ``root``."""
     version = snapshots.latest_version(spark, root)

@@ -213,3 +213,31 @@ def test_required_columns_check_reports_and_fails(spark):
     assert rows.count() == landed.count() - quality.violation_count(landed)
     with pytest.raises(quality.RequiredColumnError, match="timestamp"):
         landed_jobs.required_columns_check(spark, SMALL, on_violation="fail")
+
+
+def test_resume_ingest_takes_up_new_records(spark, scratch):
+    import pyarrow.parquet as pq
+
+    from quoteline.sources.topic import scan_topic
+
+    table = pq.read_table(f"{SMALL}/tick_topic.parquet").sort_by("offset")
+    topic_dir = f"{scratch}/topic"
+    import os
+
+    os.makedirs(topic_dir)
+    cut = table.num_rows // 2
+    pq.write_table(table.slice(0, cut), f"{topic_dir}/a.parquet")
+    commits = TableRef(path=f"{scratch}/commits")
+    target = TableRef(path=f"{scratch}/landed")
+    first = loads.resume_ingest(spark, scan_topic(spark, topic_dir), commits, target, f"{scratch}/s1", NOW)
+    pq.write_table(table.slice(cut), f"{topic_dir}/b.parquet")
+    second = loads.resume_ingest(spark, scan_topic(spark, topic_dir), commits, target, f"{scratch}/s2", NOW)
+    everything = ingest.clean_ticks(scan_topic(spark, topic_dir), now=NOW, keep=("partition", "offset")).where(
+        F.col("timestamp").isNotNull()
+    )
+    got = first.unionByName(second).select("partition", "offset")
+    same_rows(got.collect(), everything.select("partition", "offset").collect())
+    log = read_table(spark, commits, OFFSET_COMMIT)
+    ends = log.groupBy("partition").agg(F.max("end_offset").alias("e")).collect()
+    maxima = {r["partition"]: r["m"] for r in scan_topic(spark, topic_dir).groupBy("partition").agg(F.max("offset").alias("m")).collect()}
+    assert {r["partition"]: r["e"] for r in ends} == {p: m + 1 for p, m in maxima.items()}
