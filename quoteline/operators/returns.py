@@ -40,11 +40,13 @@ def pairwise_correlation(returns: DataFrame, min_days: int = 5, block: int = 256
     at least ``min_days`` common days.
 
     The symbol x symbol statistics are a Gram product of the (day x symbol)
-    return matrix, computed in blocks of ``block`` symbols: each day's
-    returns are copied once to every block pair that involves their block,
-    and each block pair's days are folded into six block x block sums
-    (count, sums, sums of squares, cross products) by one task, with
-    memory bounded by the block size. No join of symbols against symbols.
+    return matrix, computed in blocks of ``block`` symbols: each return is
+    copied once to every block pair that involves its block, and one task
+    per block pair turns its (days x block) matrices into six block x block
+    sums (count, sums, sums of squares, cross products) with matrix
+    products. A task holds at most days x 2 blocks of returns, bounded by
+    the calendar and the block size, not by the data volume. No join of
+    symbols against symbols.
     """
     # The daily returns feed the symbol index, its count and the Gram sums;
     # they are small (symbols x days) and written once to the checkpoint folder.
@@ -66,77 +68,67 @@ def pairwise_correlation(returns: DataFrame, min_days: int = 5, block: int = 256
         F.least("_blk", "_other").alias("bi"),
         F.greatest("_blk", "_other").alias("bj"),
     )
-    per_day = copies.groupBy("bi", "bj", "day").agg(F.collect_list(F.struct("idx", "ret")).alias("v"))
-    ordered = per_day.repartition("bi", "bj").sortWithinPartitions("bi", "bj", "day")
 
-    def fold(batches):
+    def fold(pdf):
+        # One block pair: rows are (day, idx, ret) of the two blocks. The
+        # day x block matrices of returns (0 where missing) and presence
+        # masks give all six pair statistics as matrix products.
         import numpy as np
         import pandas as pd
 
-        def flush(key, acc):
-            bi, bj = key
-            n, sx, sy, sxx, syy, sxy = acc
-            ii, jj = np.nonzero(n >= min_days)
-            if bi == bj:
-                keep = ii < jj
-                ii, jj = ii[keep], jj[keep]
-            nn = n[ii, jj]
-            mx, my = sx[ii, jj] / nn, sy[ii, jj] / nn
-            vx = sxx[ii, jj] / nn - mx * mx
-            vy = syy[ii, jj] / nn - my * my
-            cov = sxy[ii, jj] / nn - mx * my
-            scale_x = np.maximum(sxx[ii, jj] / nn, 1e-300)
-            scale_y = np.maximum(syy[ii, jj] / nn, 1e-300)
-            flat = (vx <= 1e-12 * scale_x) | (vy <= 1e-12 * scale_y)
-            with np.errstate(invalid="ignore", divide="ignore"):
-                corr = np.where(flat, np.nan, cov / np.sqrt(np.abs(vx * vy)))
-            corr = np.clip(corr, -1.0, 1.0)
-            return pd.DataFrame(
-                {
-                    "idx_a": (ii + bi * block).astype("int64"),
-                    "idx_b": (jj + bj * block).astype("int64"),
-                    "days": nn.astype("int64"),
-                    "corr": corr,
-                }
-            )
-
-        key, acc = None, None
-        for pdf in batches:
-            for bi, bj, v in zip(pdf["bi"], pdf["bj"], pdf["v"]):
-                if key != (bi, bj):
-                    if key is not None:
-                        yield flush(key, acc)
-                    key = (bi, bj)
-                    acc = [np.zeros((block, block)) for _ in range(6)]
-                xa = np.zeros(block)
-                ma = np.zeros(block)
-                xb = np.zeros(block)
-                mb = np.zeros(block)
-                for entry in v:
-                    i, r = int(entry["idx"]), float(entry["ret"])
-                    if i // block == bi:
-                        xa[i - bi * block] = r
-                        ma[i - bi * block] = 1.0
-                    if i // block == bj:
-                        xb[i - bj * block] = r
-                        mb[i - bj * block] = 1.0
-                n, sx, sy, sxx, syy, sxy = acc
-                n += np.outer(ma, mb)
-                sx += np.outer(xa, mb)
-                sy += np.outer(ma, xb)
-                sxx += np.outer(xa * xa, mb)
-                syy += np.outer(ma, xb * xb)
-                sxy += np.outer(xa, xb)
-        if key is not None:
-            yield flush(key, acc)
-
-    pairs = ordered.select("bi", "bj", "v").mapInPandas(fold, "idx_a long, idx_b long, days long, corr double")
+        bi, bj = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
+        days, row = np.unique(pdf["day"].to_numpy(), return_inverse=True)
+        idx = pdf["idx"].to_numpy(dtype="int64")
+        ret = pdf["ret"].to_numpy(dtype="float64")
+
+        def matrices(block_id):
+            sel = idx // block == block_id
+            x = np.zeros((len(days), block))
+            m = np.zeros((len(days), block))
+            x[row[sel], idx[sel] - block_id * block] = ret[sel]
+            m[row[sel], idx[sel] - block_id * block] = 1.0
+            return x, m
+
+        xa, ma = matrices(bi)
+        xb, mb = (xa, ma) if bi == bj else matrices(bj)
+        n = ma.T @ mb
+        sx = xa.T @ mb
+        sy = ma.T @ xb
+        sxx = (xa * xa).T @ mb
+        syy = ma.T @ (xb * xb)
+        sxy = xa.T @ xb
+        ii, jj = np.nonzero(n >= min_days)
+        if bi == bj:
+            keep = ii < jj
+            ii, jj = ii[keep], jj[keep]
+        nn = n[ii, jj]
+        mx, my = sx[ii, jj] / nn, sy[ii, jj] / nn
+        vx = sxx[ii, jj] / nn - mx * mx
+        vy = syy[ii, jj] / nn - my * my
+        cov = sxy[ii, jj] / nn - mx * my
+        flat = (vx <= 1e-12 * np.maximum(sxx[ii, jj] / nn, 1e-300)) | (vy <= 1e-12 * np.maximum(syy[ii, jj] / nn, 1e-300))
+        with np.errstate(invalid="ignore", divide="ignore"):
+            corr = np.where(flat, np.nan, np.clip(cov / np.sqrt(np.abs(vx * vy)), -1.0, 1.0))
+        return pd.DataFrame(
+            {
+                "idx_a": (ii + bi * block).astype("int64"),
+                "idx_b": (jj + bj * block).astype("int64"),
+                "days": nn.astype("int64"),
+                "corr": corr,
+                "_flat": np.isnan(corr),
+            }
+        )
+
+    pairs = (
+        copies.groupBy("bi", "bj")
+        .applyInPandas(fold, "idx_a long, idx_b long, days long, corr double, _flat boolean")
+        .withColumn("corr", F.when(~F.col("_flat"), F.col("corr")))
+        .drop("_flat")
+    )
     names = small_side(index)
     a = names.select(F.col("idx").alias("idx_a"), F.col("symbol").alias("symbol_a"))
     b = names.select(F.col("idx").alias("idx_b"), F.col("symbol").alias("symbol_b"))
-    return pairs.join(a, "idx_a").join(b, "idx_b").select(
-        "symbol_a", "symbol_b", "days", F.when(~F.isnan("corr"), F.col("corr")).alias("corr")
-    )
+    return pairs.join(a, "idx_a").join(b, "idx_b").select("symbol_a", "symbol_b", "days", "corr")
 
 
 def return_clusters(returns: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 50) -> DataFrame:
