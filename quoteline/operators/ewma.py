@@ -19,6 +19,86 @@ from pyspark.sql import functions as F
 from quoteline.operators.sequence import TICK_BUCKET, time_bucket
 from quoteline.session import checkpoint_dir
 
+#: Longest run of rows folded by one rescaled cumulative sum. The rescaling
+#: factors grow like (1 - alpha) ** -CHUNK, so runs are kept short enough
+#: for the sums to stay accurate to about 1e-13.
+CHUNK = 32
+
+
+def make_fold_pieces():
+    """The EWMA piece kernel, built as a closure so that Spark ships it to
+    tasks by value (tasks need only numpy, not this package)."""
+    chunk = CHUNK
+
+    def fold_pieces(sym, bkt, price, alpha: float, carry=None):
+        """Evaluate the EWMA recurrence over rows sorted by (symbol, bucket, order).
+
+        A new (symbol, bucket) piece restarts the recurrence. Returns, per row,
+        the finite-price count ``k`` of its piece so far, the value ``b`` of the
+        recurrence started from 0, the value ``c`` started from the piece's
+        first finite price (NaN before it), and the carry to pass with the next
+        rows of the same sorted stream. Within runs of at most chunk rows the
+        recurrence is a rescaled cumulative sum, and only run boundaries are
+        stepped through in order, so the Python work is per run, not per row.
+        """
+        import numpy as np
+
+        decay = 1.0 - alpha
+        carry_key, carry_b, carry_k, carry_first = carry if carry is not None else (None, 0.0, 0, np.nan)
+        n = len(price)
+        finite = np.isfinite(price)
+        f = finite.astype("int64")
+        rows = np.arange(n)
+
+        new = np.ones(n, dtype=bool)
+        new[1:] = (sym[1:] != sym[:-1]) | (bkt[1:] != bkt[:-1])
+        continues = carry_key is not None and (sym[0], bkt[0]) == carry_key
+        new[0] = not continues
+
+        # Runs: split at piece starts and every chunk rows.
+        starts = new | (rows % chunk == 0)
+        run = np.cumsum(starts) - 1
+        run_first = np.flatnonzero(starts)
+        cf = np.cumsum(f)
+        r = cf - (cf - f)[run_first][run]
+        w = np.where(finite, alpha * np.where(finite, price, 0.0) * decay ** (-r.astype("float64")), 0.0)
+        # Cumulative sums within each run, on a (runs x chunk) array so that
+        # no run's rounding reaches another's.
+        at = rows - run_first[run]
+        grid = np.zeros((len(run_first), chunk))
+        grid[run, at] = w
+        b = decay ** r * np.cumsum(grid, axis=1)[run, at]
+        # Runs that continue a piece take the piece's value before them.
+        run_end = np.append(run_first[1:], n)
+        for first, end in zip(run_first, run_end):
+            if new[first]:
+                continue
+            incoming = b[first - 1] if first > 0 else carry_b
+            b[first:end] += decay ** r[first:end] * incoming
+
+        # Finite count and first finite price of each piece.
+        piece = np.cumsum(new) - 1 if new[0] else np.cumsum(new)
+        piece_first = np.flatnonzero(new) if new[0] else np.append(0, np.flatnonzero(new))
+        k = cf - (cf - f)[piece_first][piece]
+        finite_at = np.flatnonzero(finite)
+        pos = np.searchsorted(finite_at, piece_first)
+        piece_end = np.append(piece_first[1:], n)
+        has = pos < len(finite_at)
+        first_idx = np.where(has, finite_at[np.minimum(pos, max(len(finite_at) - 1, 0))] if len(finite_at) else n, n)
+        first_price = np.where(has & (first_idx < piece_end), price[np.minimum(first_idx, n - 1)], np.nan)
+        if not new[0]:
+            k[piece == 0] += carry_k
+            if carry_k > 0:
+                first_price[0] = carry_first
+        p_first = first_price[piece]
+        c = np.where(k > 0, b + decay ** k * p_first, np.nan)
+
+        carry_key = (sym[-1], bkt[-1])
+        carry_b, carry_k, carry_first = float(b[-1]), int(k[-1]), float(p_first[-1])
+        return k, b, c, (carry_key, carry_b, carry_k, carry_first)
+
+    return fold_pieces
+
 
 def _piece_schema():
     return (
@@ -38,42 +118,25 @@ def ewma(ticks: DataFrame, alpha: float = 0.1, bucket: str = TICK_BUCKET) -> Dat
         "partition", "offset", "symbol", "timestamp", "price", time_bucket("timestamp", bucket).alias("_bucket")
     )
 
-    def evaluate_pieces(batches):
-        # Rows arrive sorted by symbol, bucket and tick order; the state is
-        # reset at every new (symbol, bucket) piece.
-        import numpy as np
+    fold_pieces = make_fold_pieces()
 
-        key = None
-        e_b, e_c, k = 0.0, None, 0
+    def evaluate_pieces(batches):
+        # Rows arrive sorted by symbol, bucket and tick order.
+        carry = None
         for pdf in batches:
-            n = len(pdf)
-            sym = pdf["symbol"].to_numpy(dtype=object)
-            bkt = pdf["_bucket"].to_numpy()
-            price = pdf["price"].to_numpy(dtype="float64")
-            finite = np.isfinite(price)
-            ks = np.empty(n, dtype="int64")
-            bs = np.empty(n)
-            cs = np.full(n, np.nan)
-            for i in range(n):
-                here = (sym[i], bkt[i])
-                if here != key:
-                    key = here
-                    e_b, e_c, k = 0.0, None, 0
-                if finite[i]:
-                    k += 1
-                    e_b = alpha * price[i] + decay * e_b
-                    e_c = price[i] if e_c is None else alpha * price[i] + decay * e_c
-                ks[i] = k
-                bs[i] = e_b
-                if e_c is not None:
-                    cs[i] = e_c
+            if len(pdf) == 0:
+                continue
+            k, b, c, carry = fold_pieces(
+                pdf["symbol"].to_numpy(dtype=object), pdf["_bucket"].to_numpy(), pdf["price"].to_numpy(dtype="float64"),
+                alpha, carry,
+            )
             out = pdf[["partition", "offset", "symbol", "timestamp", "price", "_bucket"]].copy()
-            out["_k"] = ks
-            out["_b"] = bs
-            out["_c"] = cs
+            out["_k"] = k
+            out["_b"] = b
+            out["_c"] = c
             # Arrow turns a pandas NaN into null on the way back; the flag
             # restores NaN prices.
-            out["_nan"] = np.isnan(price)
+            out["_nan"] = out["price"].isna()
             yield out
 
     checkpoint_dir(ticks.sparkSession)

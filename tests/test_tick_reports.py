@@ -212,3 +212,42 @@ def test_sketches_within_their_bounds(spark, case):
             assert s not in heavy
         if s in heavy:
             assert abs(heavy[s] - share) <= 0.1 * share
+
+
+def test_ewma_kernel_matches_sequential_recurrence():
+    import numpy as np
+
+    from quoteline.operators.ewma import make_fold_pieces
+
+    fold = make_fold_pieces()
+    rng = np.random.default_rng(3)
+    n = 2000
+    sym = np.array(sorted(rng.choice(["A", "B", "C"], n)), dtype=object)
+    bkt = np.concatenate([np.sort(rng.integers(0, 7, (sym == s).sum())) for s in ["A", "B", "C"]])
+    price = rng.choice([0.5, 3.0, 250000.0], n) * rng.uniform(0.9, 1.1, n)
+    price[rng.integers(0, n, 60)] = np.nan
+    price[rng.integers(0, n, 10)] = np.inf
+
+    def sequential(a=0.1):
+        out_k, out_b, out_c, key = [], [], [], None
+        for s, b_, p in zip(sym, bkt, price):
+            if (s, b_) != key:
+                key, k, eb, ec = (s, b_), 0, 0.0, None
+            if math.isfinite(p):
+                k, eb = k + 1, a * p + (1 - a) * eb
+                ec = p if ec is None else a * p + (1 - a) * ec
+            out_k.append(k)
+            out_b.append(eb)
+            out_c.append(math.nan if ec is None else ec)
+        return np.array(out_k), np.array(out_b), np.array(out_c)
+
+    want_k, want_b, want_c = sequential()
+    carry, parts = None, []
+    for lo, hi in [(0, 333), (333, 1000), (1000, 1001), (1001, n)]:
+        k, b, c, carry = fold(sym[lo:hi], bkt[lo:hi], price[lo:hi], 0.1, carry)
+        parts.append((k, b, c))
+    k, b, c = (np.concatenate([p[i] for p in parts]) for i in range(3))
+    assert np.array_equal(k, want_k)
+    assert np.allclose(b, want_b, rtol=1e-12, atol=0)
+    assert np.array_equal(np.isnan(c), np.isnan(want_c))
+    assert np.allclose(c[~np.isnan(c)], want_c[~np.isnan(want_c)], rtol=1e-12, atol=0)
