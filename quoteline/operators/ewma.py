@@ -2,13 +2,14 @@
 
 The EWMA is a linear recurrence, ``e' = alpha * p + (1 - alpha) * e``. Over a
 run of k finite prices it is the affine map ``e -> (1 - alpha)**k * e + B``.
-So the ticks are cut into (symbol, time bucket) pieces; each piece is
-evaluated once from an unknown start (giving k and B per row, plus the
-value C it takes when the symbol's history starts inside the piece). A scan
-over the per-bucket summaries of each symbol -- one row per bucket, not per
-tick -- then gives every piece its incoming value, and a final narrow
-projection finishes each row. No task ever holds more than one bucket of
-ticks of one symbol.
+So the ticks are range-partitioned on their full order (symbol, time,
+partition, offset), which splits any hot symbol, burst or group of resends
+into partitions of similar size, and cut into pieces: one symbol's rows
+within one partition. Each piece is evaluated once from an unknown start
+(giving k and B per row, plus the value C it takes when the symbol's
+history starts inside the piece). A scan over the piece summaries of each
+symbol -- at most one row per partition, not per tick -- then gives every
+piece its incoming value, and a final narrow projection finishes each row.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteline.operators.sequence import TICK_BUCKET, time_bucket
 from quoteline.session import checkpoint_dir
 
 #: Longest run of rows folded by one rescaled cumulative sum. The rescaling
@@ -31,9 +31,9 @@ def make_fold_pieces():
     chunk = CHUNK
 
     def fold_pieces(sym, bkt, price, alpha: float, carry=None):
-        """Evaluate the EWMA recurrence over rows sorted by (symbol, bucket, order).
+        """Evaluate the EWMA recurrence over rows sorted by (symbol, piece, order).
 
-        A new (symbol, bucket) piece restarts the recurrence. Returns, per row,
+        A new (symbol, piece) restarts the recurrence. Returns, per row,
         the finite-price count ``k`` of its piece so far, the value ``b`` of the
         recurrence started from 0, the value ``c`` started from the piece's
         first finite price (NaN before it), and the carry to pass with the next
@@ -103,25 +103,25 @@ def make_fold_pieces():
 def _piece_schema():
     return (
         "partition int, offset long, symbol string, timestamp timestamp, price double, "
-        "_bucket timestamp, _k long, _b double, _c double, _nan boolean"
+        "_bucket int, _k long, _b double, _c double, _nan boolean"
     )
 
 
-def ewma(ticks: DataFrame, alpha: float = 0.1, bucket: str = TICK_BUCKET) -> DataFrame:
+def ewma(ticks: DataFrame, alpha: float = 0.1, partitions: int | None = None) -> DataFrame:
     """EWMA of each symbol's finite prices in (timestamp, partition, offset) order.
 
     Rows before a symbol's first finite price get null; a non-finite price
     carries the previous value.
     """
     decay = 1.0 - alpha
-    timed = ticks.where(F.col("timestamp").isNotNull()).select(
-        "partition", "offset", "symbol", "timestamp", "price", time_bucket("timestamp", bucket).alias("_bucket")
-    )
+    spark = ticks.sparkSession
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    timed = ticks.where(F.col("timestamp").isNotNull()).select("partition", "offset", "symbol", "timestamp", "price")
 
     fold_pieces = make_fold_pieces()
 
     def evaluate_pieces(batches):
-        # Rows arrive sorted by symbol, bucket and tick order.
+        # Rows of one range partition arrive sorted by symbol and tick order.
         carry = None
         for pdf in batches:
             if len(pdf) == 0:
@@ -140,9 +140,12 @@ def ewma(ticks: DataFrame, alpha: float = 0.1, bucket: str = TICK_BUCKET) -> Dat
             yield out
 
     checkpoint_dir(ticks.sparkSession)
+    # Range partitions on the full tick order split any hot symbol, burst
+    # or resend group; a piece is one symbol's rows within one partition.
     pieces = (
-        timed.repartition("symbol", "_bucket")
-        .sortWithinPartitions("symbol", "_bucket", "timestamp", "partition", "offset")
+        timed.repartitionByRange(n, "symbol", "timestamp", "partition", "offset")
+        .sortWithinPartitions("symbol", "timestamp", "partition", "offset")
+        .withColumn("_bucket", F.spark_partition_id())
         .mapInPandas(evaluate_pieces, _piece_schema())
         # Written once to the checkpoint folder: the summaries and the final
         # projection both read it without evaluating the pieces again.
@@ -158,7 +161,7 @@ def ewma(ticks: DataFrame, alpha: float = 0.1, bucket: str = TICK_BUCKET) -> Dat
     ).select("symbol", "_bucket", "_s._k", "_s._b", "_s._c")
 
     def scan_buckets(batches):
-        # Bucket summaries arrive sorted by symbol and bucket.
+        # Piece summaries arrive sorted by symbol and partition.
         import numpy as np
 
         symbol, state = None, None
@@ -180,7 +183,7 @@ def ewma(ticks: DataFrame, alpha: float = 0.1, bucket: str = TICK_BUCKET) -> Dat
     starts = (
         summaries.repartition("symbol")
         .sortWithinPartitions("symbol", "_bucket")
-        .mapInPandas(scan_buckets, "symbol string, _bucket timestamp, _in double")
+        .mapInPandas(scan_buckets, "symbol string, _bucket int, _in double")
         .withColumn("_in", F.when(~F.isnan("_in"), F.col("_in")))
     )
 

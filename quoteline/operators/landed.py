@@ -39,13 +39,14 @@ def replay_counts(landed: DataFrame) -> DataFrame:
 def landing_runs(landed: DataFrame) -> DataFrame:
     """Per load (distinct processing_time): rows, messages, replayed rows, copies.
 
-    A row is replayed when its message also occurs in an earlier load. The
-    rows are partitioned by message once; the per-(message, load) counts and
-    the message's first load are computed on that partitioning.
+    A row is replayed when its message also occurs in an earlier load. Rows
+    are first counted per (message, load) with partial aggregation, so a
+    message copied any number of times becomes one row per load; the
+    window that finds each message's first load then holds one row per
+    load of that message.
     """
     loads = landed.where(F.col("processing_time").isNotNull())
-    by_message = loads.repartition(*MESSAGE_COLUMNS)
-    per_load = by_message.groupBy(*MESSAGE_COLUMNS, "processing_time").agg(F.count(F.lit(1)).alias("_n"))
+    per_load = loads.groupBy(*MESSAGE_COLUMNS, "processing_time").agg(F.count(F.lit(1)).alias("_n"))
     first = F.min("processing_time").over(Window.partitionBy(*MESSAGE_COLUMNS))
     flagged = per_load.withColumn("_replayed", F.col("processing_time") > first)
     out = flagged.groupBy("processing_time").agg(

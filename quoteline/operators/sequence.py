@@ -1,30 +1,62 @@
-"""Ordered, per-key sequence operators that stay safe under key skew.
+"""Ordered, per-key sequence operators that stay safe under skew.
 
 A plain ``Window.partitionBy(symbol).orderBy(time)`` sends every row of a
-symbol to one task; with one symbol holding a third of the ticks that task
-holds a third of the data. :func:`with_previous` instead orders rows inside
-(key, time bucket) groups and takes each bucket's first predecessor from a
-small per-bucket table (one row per key and bucket, built with a partial
-aggregate), so no task ever holds more than one bucket of one key.
+symbol to one task; with one symbol (or one burst, or one message resent
+many times) holding a third of the rows, that task holds a third of the
+data. :func:`with_previous` instead range-partitions the rows on the full
+sort key (keys, then order columns), which Spark's sampled range bounds
+split into partitions of similar size however the keys are skewed, since
+the full key is unique per row. Each partition is sorted and written once
+to the checkpoint folder; a small table of each partition's last row (one
+row per partition) gives the first row of the next partition its
+predecessor, and one Arrow-native pass shifts the values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quoteline.functions.prices import is_finite
 from quoteline.session import checkpoint_dir
 
-#: Default time bucket of the tick sequence operators.
-TICK_BUCKET = "1 minute"
 
-
-def time_bucket(ts: str | Column, width: str = TICK_BUCKET) -> Column:
-    """The start of the fixed-width time bucket holding ``ts``."""
-    return F.window(F.col(ts) if isinstance(ts, str) else ts, width).start
+def _previous_rows_kernel(keys, values, carries, prefix):
+    """The per-partition shift, as a closure Spark ships to tasks by value."""
+
+    def shift(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        last = None
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            if last is None:
+                pid = batch.column("_pid")[0].as_py()
+                carry = carries.get(pid)
+                last = {c: pa.array([None if carry is None else carry[c]], type=batch.schema.field(c).type) for c in keys + values}
+            same = None
+            for c in keys:
+                col = batch.column(c)
+                before = pa.concat_arrays([last[c], col.slice(0, n - 1)])
+                eq = pc.fill_null(pc.equal(col, before), False)
+                same = eq if same is None else pc.and_(same, eq)
+            out_cols = list(batch.columns)
+            out_names = list(batch.schema.names)
+            for v in values:
+                col = batch.column(v)
+                before = pa.concat_arrays([last[v], col.slice(0, n - 1)])
+                out_cols.append(pc.if_else(same, before, pa.scalar(None, type=col.type)))
+                out_names.append(f"{prefix}{v}")
+            last = {c: batch.column(c).slice(n - 1, 1) for c in keys + values}
+            yield pa.RecordBatch.from_arrays(out_cols, names=out_names)
+
+    return shift
 
 
 def with_previous(
@@ -32,86 +64,76 @@ def with_previous(
     keys: Sequence[str],
     order: Sequence[str],
     values: Sequence[str],
-    bucket: Column,
     prefix: str = "prev_",
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Add, for every row, the ``values`` of the row just before it in ``order``
-    within its ``keys`` (null for a key's first row), as ``prev_<value>``.
-
-    ``bucket`` must be non-decreasing in ``order`` within a key (a time or
-    offset bucket). Rows are ordered within (keys, bucket); the first row of
-    a bucket takes the last row of the key's previous non-empty bucket.
-    Shuffles: one partial aggregate to the per-bucket table, one small
-    window over that table, and one join that also partitions the rows for
-    the in-bucket window.
+    """Add, for every row, the ``values`` of the row just before it in
+    ``order`` within its ``keys`` (null for a key's first row), as
+    ``prev_<value>``. ``keys`` must not be null, and (keys, order) should
+    identify a row, as it does for topic records.
+
+    Work: one sampled range exchange and sort, one checkpoint write, one
+    aggregate of one row per partition, and one narrow Arrow pass.
     """
     keys, order, values = list(keys), list(order), list(values)
-    # One shuffle of the rows by (keys, bucket). The per-bucket table, the
-    # join back and the in-bucket window all run on that partitioning, and
-    # both uses of it share the one exchange.
-    staged = df.withColumn("_bucket", bucket).repartition(*keys, "_bucket")
-    # The bucket's whole last row is kept so both branches read the same
-    # columns of the shuffled rows, which lets Spark reuse the exchange.
-    everything = [c for c in staged.columns if c not in keys and c != "_bucket"]
-    last_in_bucket = staged.groupBy(*keys, "_bucket").agg(
-        F.max_by(F.struct(*everything), F.struct(*order)).alias("_last")
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    ranged = (
+        df.repartitionByRange(n, *keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumn("_pid", F.spark_partition_id())
+        # Pins each partition's rows and their order: the tail table and
+        # the shift below read the same partitions.
+        .checkpoint(eager=True)
     )
-    w_buckets = Window.partitionBy(*keys).orderBy("_bucket")
-    carried = last_in_bucket.select(
-        *keys, "_bucket", F.lag(F.struct(*[F.col(f"_last.{v}").alias(v) for v in values])).over(w_buckets).alias("_carry")
-    )
-    joined = staged.join(carried, [*keys, "_bucket"], "inner")
-    w_rows = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    prev = F.coalesce(F.lag(F.struct(*values)).over(w_rows), F.col("_carry"))
-    out = joined.withColumn("_prev", prev)
-    for v in values:
-        out = out.withColumn(f"{prefix}{v}", F.col(f"_prev.{v}"))
-    return out.drop("_bucket", "_carry", "_prev")
+    tails = ranged.groupBy("_pid").agg(
+        F.max_by(F.struct(*keys, *values), F.struct(*keys, *order)).alias("_t")
+    ).collect()
+    last_of = {r["_pid"]: r["_t"].asDict() for r in tails}
+    carries, previous = {}, None
+    for pid in range(ranged.rdd.getNumPartitions()):
+        carries[pid] = previous
+        if pid in last_of:
+            previous = last_of[pid]
+    fields = list(ranged.schema.fields) + [
+        T.StructField(f"{prefix}{v}", ranged.schema[v].dataType, True) for v in values
+    ]
+    shifted = ranged.mapInArrow(_previous_rows_kernel(keys, values, carries, prefix), T.StructType(fields))
+    return shifted.drop("_pid")
 
 
 def _finite_positive(c: str) -> Column:
     return F.col(c).isNotNull() & is_finite(c) & (F.col(c) > 0)
 
 
-def tick_sequence(ticks: DataFrame, bucket: str = TICK_BUCKET) -> DataFrame:
+def tick_sequence(ticks: DataFrame) -> DataFrame:
     """Valid ticks with an event time, each with the previous tick's price of the
-    same symbol in (timestamp, partition, offset) order.
-
-    The ticks are read twice (rows and per-bucket table), so they are first
-    written once to the checkpoint folder: the JSON parse runs once, and
-    the lineage of the later stages starts at reliable storage.
-    """
-    checkpoint_dir(ticks.sparkSession)
-    timed = ticks.where(F.col("timestamp").isNotNull()).checkpoint(eager=True)
-    return with_previous(
-        timed,
-        keys=["symbol"],
-        order=["timestamp", "partition", "offset"],
-        values=["price"],
-        bucket=time_bucket("timestamp", bucket),
-    )
+    same symbol in (timestamp, partition, offset) order."""
+    timed = ticks.where(F.col("timestamp").isNotNull())
+    return with_previous(timed, keys=["symbol"], order=["timestamp", "partition", "offset"], values=["price"])
 
 
-def price_change_events(ticks: DataFrame, bucket: str = TICK_BUCKET) -> DataFrame:
+def price_change_events(ticks: DataFrame) -> DataFrame:
     """Each symbol's first tick and every tick whose price differs from the
     previous tick's (NaN equals NaN)."""
-    seq = tick_sequence(ticks, bucket)
+    seq = tick_sequence(ticks)
     changed = F.col("prev_price").isNull() | (F.col("price") != F.col("prev_price"))
     return seq.where(changed).select("partition", "offset", "symbol", "timestamp", "price", "prev_price")
 
 
-def tick_returns(ticks: DataFrame, bucket: str = TICK_BUCKET) -> DataFrame:
+def tick_returns(ticks: DataFrame) -> DataFrame:
     """Tick-to-tick log returns; null for a first tick or a non-finite or
     non-positive price on either side."""
-    seq = tick_sequence(ticks, bucket)
+    seq = tick_sequence(ticks)
     ok = _finite_positive("price") & _finite_positive("prev_price")
     ret = F.when(ok, F.log(F.col("price") / F.col("prev_price")))
     return seq.select("partition", "offset", "symbol", "timestamp", "price", ret.alias("log_return"))
 
 
-def price_spikes(ticks: DataFrame, threshold: float = 0.2, bucket: str = TICK_BUCKET) -> DataFrame:
+def price_spikes(ticks: DataFrame, threshold: float = 0.2) -> DataFrame:
     """Ticks whose price moves more than ``threshold`` from the previous tick."""
-    seq = tick_sequence(ticks, bucket)
+    seq = tick_sequence(ticks)
     jump = F.try_divide(F.col("price"), F.col("prev_price")) - F.lit(1.0)
     ok = _finite_positive("price") & _finite_positive("prev_price")
     return seq.where(ok & (F.abs(jump) > F.lit(threshold))).select(
@@ -119,24 +141,21 @@ def price_spikes(ticks: DataFrame, threshold: float = 0.2, bucket: str = TICK_BU
     )
 
 
-def trading_gaps(ticks: DataFrame, minutes: float = 30.0, bucket: str = "1 hour") -> DataFrame:
+def trading_gaps(ticks: DataFrame, minutes: float = 30.0) -> DataFrame:
     """Stretches longer than ``minutes`` between consecutive distinct event
     times of a symbol."""
-    checkpoint_dir(ticks.sparkSession)
-    times = ticks.where(F.col("timestamp").isNotNull()).select("symbol", "timestamp").distinct().checkpoint(eager=True)
-    seq = with_previous(times, ["symbol"], ["timestamp"], ["timestamp"], time_bucket("timestamp", bucket))
+    times = ticks.where(F.col("timestamp").isNotNull()).select("symbol", "timestamp").distinct()
+    seq = with_previous(times, ["symbol"], ["timestamp"], ["timestamp"])
     gap = (F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")).cast("double") / F.lit(60e6)
     return seq.where(F.col("prev_timestamp").isNotNull() & (gap > F.lit(minutes))).select(
         "symbol", F.col("prev_timestamp").alias("gap_start"), F.col("timestamp").alias("gap_end"), gap.alias("minutes")
     )
 
 
-def offset_gaps(records: DataFrame, block: int = 1_000_000) -> DataFrame:
+def offset_gaps(records: DataFrame) -> DataFrame:
     """Maximal runs of missing offsets inside each partition's retained range."""
     offs = records.select("topic", "partition", "offset")
-    seq = with_previous(
-        offs, ["topic", "partition"], ["offset"], ["offset"], F.floor(F.col("offset") / F.lit(block))
-    )
+    seq = with_previous(offs, ["topic", "partition"], ["offset"], ["offset"])
     has_gap = F.col("prev_offset").isNotNull() & (F.col("offset") - F.col("prev_offset") > 1)
     return seq.where(has_gap).select(
         "topic",

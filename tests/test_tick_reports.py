@@ -251,3 +251,24 @@ def test_ewma_kernel_matches_sequential_recurrence():
     assert np.allclose(b, want_b, rtol=1e-12, atol=0)
     assert np.array_equal(np.isnan(c), np.isnan(want_c))
     assert np.allclose(c[~np.isnan(c)], want_c[~np.isnan(want_c)], rtol=1e-12, atol=0)
+
+
+def test_with_previous_splits_a_hot_key(spark):
+    from quoteline.operators.sequence import with_previous
+
+    # Made-up rows: one key holds most of them, with repeated order values
+    # broken by a sequence number, and NaN values that must survive.
+    rows = []
+    for i in range(3000):
+        key = "HOT" if i % 10 else f"K{i % 7}"
+        value = math.nan if i % 97 == 0 else float(i % 13)
+        rows.append((key, i // 3, i, value))
+    df = spark.createDataFrame(rows, "k string, t long, seq long, v double")
+    got = with_previous(df, ["k"], ["t", "seq"], ["v", "seq"], partitions=11)
+    expected = []
+    last = {}
+    for k, t, seq, v in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        prev = last.get(k)
+        expected.append((k, t, seq, v, None if prev is None else prev[0], None if prev is None else prev[1]))
+        last[k] = (v, seq)
+    same_rows(got.select("k", "t", "seq", "v", "prev_v", "prev_seq").collect(), expected)
