@@ -1,8 +1,11 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quoteline.operators import ingest
@@ -129,3 +132,32 @@ def test_price_precision_and_finite_only(spark, edge_records):
     assert narrow[9] == 700000.0
     finite = ingest.clean_ticks(edge_records, now=NOW, keep=("offset",), finite_only=True).collect()
     assert all(math.isfinite(r["price"]) for r in finite) and len(finite) == len(narrow) - 3
+
+
+
+# Made-up ticks for the encode -> clean round trip.
+_SYMBOLS = st.text(alphabet="ABCDEFGHIJKLMNOPQRSTUVWXYZ.-é", min_size=1, max_size=6)
+_PRICES = st.floats(min_value=0.01, max_value=100000, allow_nan=False).map(lambda x: round(x, 2))
+_TIMES = st.datetimes(min_value=dt.datetime(2020, 1, 1), max_value=dt.datetime(2030, 1, 1))
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(_SYMBOLS, _PRICES, _TIMES, st.one_of(st.none(), _SYMBOLS)), min_size=1, max_size=30))
+def test_encode_then_clean_returns_the_ticks(spark, ticks):
+    from quoteline.functions.messages import encode_tick
+    from quoteline.functions.times import format_poll_time
+
+    rows = [(s, p, t, m) for s, p, t, m in ticks]
+    df = spark.createDataFrame(rows, "symbol string, price double, ts timestamp, market_timestamp string")
+    records = df.select(
+        F.lit(None).cast("binary").alias("key"),
+        encode_tick("symbol", "price", format_poll_time("ts"), "market_timestamp").alias("value"),
+        F.lit("quotes.equity.ticks").alias("topic"),
+        F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    back = ingest.clean_ticks(records, now=NOW).select("symbol", "price", "timestamp", "market_timestamp")
+    expected = [(s, float(np.float32(p)), t, m) for s, p, t, m in rows]
+    same_rows(back.collect(), expected)
