@@ -120,13 +120,18 @@ def classify_records(
         *keep,
         F.col("value").isNull().alias("_null"),
         text.alias("value_text"),
-    ).select(
-        *keep,
-        "_null",
-        "value_text",
-        # A complete JSON object parses as a map; anything else gives null.
-        F.from_json("value_text", "map<string,string>").isNull().alias("_not_object"),
-        parse_once("value_text"),
+    ).select(*keep, "_null", "value_text", parse_once("value_text"))
+    # A complete JSON object parses as a map; anything else gives null. Only
+    # rows whose typed parse has no field at all can be non-objects, so the
+    # second parse runs for those rows alone.
+    no_field = (
+        F.col("_m.symbol").isNull()
+        & F.col("_m.price").isNull()
+        & F.col("_m.timestamp").isNull()
+        & F.col("_m.market_timestamp").isNull()
+    )
+    staged = staged.withColumn(
+        "_not_object", no_field & F.from_json("value_text", "map<string,string>").isNull()
     )
     price = widen_float32(F.col("_m.price"))
     event_time = parse_event_time(F.col("_m.timestamp"))
