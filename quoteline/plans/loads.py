@@ -116,15 +116,31 @@ def batch_ingest(
     return IngestReport(appended, dropped, fresh)
 
 
-def check_services(spark: SparkSession, topic_location: str | None, topic_format: str = "parquet") -> None:
-    """Fail fast when the topic or the cluster is unreachable."""
+def check_services(
+    spark: SparkSession,
+    topic_location: str | None,
+    topic_format: str = "parquet",
+    topic: str = TICK_TOPIC,
+    topic_options: dict | None = None,
+) -> None:
+    """Fail fast when the topic or the cluster is unreachable.
+
+    The cluster is asked for a trivial job; the topic must exist (a folder)
+    or answer a one-record bounded read (Kafka).
+    """
     try:
         spark.range(1).count()
     except Exception as exc:
         raise ServiceUnavailable("Spark cluster is not reachable") from exc
-    if topic_format != "kafka":
-        if not topic_location or not table_exists(spark, TableRef(path=topic_location)):
-            raise ServiceUnavailable(f"topic data not found at {topic_location}")
+    if topic_format == "kafka":
+        from quoteline.sources.topic import scan_topic
+
+        try:
+            scan_topic(spark, topic=topic, fmt="kafka", options=topic_options).limit(1).count()
+        except Exception as exc:
+            raise ServiceUnavailable(f"topic {topic} is not reachable") from exc
+    elif not topic_location or not table_exists(spark, TableRef(path=topic_location)):
+        raise ServiceUnavailable(f"topic data not found at {topic_location}")
 
 
 def run_workflow(
@@ -137,13 +153,14 @@ def run_workflow(
     on_violation: str = "fail",
     hours: float = 1.0,
     min_rows: int | None = None,
+    topic_options: dict | None = None,
 ) -> DataFrame:
     """The workflow's run: check services, create the table if absent, batch
     ingest the topic, then return the freshness count of the table.
 
     A count of 0 does not fail the run unless ``min_rows`` is given.
     """
-    check_services(spark, topic_location, topic_format)
+    check_services(spark, topic_location, topic_format, topic_options=topic_options)
     report = batch_ingest(spark, records, target, now, on_violation, hours=hours)
     if min_rows is not None:
         count = report.record_count.first()["record_count"]

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -241,3 +242,11 @@ def test_resume_ingest_takes_up_new_records(spark, scratch):
     ends = log.groupBy("partition").agg(F.max("end_offset").alias("e")).collect()
     maxima = {r["partition"]: r["m"] for r in scan_topic(spark, topic_dir).groupBy("partition").agg(F.max("offset").alias("m")).collect()}
     assert {r["partition"]: r["e"] for r in ends} == {p: m + 1 for p, m in maxima.items()}
+
+
+def test_workflow_checks_the_topic_first(spark, scratch):
+    with pytest.raises(loads.ServiceUnavailable):
+        loads.run_workflow(
+            spark, topic_records(spark, SMALL), TableRef(path=f"{scratch}/landed"), topic_location=f"{scratch}/missing"
+        )
+    assert not os.path.exists(f"{scratch}/landed")
