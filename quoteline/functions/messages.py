@@ -45,11 +45,19 @@ def parse_once(text, name: str = "_m", price_precision: str = "float32") -> Colu
 
 def encode_tick(symbol, price, timestamp, market_timestamp) -> Column:
     """A tick as UTF-8 JSON bytes with keys symbol, price, timestamp and
-    market_timestamp. Null fields are written as JSON null."""
+    market_timestamp. Null fields are written as JSON null.
+
+    Spark writes NaN and infinite doubles as quoted strings; the price is
+    written as the bare tokens NaN, Infinity and -Infinity instead, as
+    common JSON writers do, so readers see a number, not text. (Quotes
+    inside a symbol are escaped, so the pattern can only match the price.)
+    """
     payload = F.struct(
         _col(symbol).alias("symbol"),
         _col(price).alias("price"),
         _col(timestamp).alias("timestamp"),
         _col(market_timestamp).alias("market_timestamp"),
     )
-    return F.to_json(payload, {"ignoreNullFields": "false"}).cast("binary")
+    text = F.to_json(payload, {"ignoreNullFields": "false"})
+    bare = F.regexp_replace(text, r',"price":"(NaN|Infinity|-Infinity)",', ',"price":$1,')
+    return bare.cast("binary")

@@ -161,3 +161,18 @@ def test_encode_then_clean_returns_the_ticks(spark, ticks):
     back = ingest.clean_ticks(records, now=NOW).select("symbol", "price", "timestamp", "market_timestamp")
     expected = [(s, float(np.float32(p)), t, m) for s, p, t, m in rows]
     same_rows(back.collect(), expected)
+
+
+def test_encoded_special_prices_are_bare_numbers(spark):
+    import json
+
+    from quoteline.functions.messages import encode_tick
+
+    df = spark.createDataFrame(
+        [("A", math.nan, "2026-03-20T15:00:00", None), ("B", math.inf, "2026-03-20T15:00:00", "m"), ("C", 12345678.9, "t", "m")],
+        "s string, p double, t string, m string",
+    )
+    texts = [bytes(r[0]).decode() for r in df.select(encode_tick("s", "p", "t", "m")).collect()]
+    parsed = [json.loads(t) for t in texts]
+    assert math.isnan(parsed[0]["price"]) and parsed[1]["price"] == math.inf and parsed[2]["price"] == 12345678.9
+    assert parsed[0]["market_timestamp"] is None and set(parsed[0]) == {"symbol", "price", "timestamp", "market_timestamp"}

@@ -223,7 +223,6 @@ def test_resume_ingest_takes_up_new_records(spark, scratch):
 
     table = pq.read_table(f"{SMALL}/tick_topic.parquet").sort_by("offset")
     topic_dir = f"{scratch}/topic"
-    import os
 
     os.makedirs(topic_dir)
     cut = table.num_rows // 2
