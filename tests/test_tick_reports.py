@@ -272,3 +272,21 @@ def test_with_previous_splits_a_hot_key(spark):
         expected.append((k, t, seq, v, None if prev is None else prev[0], None if prev is None else prev[1]))
         last[k] = (v, seq)
     same_rows(got.select("k", "t", "seq", "v", "prev_v", "prev_seq").collect(), expected)
+
+
+def test_hot_key_is_spread_over_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from quoteline.operators.sequence import with_previous
+
+    # Made-up rows: one key holds two thirds of all rows.
+    df = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 != 0, F.lit("HOT")).otherwise(F.concat(F.lit("K"), (F.col("id") % 50).cast("string"))).alias("k"),
+        F.col("id").alias("t"),
+        (F.col("id") % 17).cast("double").alias("v"),
+    )
+    out = with_previous(df, ["k"], ["t"], ["v"], partitions=8)
+    sizes = [r["n"] for r in out.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert sum(sizes) == 30000
+    assert max(sizes) <= 2.5 * (30000 / 8)
+    assert out.where(F.col("k") == "HOT").where(F.col("prev_v").isNull()).count() == 1
