@@ -101,11 +101,12 @@ def bars_vs_ticks(ticks: DataFrame, current_bars: DataFrame) -> DataFrame:
 
     A tick names a bar when its market_timestamp is a local date-time with an
     offset and its clock time is not midnight (midnight labels daily bars).
+    A label with an impossible date names no bar.
     """
     named = ticks.where(
         F.col("market_timestamp").rlike(BAR_LABEL_PATTERN)
         & (F.substring("market_timestamp", 12, 8) != F.lit("00:00:00"))
-    ).withColumn("bar_ts", F.to_timestamp_ntz(F.substring("market_timestamp", 1, 19)))
+    ).withColumn("bar_ts", F.substring("market_timestamp", 1, 19).try_cast("timestamp_ntz"))
     bars = current_bars.select("symbol", "bar_ts", round_cents("close").alias("bar_close_cents"))
     joined = named.join(bars, ["symbol", "bar_ts"], "inner")
     matched = F.coalesce(F.abs(F.col("price") - F.col("bar_close_cents")) < F.lit(0.005), F.lit(False))

@@ -194,3 +194,16 @@ def test_return_clusters_recover_planted_groups(spark):
     for symbol, c in got.items():
         by_cluster[c].add(group[symbol])
     assert len(by_cluster) == 3 and all(len(g) == 1 for g in by_cluster.values())
+
+
+def test_bars_vs_ticks_ignores_impossible_labels(spark):
+    from quoteline.operators import tickstats
+
+    # Made-up ticks: one names a real bar, one an impossible date.
+    ticks = spark.createDataFrame(
+        [(0, 1, "A", 10.0, "2026-03-10 10:31:00-04:00"), (0, 2, "A", 10.0, "2026-02-30 10:31:00-05:00")],
+        "partition int, offset long, symbol string, price double, market_timestamp string",
+    )
+    bars = spark.createDataFrame([("A", dt.datetime(2026, 3, 10, 10, 31), 10.004)], "symbol string, bar_ts timestamp_ntz, close double")
+    rows = tickstats.bars_vs_ticks(ticks, bars).collect()
+    assert [(r["offset"], r["bar_close_cents"], r["matched"]) for r in rows] == [(1, 10.0, True)]
