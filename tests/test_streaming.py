@@ -148,3 +148,16 @@ def test_landing_monitor_flags_empty_hours(spark, topic_dir, tmp_path):
     report = state.landing_alerts(spark, root, until=later).collect()
     assert sum(r["rows"] for r in report) > 0
     assert any(r["alert"] for r in report) and all(r["alert"] == (r["rows"] == 0) for r in report)
+
+
+def test_continuous_trigger_runs_until_stopped(spark, topic_dir, tmp_path):
+    sink, ck = str(tmp_path / "landed"), str(tmp_path / "ck")
+    query = stream_ingest.ingest_stream(stream_topic(spark, topic_dir), sink, ck, trigger="1 second")
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+        landed = spark.read.schema(LANDED_TICK).parquet(sink).count()
+    finally:
+        query.stop()
+    batch = ingest.clean_ticks(scan_topic(spark, topic_dir)).where(F.col("timestamp").isNotNull()).count()
+    assert landed == batch
