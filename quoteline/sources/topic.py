@@ -48,16 +48,22 @@ def scan_topic(
     topic: str = TICK_TOPIC,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Bounded read of every retained record of the topic.
 
     Each call reads the whole retained topic again and keeps no position.
     With ``fmt="kafka"`` the read subscribes to ``topic`` from the earliest
-    offset and tolerates lost offsets; with a file format ``location`` holds
-    the records in the Kafka record schema and ``topic`` selects them.
+    offset and tolerates lost offsets; ``min_partitions`` splits large
+    Kafka partitions into more Spark tasks, so that parsing uses every core.
+    With a file format ``location`` holds the records in the Kafka record
+    schema and ``topic`` selects them.
     """
     if fmt == "kafka":
-        opts = scan_options(topic, **dict(options or {}))
+        extra = dict(options or {})
+        if min_partitions:
+            extra["minPartitions"] = str(int(min_partitions))
+        opts = scan_options(topic, **extra)
         return spark.read.format("kafka").options(**opts).load()
     reader = spark.read.format(fmt).schema(TOPIC_RECORD)
     if options:
