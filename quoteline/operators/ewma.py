@@ -116,7 +116,14 @@ def ewma(ticks: DataFrame, alpha: float = 0.1, partitions: int | None = None) ->
     decay = 1.0 - alpha
     spark = ticks.sparkSession
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    timed = ticks.where(F.col("timestamp").isNotNull()).select("partition", "offset", "symbol", "timestamp", "price")
+    checkpoint_dir(spark)
+    # Written once: the range sampler and the exchange both read it, so the
+    # JSON parse behind the ticks runs once.
+    timed = (
+        ticks.where(F.col("timestamp").isNotNull())
+        .select("partition", "offset", "symbol", "timestamp", "price")
+        .checkpoint(eager=True)
+    )
 
     fold_pieces = make_fold_pieces()
 

@@ -109,8 +109,14 @@ def _finite_positive(c: str) -> Column:
 
 def tick_sequence(ticks: DataFrame) -> DataFrame:
     """Valid ticks with an event time, each with the previous tick's price of the
-    same symbol in (timestamp, partition, offset) order."""
-    timed = ticks.where(F.col("timestamp").isNotNull())
+    same symbol in (timestamp, partition, offset) order.
+
+    The range partitioner samples its input before the exchange reads it,
+    so the parsed ticks are written once to the checkpoint folder first:
+    the JSON parse runs once, not twice.
+    """
+    checkpoint_dir(ticks.sparkSession)
+    timed = ticks.where(F.col("timestamp").isNotNull()).checkpoint(eager=True)
     return with_previous(timed, keys=["symbol"], order=["timestamp", "partition", "offset"], values=["price"])
 
 
@@ -144,7 +150,9 @@ def price_spikes(ticks: DataFrame, threshold: float = 0.2) -> DataFrame:
 def trading_gaps(ticks: DataFrame, minutes: float = 30.0) -> DataFrame:
     """Stretches longer than ``minutes`` between consecutive distinct event
     times of a symbol."""
-    times = ticks.where(F.col("timestamp").isNotNull()).select("symbol", "timestamp").distinct()
+    checkpoint_dir(ticks.sparkSession)
+    # Written once: the range sampler and the exchange both read it.
+    times = ticks.where(F.col("timestamp").isNotNull()).select("symbol", "timestamp").distinct().checkpoint(eager=True)
     seq = with_previous(times, ["symbol"], ["timestamp"], ["timestamp"])
     gap = (F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")).cast("double") / F.lit(60e6)
     return seq.where(F.col("prev_timestamp").isNotNull() & (gap > F.lit(minutes))).select(
