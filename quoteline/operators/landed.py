@@ -66,8 +66,13 @@ def message_key(df: DataFrame) -> DataFrame:
 def reconcile(topic_ticks: DataFrame, landed: DataFrame, first_day, last_day) -> DataFrame:
     """Per day of [first_day, last_day]: distinct messages in the topic, in the
     table, in both, and in only one of them (zeros included)."""
-    topic_msgs = message_key(topic_ticks.where(F.col("timestamp").isNotNull())).withColumn("_src", F.lit(1))
-    landed_msgs = message_key(landed.where(F.col("timestamp").isNotNull())).withColumn("_src", F.lit(2))
+    # Only messages dated inside the reported days matter; the range is on
+    # the bare event-time column, so the table scan skips the rest.
+    lo = ts_literal(dt.datetime.combine(dt.date.fromisoformat(str(first_day)), dt.time()))
+    hi = ts_literal(dt.datetime.combine(dt.date.fromisoformat(str(last_day)) + dt.timedelta(days=1), dt.time()))
+    in_range = (F.col("timestamp") >= lo) & (F.col("timestamp") < hi)
+    topic_msgs = message_key(topic_ticks.where(in_range)).withColumn("_src", F.lit(1))
+    landed_msgs = message_key(landed.where(in_range)).withColumn("_src", F.lit(2))
     both = topic_msgs.unionByName(landed_msgs).groupBy("symbol", "price", "timestamp", "market_timestamp").agg(
         F.max(F.col("_src") == 1).alias("_t"), F.max(F.col("_src") == 2).alias("_l")
     )
@@ -83,7 +88,8 @@ def reconcile(topic_ticks: DataFrame, landed: DataFrame, first_day, last_day) ->
         F.explode(F.sequence(F.lit(str(first_day)).cast("date"), F.lit(str(last_day)).cast("date"))).alias("day")
     )
     counts = ["topic_messages", "landed_messages", "in_both", "topic_only", "landed_only"]
-    return days.join(F.broadcast(daily.where(F.col("day").between(str(first_day), str(last_day)))), "day", "left").select(
+    # daily has at most one row per requested day.
+    return days.join(F.broadcast(daily), "day", "left").select(
         "day", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
     )
 
