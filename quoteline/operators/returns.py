@@ -174,6 +174,7 @@ def return_clusters(returns: DataFrame, k: int = 8, seed: int = 7, max_iter: int
             lambda acc, x: acc + x,
         )
     )
+    # One row per cluster: at most k rows.
     return assigned.join(F.broadcast(centers), "prediction").select(
         "symbol", F.col("prediction").alias("cluster"), F.col("days").cast("bigint"), dist.alias("distance")
     )
