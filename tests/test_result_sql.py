@@ -1,5 +1,7 @@
 """Each job against the SQL statement of its result."""
 
+import math
+
 import pytest
 
 from quoteline.plans import bar_jobs, landed_jobs, load_jobs, topic_jobs
@@ -51,3 +53,85 @@ def test_job_matches_result_sql(spark, tables, job, sql):
     got = job(spark, folder)
     assert got.columns == columns
     same_rows(got.collect(), expected)
+
+
+def test_poll_snapshots_on_built_tables(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    folder = str(tmp_path)
+    utc = dt.timezone.utc
+    # Made-up watchlist, securities and bars around the standard poll grid
+    # (2026-03-16 13:00 to 17:00 UTC; New York is at UTC-4 then).
+    pq.write_table(
+        pa.table(
+            {
+                "entry_id": [1, 2, 3, 4],
+                "list_name": ["core", "core", "core", "other"],
+                "symbol": ["AAA", "BBB", " ccc ", "AAA"],
+                "added_at": [
+                    dt.datetime(2026, 3, 16, 14, 0, 0, tzinfo=utc),
+                    dt.datetime(2026, 1, 1, tzinfo=utc),
+                    dt.datetime(2026, 1, 1, tzinfo=utc),
+                    dt.datetime(2026, 1, 1, tzinfo=utc),
+                ],
+                "removed_at": [None, dt.datetime(2026, 3, 16, 15, 30, 5, tzinfo=utc), None, None],
+            },
+            schema=pa.schema(
+                [("entry_id", pa.int64()), ("list_name", pa.string()), ("symbol", pa.string()),
+                 ("added_at", pa.timestamp("us", tz="UTC")), ("removed_at", pa.timestamp("us", tz="UTC"))]
+            ),
+        ),
+        f"{folder}/watch_entries.parquet",
+    )
+    pq.write_table(
+        pa.table(
+            {
+                "symbol": ["AAA", "BBB", "CCC"],
+                "issuer_name": ["a", "b", "c"],
+                "exchange": ["X", "X", "Y"],
+                "exchange_zone": ["America/New_York", "America/New_York", "Europe/London"],
+                "currency": ["USD", "USD", "GBP"],
+                "listed_on": [dt.date(2000, 1, 1)] * 3,
+                "delisted_on": pa.array([None, None, None], type=pa.date32()),
+            }
+        ),
+        f"{folder}/securities.parquet",
+    )
+    local = dt.datetime
+    bars = [
+        (1, "AAA", local(2026, 3, 16, 9, 30), 10.005),   # 13:30 UTC, exactly on a poll
+        (2, "AAA", local(2026, 3, 16, 11, 0), math.nan),
+        (3, "AAA", local(2026, 3, 16, 11, 0), 11.125),   # re-fetch of the same bar wins
+        (4, "BBB", local(2026, 3, 15, 9, 0, 5), 20.0),   # 13:00:05 UTC the day before
+        (5, "BBB", local(2026, 3, 16, 10, 0), None),
+        (6, "CCC", local(2026, 3, 16, 14, 0, 3), 2.675),
+        (7, "CCC", local(2026, 3, 16, 16, 59, 59), 2.665),
+        (8, "DDD", local(2026, 3, 16, 10, 0), 1.0),
+    ]
+    pq.write_table(
+        pa.table(
+            {
+                "bar_seq": [b[0] for b in bars],
+                "symbol": [b[1] for b in bars],
+                "bar_ts": pa.array([b[2] for b in bars], type=pa.timestamp("us")),
+                "open": [1.0] * len(bars),
+                "high": [1.0] * len(bars),
+                "low": [1.0] * len(bars),
+                "close": [b[3] for b in bars],
+                "volume": [1] * len(bars),
+                "fetched_at": pa.array([dt.datetime(2026, 3, 17, tzinfo=utc)] * len(bars), type=pa.timestamp("us", tz="UTC")),
+            }
+        ),
+        f"{folder}/price_bars.parquet",
+    )
+    for name in ("tick_topic", "landed_ticks", "ingest_offsets"):
+        pq.write_table(pa.table({"x": [1]}), f"{folder}/{name}.parquet")
+    columns, expected = duck_rows(bar_jobs.POLL_SNAPSHOTS_SQL, folder)
+    got = bar_jobs.poll_snapshots(spark, folder)
+    assert got.columns == columns
+    same_rows(got.collect(), expected)
+    symbols = {r[1] for r in expected}
+    assert symbols == {"AAA", "BBB", "CCC"}
