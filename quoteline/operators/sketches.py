@@ -14,11 +14,13 @@ from quoteline.operators.tickstats import with_lag
 from quoteline.session import checkpoint_dir
 
 
-def lag_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def lag_quantiles(ticks: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate p50, p95 and p99 delivery lag per symbol.
 
     ``percentile_approx`` returns values present in the data with a rank
-    error of at most n / accuracy.
+    error of at most n / accuracy: 0.1% by default, a tenth of the 1% the
+    report allows, while each symbol's sketch stays a few thousand entries
+    however many lags it summarizes.
     """
     q = F.percentile_approx("lag_seconds", [0.5, 0.95, 0.99], accuracy)
     return with_lag(ticks).groupBy("symbol").agg(F.count(F.lit(1)).cast("bigint").alias("ticks"), q.alias("_q")).select(
