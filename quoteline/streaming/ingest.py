@@ -74,23 +74,35 @@ def quarantine_stream(
     return start(writer, trigger)
 
 
-def dedupe_stream(records: DataFrame, sink_path: str, checkpoint: str, trigger: str | None = None):
-    """Pass on each distinct valid message once, however far apart its copies.
-
-    Records are compared by the SHA-256 digest and length of their bytes;
-    the state keeps one digest per distinct message (use the RocksDB state
-    store for large topics).
+def dedupe_stream(
+    records: DataFrame,
+    sink_path: str,
+    checkpoint: str,
+    trigger: str | None = None,
+    resend_within: str | None = None,
+):
+    """Pass on each distinct valid message once.
+
+    Records are compared by the SHA-256 digest and length of their bytes.
+    By default copies are removed however far apart they are, so the state
+    keeps one digest per distinct message (use the RocksDB state store for
+    large topics). With ``resend_within`` (such as ``"1 day"``), copies are
+    only looked for within that broker-time distance, and the state is
+    bounded by a watermark on the broker timestamp.
     """
     keyed = records.select(
         F.sha2("value", 256).alias("_digest"),
         F.length("value").alias("_len"),
         decode_value("value").alias("value_text"),
         "value",
+        F.col("timestamp").alias("_broker_ts"),
     )
-    parsed = ingest.clean_ticks(keyed, now=F.current_timestamp(), keep=("_digest", "_len", "value_text"))
-    unique = parsed.dropDuplicates(["_digest", "_len"]).select(
-        "value_text", "symbol", "price", "timestamp", "market_timestamp"
-    )
+    parsed = ingest.clean_ticks(keyed, now=F.current_timestamp(), keep=("_digest", "_len", "value_text", "_broker_ts"))
+    if resend_within:
+        unique = parsed.withWatermark("_broker_ts", resend_within).dropDuplicatesWithinWatermark(["_digest", "_len"])
+    else:
+        unique = parsed.dropDuplicates(["_digest", "_len"])
+    unique = unique.select("value_text", "symbol", "price", "timestamp", "market_timestamp")
     writer = (
         unique.writeStream.format("parquet")
         .option("path", sink_path)

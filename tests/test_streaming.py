@@ -161,3 +161,11 @@ def test_continuous_trigger_runs_until_stopped(spark, topic_dir, tmp_path):
         query.stop()
     batch = ingest.clean_ticks(scan_topic(spark, topic_dir)).where(F.col("timestamp").isNotNull()).count()
     assert landed == batch
+
+
+def test_stream_dedupe_within_a_resend_window(spark, topic_dir, tmp_path):
+    sink, ck = str(tmp_path / "msgs"), str(tmp_path / "ck")
+    stream_ingest.dedupe_stream(stream_topic(spark, topic_dir), sink, ck, resend_within="30 days")
+    got = spark.read.parquet(sink)
+    valid = ingest.clean_ticks(scan_topic(spark, topic_dir), keep=("value",)).select("value").distinct()
+    assert got.count() == valid.count()
