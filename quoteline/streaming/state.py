@@ -83,14 +83,21 @@ def upsert_quotes_stream(records: DataFrame, root: str, checkpoint: str, trigger
     return start(writer, trigger)
 
 
-def hourly_counts_stream(records: DataFrame, root: str, checkpoint: str, trigger: str | None = None):
+def hourly_counts_stream(
+    records: DataFrame, root: str, checkpoint: str, trigger: str | None = None, lateness: str | None = None
+):
     """Count valid ticks per symbol and event hour, late ticks included.
 
-    No watermark: every hour stays open, so a tick arriving days late is
-    still counted (state grows with symbols x hours). Updated counts are
-    merged into a snapshot table after each trigger.
+    By default there is no watermark: every hour stays open, so a tick
+    arriving days late is still counted (state grows with symbols x hours).
+    With ``lateness`` (such as ``"7 days"``) hours older than that behind
+    the newest event time are closed and their state dropped; later ticks
+    for them are then not counted. Updated counts are merged into a
+    snapshot table after each trigger.
     """
     ticks = ingest.clean_ticks(records).where(F.col("timestamp").isNotNull())
+    if lateness:
+        ticks = ticks.withWatermark("timestamp", lateness)
     counts = ticks.groupBy("symbol", F.date_trunc("hour", "timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("ticks")
     )
