@@ -98,8 +98,11 @@ def hourly_counts_stream(
     ticks = ingest.clean_ticks(records).where(F.col("timestamp").isNotNull())
     if lateness:
         ticks = ticks.withWatermark("timestamp", lateness)
-    counts = ticks.groupBy("symbol", F.date_trunc("hour", "timestamp").alias("hour")).agg(
-        F.count(F.lit(1)).alias("ticks")
+    # An hour is a tumbling event-time window, which lets a watermark close it.
+    counts = (
+        ticks.groupBy("symbol", F.window("timestamp", "1 hour").alias("_w"))
+        .agg(F.count(F.lit(1)).alias("ticks"))
+        .select("symbol", F.col("_w.start").alias("hour"), "ticks")
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
