@@ -95,22 +95,40 @@ def publish(
     location: str | None = None,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
-    mode: str = "append",
 ) -> None:
     """Write messages (key, value, topic) to the topic.
 
     With Kafka each record is sent with ``acks=all`` and up to 5 retries.
     With a file format the records are appended to ``location`` in the
-    topic's record layout; partition and offset are assigned on write, so
-    they are left to the reader of the folder.
+    topic's full record layout, so the folder reads like the topic: one
+    partition (0), offsets that continue after the folder's greatest offset
+    and increase in write order (with gaps, as retention leaves them), the
+    write time as broker timestamp, and create-time timestamps (type 0).
     """
-    cols = [c for c in ("key", "value", "topic", "partition") if c in messages.columns]
     if fmt == "kafka":
+        cols = [c for c in ("key", "value", "topic", "partition") if c in messages.columns]
         opts = dict(KAFKA_PUBLISH_OPTIONS)
         opts.update(options or {})
         messages.select(*cols).write.format("kafka").options(**opts).save()
         return
-    writer = messages.select(*cols).write.format(fmt).mode(mode)
+    spark = messages.sparkSession
+    from quoteline.sources.tables import TableRef, table_exists
+
+    base = 0
+    if table_exists(spark, TableRef(path=location)):
+        existing = spark.read.format(fmt).schema(TOPIC_RECORD).load(location)
+        top = existing.agg(F.max("offset").alias("m")).first()["m"]
+        base = 0 if top is None else top + 1
+    records = messages.select(
+        F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.col("topic").cast("string").alias("topic"),
+        F.lit(0).alias("partition"),
+        (F.lit(base) + F.monotonically_increasing_id()).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    writer = records.write.format(fmt).mode("append")
     if options:
         writer = writer.options(**options)
     writer.save(location)

@@ -124,21 +124,20 @@ def test_upsert_is_idempotent_and_order_free(spark, scratch):
 
 
 def test_republish_round_trip(spark, scratch):
+    from quoteline.sources.topic import scan_topic
+
     landed = spark.read.parquet(f"{SMALL}/landed_ticks.parquet")
     loads.republish(landed, f"{scratch}/topic")
-    out = spark.read.parquet(f"{scratch}/topic")
-    assert set(out.columns) >= {"key", "value", "topic"}
-    assert out.where(F.col("key").isNotNull()).count() == 0
-    records = out.select(
-        "key", "value", "topic", F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
-        F.lit(NOW).cast("timestamp").alias("timestamp"), F.lit(0).alias("timestampType"),
-    )
+    loads.republish(landed, f"{scratch}/topic")
+    records = scan_topic(spark, f"{scratch}/topic")
+    assert records.where(F.col("key").isNotNull()).count() == 0
+    assert records.select("offset").distinct().count() == records.count()
     back = ingest.clean_ticks(records, now=NOW).select("symbol", "price", "timestamp", "market_timestamp")
     msgs = landed.where(F.col("timestamp").isNotNull()).select("symbol", "price", "timestamp", "market_timestamp").distinct()
     valid = msgs.where(F.col("price") > 0)
-    assert back.count() == valid.count()
+    assert back.count() == 2 * valid.count()
     as_float = valid.select("symbol", F.col("price").cast("float").cast("double").alias("price"), "timestamp", "market_timestamp")
-    assert back.exceptAll(as_float).count() == 0
+    assert back.distinct().exceptAll(as_float).count() == 0
 
 
 def test_route_records_covers_every_record(spark, scratch):
