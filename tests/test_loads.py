@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -248,3 +249,22 @@ def test_workflow_checks_the_topic_first(spark, scratch):
             spark, topic_records(spark, SMALL), TableRef(path=f"{scratch}/landed"), topic_location=f"{scratch}/missing"
         )
     assert not os.path.exists(f"{scratch}/landed")
+
+
+def test_produce_publish_ingest_round_trip(spark, scratch):
+    from quoteline.plans import bar_jobs
+    from quoteline.sources.topic import scan_topic
+
+    folder = data_dir("sf0.01")
+    produced = bar_jobs.produce_poll_ticks(spark, folder)
+    loads.publish_ticks(produced, f"{scratch}/topic")
+    report = loads.batch_ingest(spark, scan_topic(spark, f"{scratch}/topic"), TableRef(path=f"{scratch}/landed"), NOW)
+    got = report.appended.select("symbol", "price", "timestamp", "market_timestamp")
+    poll = dt.datetime(2026, 3, 20, 15, 0)
+    expected = [
+        (r["symbol"], float(np.float32(r["price"])), poll, r["market_timestamp"])
+        for r in produced.collect()
+        if r["price"] is not None and (math.isnan(r["price"]) or r["price"] > 0)
+    ]
+    assert expected
+    same_rows(got.collect(), expected)
