@@ -113,3 +113,41 @@ def bars_vs_ticks(ticks: DataFrame, current_bars: DataFrame) -> DataFrame:
     return joined.select(
         "partition", "offset", "symbol", "market_timestamp", "price", "bar_close_cents", matched.alias("matched")
     )
+
+
+def daily_symbol_coverage(ticks: DataFrame, securities: DataFrame) -> DataFrame:
+    """Per UTC day with valid timed ticks: securities listed that day, those
+    of them with at least one tick, and the covered share.
+
+    A security is listed on day d when listed_on <= d and delisted_on is
+    null or after d. The listed count of each day is a running sum over
+    listing (+1) and delisting (-1) events in date order, so no day is
+    paired with every security.
+    """
+    from pyspark.sql import Window
+
+    listed = small_side(securities.select("symbol", "listed_on", "delisted_on"))
+    days_symbols = ticks.where(F.col("timestamp").isNotNull()).select("symbol", F.to_date("timestamp").alias("day")).distinct()
+    covered = (
+        days_symbols.join(listed, "symbol", "inner")
+        .where((F.col("listed_on") <= F.col("day")) & (F.col("delisted_on").isNull() | (F.col("delisted_on") > F.col("day"))))
+        .groupBy("day")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("ticked_symbols"))
+    )
+    days = days_symbols.select("day").distinct()
+    events = securities.select(F.col("listed_on").alias("day"), F.lit(1).alias("_d")).unionByName(
+        securities.where(F.col("delisted_on").isNotNull()).select(F.col("delisted_on").alias("day"), F.lit(-1).alias("_d"))
+    )
+    # One row per tick day and per listing event: bounded by the calendar
+    # and the universe, so one ordered pass suffices.
+    timeline = days.select("day", F.lit(0).alias("_d"), F.lit(True).alias("_is_day")).unionByName(
+        events.withColumn("_is_day", F.lit(False))
+    )
+    running = F.sum("_d").over(Window.orderBy("day", "_is_day").rowsBetween(Window.unboundedPreceding, 0))
+    listed_per_day = timeline.withColumn("listed_symbols", running.cast("bigint")).where("_is_day").select("day", "listed_symbols")
+    return listed_per_day.join(covered, "day", "left").select(
+        "day",
+        "listed_symbols",
+        F.coalesce("ticked_symbols", F.lit(0)).cast("bigint").alias("ticked_symbols"),
+        F.when(F.col("listed_symbols") > 0, F.coalesce("ticked_symbols", F.lit(0)) / F.col("listed_symbols")).alias("coverage"),
+    )

@@ -97,6 +97,11 @@ def bars_vs_ticks_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tickstats.bars_vs_ticks(_ticks(spark, tables_dir), current)
 
 
+def daily_symbol_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the listed securities that produced valid ticks, and their share."""
+    return tickstats.daily_symbol_coverage(_ticks(spark, tables_dir), table(spark, tables_dir, "securities"))
+
+
 def approx_delivery_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate p50/p95/p99 delivery lag per symbol."""
     return sketches.lag_quantiles(_ticks(spark, tables_dir, _COORDS_BROKER))

@@ -290,3 +290,22 @@ def test_hot_key_is_spread_over_partitions(spark):
     assert sum(sizes) == 30000
     assert max(sizes) <= 2.5 * (30000 / 8)
     assert out.where(F.col("k") == "HOT").where(F.col("prev_v").isNull()).count() == 1
+
+
+def test_daily_symbol_coverage(spark, case):
+    folder, ticks, securities = case
+    days = {t["timestamp"].date() for t in ticks if t["timestamp"] is not None}
+    by_day = collections.defaultdict(set)
+    for t in ticks:
+        if t["timestamp"] is not None:
+            by_day[t["timestamp"].date()].add(t["symbol"])
+
+    def listed_on(s, d):
+        return s["listed_on"] <= d and (s["delisted_on"] is None or s["delisted_on"] > d)
+
+    expected = []
+    for d in days:
+        listed = {s["symbol"] for s in securities if listed_on(s, d)}
+        ticked = len(by_day[d] & listed)
+        expected.append((d, len(listed), ticked, ticked / len(listed) if listed else None))
+    same_rows(topic_jobs.daily_symbol_coverage(spark, folder).collect(), expected)
