@@ -6,11 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quoteline.schemas import TICK_TOPIC
 from quoteline.session import use_utc
-from quoteline.sources.folder import read_table
+from quoteline.sources.folder import read_table, table_path
 from quoteline.sources.topic import scan_topic
-from quoteline.sources.folder import table_path
-from quoteline.schemas import TICK_TOPIC
 
 #: Processing time stamped by the standard batch loads.
 LOAD_TIME = dt.datetime(2026, 3, 28, 0, 0, 0)
