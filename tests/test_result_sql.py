@@ -135,3 +135,12 @@ def test_poll_snapshots_on_built_tables(spark, tmp_path):
     same_rows(got.collect(), expected)
     symbols = {r[1] for r in expected}
     assert symbols == {"AAA", "BBB", "CCC"}
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_poll_ticks_and_missing_symbols_cover_the_watchlist_once(spark, tables):
+    folder = data_dir(tables)
+    produced = [r["symbol"] for r in bar_jobs.produce_poll_ticks(spark, folder).collect()]
+    missing = [r["symbol"] for r in bar_jobs.missing_symbols(spark, folder).collect()]
+    _, watched = duck_rows(bar_jobs.WATCHED_CORE_AT_POLL_SQL, folder)
+    assert sorted(produced + missing) == sorted(r[0] for r in watched)
