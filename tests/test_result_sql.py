@@ -144,3 +144,21 @@ def test_poll_ticks_and_missing_symbols_cover_the_watchlist_once(spark, tables):
     missing = [r["symbol"] for r in bar_jobs.missing_symbols(spark, folder).collect()]
     _, watched = duck_rows(bar_jobs.WATCHED_CORE_AT_POLL_SQL, folder)
     assert sorted(produced + missing) == sorted(r[0] for r in watched)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_report_identities(spark, tables):
+    from pyspark.sql import functions as F
+
+    folder = data_dir(tables)
+    landed_rows = spark.read.parquet(f"{folder}/landed_ticks.parquet").count()
+    fresh = landed_jobs.freshness_check(spark, folder).first()["record_count"]
+    assert landed_jobs.recent_rows(spark, folder).count() == fresh
+    assert landed_jobs.freshness_by_symbol(spark, folder).agg(F.sum("recent_rows")).first()[0] == fresh
+    assert landed_jobs.replay_counts(spark, folder).agg(F.sum("rows")).first()[0] == landed_rows
+    assert load_jobs.dedupe_landed_ticks(spark, folder).agg(F.sum("landings")).first()[0] == landed_rows
+    gaps = {(r[0], r[1]): r[2] for r in topic_jobs.offset_gaps(spark, folder).groupBy("topic", "partition").agg(F.sum("size")).collect()}
+    for r in topic_jobs.partition_offset_summary(spark, folder).collect():
+        assert gaps.get((r["topic"], r["partition"]), 0) == r["missing_offsets"]
+    recon = landed_jobs.landed_vs_topic_reconcile(spark, folder).collect()
+    assert all(r["topic_only"] + r["in_both"] == r["topic_messages"] and r["landed_only"] + r["in_both"] == r["landed_messages"] for r in recon)
