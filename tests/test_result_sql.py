@@ -162,3 +162,20 @@ def test_report_identities(spark, tables):
         assert gaps.get((r["topic"], r["partition"]), 0) == r["missing_offsets"]
     recon = landed_jobs.landed_vs_topic_reconcile(spark, folder).collect()
     assert all(r["topic_only"] + r["in_both"] == r["topic_messages"] and r["landed_only"] + r["in_both"] == r["landed_messages"] for r in recon)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_bar_and_load_identities(spark, tables):
+    from pyspark.sql import functions as F
+
+    folder = data_dir(tables)
+    landed = spark.read.parquet(f"{folder}/landed_ticks.parquet")
+    runs = landed_jobs.landing_runs_summary(spark, folder).agg(F.sum("rows"), F.sum("replayed_rows")).first()
+    assert runs[0] == landed.where(F.col("processing_time").isNotNull()).count()
+    assert 0 <= runs[1] <= runs[0]
+    current = bar_jobs.latest_bar_versions(spark, folder).count()
+    daily = bar_jobs.daily_ohlc_from_bars(spark, folder)
+    assert daily.agg(F.sum("bars")).first()[0] == current
+    vwap_keys = bar_jobs.vwap_from_bars(spark, folder).select("symbol", "day")
+    assert vwap_keys.exceptAll(daily.select("symbol", "day")).count() == 0
+    assert vwap_keys.count() == daily.count()
