@@ -78,9 +78,11 @@ def with_previous(
     keys, order, values = list(keys), list(order), list(values)
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    # Without an explicit count, adaptive execution sizes the range
+    # partitions to the data (merging only neighbouring ranges).
+    by_range = df.repartitionByRange(partitions, *keys, *order) if partitions else df.repartitionByRange(*keys, *order)
     ranged = (
-        df.repartitionByRange(n, *keys, *order)
+        by_range
         .sortWithinPartitions(*keys, *order)
         .withColumn("_pid", F.spark_partition_id())
         # Pins each partition's rows and their order: the tail table and
