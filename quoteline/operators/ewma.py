@@ -115,7 +115,6 @@ def ewma(ticks: DataFrame, alpha: float = 0.1, partitions: int | None = None) ->
     """
     decay = 1.0 - alpha
     spark = ticks.sparkSession
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     checkpoint_dir(spark)
     # Written once: the range sampler and the exchange both read it, so the
     # JSON parse behind the ticks runs once.
@@ -150,7 +149,11 @@ def ewma(ticks: DataFrame, alpha: float = 0.1, partitions: int | None = None) ->
     # Range partitions on the full tick order split any hot symbol, burst
     # or resend group; a piece is one symbol's rows within one partition.
     pieces = (
-        timed.repartitionByRange(n, "symbol", "timestamp", "partition", "offset")
+        (
+            timed.repartitionByRange(partitions, "symbol", "timestamp", "partition", "offset")
+            if partitions
+            else timed.repartitionByRange("symbol", "timestamp", "partition", "offset")
+        )
         .sortWithinPartitions("symbol", "timestamp", "partition", "offset")
         .withColumn("_bucket", F.spark_partition_id())
         .mapInPandas(evaluate_pieces, _piece_schema())
