@@ -16,8 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quoteline.llm.stored import stored
 from quoteline.llm.texts import words
-from quoteline.session import checkpoint_dir
 from quoteline.sources.folder import read_table
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -111,7 +111,7 @@ def _packed(places):
 
 def narrow(stretches: DataFrame, length: int, window: int) -> DataFrame:
     """The parts of ``stretches`` in which windows of ``length`` words occur more than once."""
-    places = stretches.mapInPandas(_packed(_representative_places(length, window)), PLACES).checkpoint()
+    places = stored(stretches.mapInPandas(_packed(_representative_places(length, window)), PLACES), "places")
     repeated = places.groupBy("hash").count().where("count > 1").select("hash")
     alive = places.join(repeated, "hash").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     return stretches.join(alive, "doc_id").mapInPandas(_narrowed(length, window), STRETCHES)
@@ -141,14 +141,13 @@ def _all_places(window: int):
 
 def repeated_places(docs: DataFrame, window: int = 20) -> DataFrame:
     """Where windows start that also start earlier (at a smaller doc_id, or before in the same document): (doc_id, place)."""
-    checkpoint_dir(docs.sparkSession)
     lengths = [window]
     while lengths[0] % 2 == 0 and lengths[0] > 5:
         lengths.insert(0, lengths[0] // 2)
     stretches = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     for length in lengths[:-1]:
-        stretches = narrow(stretches, length, window).checkpoint()
-    full = stretches.mapInPandas(_all_places(window), PLACES + ", later boolean").checkpoint()
+        stretches = stored(narrow(stretches, length, window), "stretches")
+    full = stored(stretches.mapInPandas(_all_places(window), PLACES + ", later boolean"), "windows")
     # What a batch has earlier is decided there; the rest of a window's places meet.
     by_hash = Window.partitionBy("hash").orderBy("doc_id", "place")
     open_ = full.where("not later").withColumn("rank", F.rank().over(by_hash)).where("rank > 1")
