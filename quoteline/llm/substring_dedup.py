@@ -58,11 +58,17 @@ def representatives(hashes: np.ndarray, length: int, window: int) -> tuple[np.nd
 def _representative_places(length: int, window: int):
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            ids, starts, found = [], [], []
             for doc_id, start, hashes in _stretches(batch):
                 short, chosen = representatives(hashes, length, window)
-                chosen = np.unique(chosen)
-                if len(chosen):
-                    yield pd.DataFrame({"doc_id": doc_id, "place": (chosen + start).astype("int32"), "hash": short[chosen].view("int64")})
+                # A smallest place stays so for neighbouring windows, hence in runs.
+                chosen = chosen[np.diff(chosen, prepend=-1) != 0]
+                ids.append(np.full(len(chosen), doc_id))
+                starts.append(chosen + start)
+                found.append(short[chosen])
+            if found:
+                columns = np.concatenate(ids), np.concatenate(starts).astype("int32"), np.concatenate(found).view("int64")
+                yield pd.DataFrame(dict(zip(["doc_id", "place", "hash"], columns)))
 
     return places
 
@@ -92,26 +98,9 @@ def _narrowed(length: int, window: int):
     return cut
 
 
-def _packed(places):
-    """Send the many small frames of ``places`` on in frames of some size."""
-
-    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting, rows = [], 0
-        for frame in places(batches):
-            waiting.append(frame)
-            rows += len(frame)
-            if rows > 100_000:
-                yield pd.concat(waiting)
-                waiting, rows = [], 0
-        if waiting:
-            yield pd.concat(waiting)
-
-    return packed
-
-
 def narrow(stretches: DataFrame, length: int, window: int) -> DataFrame:
     """The parts of ``stretches`` in which windows of ``length`` words occur more than once."""
-    places = stored(stretches.mapInPandas(_packed(_representative_places(length, window)), PLACES), "places")
+    places = stored(stretches.mapInPandas(_representative_places(length, window), PLACES), "places")
     repeated = places.groupBy("hash").count().where("count > 1").select("hash")
     alive = places.join(repeated, "hash").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     return stretches.join(alive, "doc_id").mapInPandas(_narrowed(length, window), STRETCHES)
