@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteline.functions.prices import round_cents
 from quoteline.functions.times import format_market_time, local_to_utc, ts_literal
-from quoteline.sources.dimensions import small_side
 
 BAR_COLUMNS = ("bar_seq", "symbol", "bar_ts", "open", "high", "low", "close", "volume", "fetched_at")
 
@@ -94,7 +93,7 @@ def round_closes(bars: DataFrame) -> DataFrame:
 
 def with_zone(bars: DataFrame, securities: DataFrame) -> DataFrame:
     """Bars of listed symbols with their exchange zone (exact symbol match)."""
-    zones = small_side(securities.select("symbol", "exchange_zone"))
+    zones = securities.select("symbol", "exchange_zone")
     return bars.join(zones, "symbol", "inner")
 
 
@@ -104,6 +103,11 @@ def market_times(bars: DataFrame, securities: DataFrame) -> DataFrame:
     return zoned.select("bar_seq", format_market_time("bar_ts", "exchange_zone").alias("market_timestamp"))
 
 
+def _local(value: dt.datetime) -> Column:
+    """A zoneless time literal; as text, since Python datetimes pass through the driver's zone."""
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def bars_in_window(
     bars: DataFrame,
     securities: DataFrame,
@@ -117,11 +121,13 @@ def bars_in_window(
     offset, is applied first so the Parquet scan skips row groups.
     """
     end = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
+    if end.tzinfo is not None:
+        end = end.astimezone(dt.timezone.utc).replace(tzinfo=None)
     start = end - lookback
     pad = dt.timedelta(hours=_MAX_ZONE_OFFSET_HOURS)
     coarse = bars.where(
-        (F.col("bar_ts") > F.lit(start - pad).cast("timestamp_ntz"))
-        & (F.col("bar_ts") <= F.lit(end + pad).cast("timestamp_ntz"))
+        (F.col("bar_ts") > _local(start - pad))
+        & (F.col("bar_ts") <= _local(end + pad))
     )
     zoned = with_zone(coarse, securities).withColumn("bar_time", local_to_utc("bar_ts", "exchange_zone"))
     return zoned.where((F.col("bar_time") > ts_literal(start)) & (F.col("bar_time") <= ts_literal(end)))

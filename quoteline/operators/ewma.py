@@ -102,7 +102,7 @@ def make_fold_pieces():
 
 def _piece_schema():
     return (
-        "partition int, offset long, symbol string, timestamp timestamp, price double, "
+        "partition int, offset long, symbol string, timestamp long, price double, "
         "_bucket int, _k long, _b double, _c double, _nan boolean"
     )
 
@@ -120,7 +120,8 @@ def ewma(ticks: DataFrame, alpha: float = 0.1, partitions: int | None = None) ->
     # JSON parse behind the ticks runs once.
     timed = (
         ticks.where(F.col("timestamp").isNotNull())
-        .select("partition", "offset", "symbol", "timestamp", "price")
+        # As microseconds: pandas holds no dates far from today.
+        .select("partition", "offset", "symbol", F.unix_micros("timestamp").alias("timestamp"), "price")
         .checkpoint(eager=True)
     )
 
@@ -201,4 +202,6 @@ def ewma(ticks: DataFrame, alpha: float = 0.1, partitions: int | None = None) ->
     value = F.when(
         F.col("_in").isNull(), F.col("_c")
     ).otherwise(F.pow(F.lit(decay), F.col("_k")) * F.col("_in") + F.col("_b"))
-    return joined.select("partition", "offset", "symbol", "timestamp", "price", value.alias("ewma"))
+    return joined.select(
+        "partition", "offset", "symbol", F.timestamp_micros("timestamp").alias("timestamp"), "price", value.alias("ewma")
+    )

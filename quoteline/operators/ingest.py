@@ -21,21 +21,6 @@ from quoteline.functions.times import parse_event_time, ts_literal
 QUARANTINE_REASONS = ("null_value", "not_object", "missing_symbol", "bad_price", "bad_timestamp")
 
 
-def spread(records: DataFrame) -> DataFrame:
-    """Spread a batch input that has fewer splits than the cluster has cores.
-
-    JSON parsing is the costly step of every tick job. A large topic
-    already arrives in many splits and is left alone; a small one (a few
-    files) is redistributed round-robin so that all cores parse.
-    """
-    if records.isStreaming:
-        return records
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < cores:
-        return records.repartition(cores)
-    return records
-
-
 def parse_records(
     records: DataFrame, keep: Sequence[str] = ("partition", "offset"), price_precision: str = "float32"
 ) -> DataFrame:
@@ -44,7 +29,7 @@ def parse_records(
     ``price`` is the JSON number rounded to a 32-bit float and widened to a
     double of the same value; ``timestamp`` and ``market_timestamp`` stay text.
     """
-    parsed = spread(records).select(*keep, parse_once(decode_value("value"), price_precision=price_precision))
+    parsed = records.select(*keep, parse_once(decode_value("value"), price_precision=price_precision))
     return parsed.select(
         *keep,
         F.col("_m.symbol").alias("symbol"),
@@ -85,7 +70,7 @@ def clean_ticks(
     infinite prices.
     """
     record_cols = [F.col("timestamp").alias("broker_ts") if c == "broker_ts" else F.col(c) for c in keep]
-    parsed = spread(records).select(*record_cols, parse_once(decode_value("value"), price_precision=price_precision))
+    parsed = records.select(*record_cols, parse_once(decode_value("value"), price_precision=price_precision))
     ticks = parsed.select(
         *keep,
         F.col("_m.symbol").alias("symbol"),
@@ -116,7 +101,7 @@ def classify_records(
     with ``fields=True``, the parsed tick fields from the same single parse.
     """
     text = decode_value("value")
-    staged = spread(records).select(
+    staged = records.select(
         *keep,
         F.col("value").isNull().alias("_null"),
         text.alias("value_text"),

@@ -17,7 +17,6 @@ from quoteline.functions.symbols import normalize_symbol
 from quoteline.functions.times import ts_literal
 from quoteline.operators.watchlist import watched_symbols
 from quoteline.schemas import MESSAGE_COLUMNS
-from quoteline.sources.dimensions import small_side
 
 
 def dedupe_landed(landed: DataFrame) -> DataFrame:
@@ -96,11 +95,11 @@ def reconcile(topic_ticks: DataFrame, landed: DataFrame, first_day, last_day) ->
 
 def symbol_spellings(landed: DataFrame, securities: DataFrame) -> DataFrame:
     """Landed symbol texts that are not listed symbols, and their clean form."""
-    listed = small_side(securities.select("symbol").distinct())
+    listed = securities.select("symbol").distinct()
     odd = landed.groupBy("symbol").agg(F.count(F.lit(1)).cast("bigint").alias("rows")).join(
         listed, "symbol", "left_anti"
     )
-    listed2 = small_side(securities.select(F.col("symbol").alias("_listed")).distinct())
+    listed2 = securities.select(F.col("symbol").alias("_listed")).distinct()
     out = odd.withColumn("normalized", normalize_symbol("symbol")).join(
         listed2, F.col("normalized") == F.col("_listed"), "left"
     )
@@ -122,7 +121,7 @@ def stale_symbols(
     watched = watched_symbols(entries, at, list_name)
     recent = (
         landed.where(F.col("timestamp") <= t)
-        .join(small_side(watched), "symbol", "left_semi")
+        .join(watched, "symbol", "left_semi")
         .groupBy("symbol")
         .agg(F.max("timestamp").alias("last_event_ts"))
     )
@@ -143,9 +142,9 @@ def watchlist_quotes(landed: DataFrame, entries: DataFrame, securities: DataFram
 
     t = ts_literal(at)
     watched = watched_symbols(entries, at, list_name)
-    rows = landed.where(F.col("timestamp") <= t).join(small_side(watched), "symbol", "left_semi")
+    rows = landed.where(F.col("timestamp") <= t).join(watched, "symbol", "left_semi")
     latest = newest_per_symbol(rows.select("symbol", "price", "timestamp", "market_timestamp", "processing_time"))
-    listed = small_side(securities.select(F.col("symbol").alias("_listed")).distinct())
+    listed = securities.select(F.col("symbol").alias("_listed")).distinct()
     age = (F.unix_micros(t) - F.unix_micros("timestamp")).cast("double") / F.lit(60e6)
     return (
         watched.join(latest, "symbol", "left")

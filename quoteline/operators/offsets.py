@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteline.sources.dimensions import small_side
 
 
 def committed_ends(commits: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ def resume_positions(records: DataFrame, commits: DataFrame) -> DataFrame:
     starts = start_offsets(records, commits)
     waiting = (
         records.select("topic", "partition", "offset", "timestamp")
-        .join(small_side(starts.select("topic", "partition", "next_offset")), ["topic", "partition"], "inner")
+        .join(starts.select("topic", "partition", "next_offset"), ["topic", "partition"], "inner")
         .where(F.col("offset") >= F.col("next_offset"))
         .groupBy("topic", "partition")
         .agg(F.count(F.lit(1)).alias("backlog"), F.min("timestamp").alias("backlog_from_ts"))
@@ -65,9 +64,7 @@ def resume_positions(records: DataFrame, commits: DataFrame) -> DataFrame:
 def unread_records(records: DataFrame, plan: DataFrame) -> DataFrame:
     """The records of each partition from its resume offset up to its planned
     last offset (see :func:`start_offsets`)."""
-    bounds = small_side(
-        plan.select("topic", "partition", F.col("next_offset").alias("_start"), F.col("last_offset").alias("_end"))
-    )
+    bounds = plan.select("topic", "partition", F.col("next_offset").alias("_start"), F.col("last_offset").alias("_end"))
     joined = records.join(bounds, ["topic", "partition"], "inner")
     return joined.where((F.col("offset") >= F.col("_start")) & (F.col("offset") <= F.col("_end"))).drop("_start", "_end")
 
@@ -77,7 +74,7 @@ def commit_anomalies(commits: DataFrame, records: DataFrame) -> DataFrame:
     or more ('duplicate'). Expected partitions are those present in the topic."""
     expected = records.select("topic", "partition").distinct()
     runs = commits.select("run_id", "topic").distinct()
-    grid = runs.join(small_side(expected), "topic", "inner")
+    grid = runs.join(expected, "topic", "inner")
     counts = commits.groupBy("run_id", "topic", "partition").agg(F.count(F.lit(1)).alias("commits"))
     joined = grid.join(counts, ["run_id", "topic", "partition"], "left").withColumn(
         "commits", F.coalesce("commits", F.lit(0)).cast("bigint")

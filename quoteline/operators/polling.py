@@ -19,7 +19,6 @@ from quoteline.functions.times import format_market_time, format_poll_time, ts_l
 from quoteline.operators.bars import bars_in_window
 from quoteline.functions.symbols import normalize_symbol
 from quoteline.operators.watchlist import watched_symbols
-from quoteline.sources.dimensions import small_side
 
 
 def poll_ticks(
@@ -36,7 +35,7 @@ def poll_ticks(
     timestamp is the poll time as zoneless ISO text; market_timestamp is the
     bar's exchange-local time with its UTC offset.
     """
-    watched = small_side(watched_symbols(entries, poll_time, list_name))
+    watched = watched_symbols(entries, poll_time, list_name)
     window = bars_in_window(bars.join(watched, "symbol", "left_semi"), securities, poll_time, lookback)
     latest = window.groupBy("symbol").agg(
         F.max_by(F.struct("bar_ts", "bar_seq", "close", "exchange_zone"), F.struct("bar_time", "bar_seq")).alias("_b")
@@ -59,7 +58,7 @@ def missing_symbols(
 ) -> DataFrame:
     """Watched symbols that get no tick because no bar lies in the lookback."""
     watched = watched_symbols(entries, poll_time, list_name)
-    seen = bars_in_window(bars.join(small_side(watched), "symbol", "left_semi"), securities, poll_time, lookback)
+    seen = bars_in_window(bars.join(watched, "symbol", "left_semi"), securities, poll_time, lookback)
     return watched.join(seen.select("symbol").distinct(), "symbol", "left_anti")
 
 
@@ -109,7 +108,7 @@ def poll_snapshots(
         .select("symbol", F.explode(F.sequence("_from", "_to")).alias("poll"))
         .distinct()
     )
-    watched = small_side(grid.select("symbol").distinct())
+    watched = grid.select("symbol").distinct()
 
     # Bars that can be seen by some poll, bucketed to the first poll that sees them.
     window_bars = bars_in_window(

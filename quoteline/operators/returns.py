@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from quoteline.functions.prices import is_finite
 from quoteline.session import checkpoint_dir
-from quoteline.sources.dimensions import small_side
 
 
 def daily_returns(daily: DataFrame) -> DataFrame:
@@ -59,7 +58,7 @@ def pairwise_correlation(returns: DataFrame, min_days: int = 5, block: int = 256
             [], "symbol_a string, symbol_b string, days bigint, corr double"
         )
     n_blocks = (n_symbols + block - 1) // block
-    indexed = returns.join(small_side(index), "symbol", "inner").withColumn("_blk", F.floor(F.col("idx") / block))
+    indexed = returns.join(index, "symbol", "inner").withColumn("_blk", F.floor(F.col("idx") / block))
     other = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
     copies = indexed.select("day", "idx", "ret", "_blk", other.alias("_other")).select(
         "day",
@@ -125,7 +124,7 @@ def pairwise_correlation(returns: DataFrame, min_days: int = 5, block: int = 256
         .withColumn("corr", F.when(~F.col("_flat"), F.col("corr")))
         .drop("_flat")
     )
-    names = small_side(index)
+    names = index
     a = names.select(F.col("idx").alias("idx_a"), F.col("symbol").alias("symbol_a"))
     b = names.select(F.col("idx").alias("idx_b"), F.col("symbol").alias("symbol_b"))
     return pairs.join(a, "idx_a").join(b, "idx_b").select("symbol_a", "symbol_b", "days", "corr")
@@ -146,7 +145,7 @@ def return_clusters(returns: DataFrame, k: int = 8, seed: int = 7, max_iter: int
     returns = returns.checkpoint(eager=True)
     days = returns.select("day").distinct()
     n_days = days.count()
-    day_index = small_side(days.select("day", (F.row_number().over(Window.orderBy("day")) - 1).alias("d")))
+    day_index = days.select("day", (F.row_number().over(Window.orderBy("day")) - 1).alias("d"))
     stats = Window.partitionBy("symbol")
     spread = F.stddev_pop("ret").over(stats)
     # A symbol whose returns never vary has no shape to cluster by: all zeros.

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,7 @@ from quoteline.functions.prices import is_finite
 from quoteline.session import checkpoint_dir
 
 
-def _previous_rows_kernel(keys, values, carries, prefix):
+def _previous_rows_kernel(keys, values, prefix):
     """The per-partition shift, as a closure Spark ships to tasks by value."""
 
     def shift(batches):
@@ -37,17 +37,16 @@ def _previous_rows_kernel(keys, values, carries, prefix):
             if n == 0:
                 continue
             if last is None:
-                pid = batch.column("_pid")[0].as_py()
-                carry = carries.get(pid)
-                last = {c: pa.array([None if carry is None else carry[c]], type=batch.schema.field(c).type) for c in keys + values}
+                carry = batch.column("_carry").slice(0, 1)
+                last = {c: pc.struct_field(carry, c) for c in keys + values}
             same = None
             for c in keys:
                 col = batch.column(c)
                 before = pa.concat_arrays([last[c], col.slice(0, n - 1)])
                 eq = pc.fill_null(pc.equal(col, before), False)
                 same = eq if same is None else pc.and_(same, eq)
-            out_cols = list(batch.columns)
-            out_names = list(batch.schema.names)
+            out_names = [n for n in batch.schema.names if n != "_carry"]
+            out_cols = [batch.column(n) for n in out_names]
             for v in values:
                 col = batch.column(v)
                 before = pa.concat_arrays([last[v], col.slice(0, n - 1)])
@@ -89,20 +88,14 @@ def with_previous(
         # the shift below read the same partitions.
         .checkpoint(eager=True)
     )
-    tails = ranged.groupBy("_pid").agg(
-        F.max_by(F.struct(*keys, *values), F.struct(*keys, *order)).alias("_t")
-    ).collect()
-    last_of = {r["_pid"]: r["_t"].asDict() for r in tails}
-    carries, previous = {}, None
-    for pid in range(ranged.rdd.getNumPartitions()):
-        carries[pid] = previous
-        if pid in last_of:
-            previous = last_of[pid]
+    tails = ranged.groupBy("_pid").agg(F.max_by(F.struct(*dict.fromkeys(keys + values)), F.struct(*keys, *order)).alias("_tail"))
+    # One row per partition: the last row of the partition before it.
+    carries = tails.select("_pid", F.lag("_tail").over(Window.orderBy("_pid")).alias("_carry"))
     fields = list(ranged.schema.fields) + [
         T.StructField(f"{prefix}{v}", ranged.schema[v].dataType, True) for v in values
     ]
-    shifted = ranged.mapInArrow(_previous_rows_kernel(keys, values, carries, prefix), T.StructType(fields))
-    return shifted.drop("_pid")
+    carried = ranged.join(F.broadcast(carries), "_pid").select(*ranged.columns, "_carry")
+    return carried.mapInArrow(_previous_rows_kernel(keys, values, prefix), T.StructType(fields)).drop("_pid")
 
 
 def _finite_positive(c: str) -> Column:

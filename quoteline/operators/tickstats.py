@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from quoteline.functions.prices import round_cents
 from quoteline.functions.symbols import normalize_symbol
 from quoteline.functions.times import seconds_between
-from quoteline.sources.dimensions import small_side
 
 _ORDER = ("timestamp", "partition", "offset")
 
@@ -69,9 +68,7 @@ def late_messages(ticks: DataFrame, threshold_seconds: float = 600.0) -> DataFra
 
 def delisted_symbol_ticks(ticks: DataFrame, securities: DataFrame) -> DataFrame:
     """Ticks of delisted securities dated at or after the delisting day (UTC)."""
-    delisted = small_side(
-        securities.where(F.col("delisted_on").isNotNull()).select("symbol", "delisted_on")
-    )
+    delisted = securities.where(F.col("delisted_on").isNotNull()).select("symbol", "delisted_on")
     joined = ticks.where(F.col("timestamp").isNotNull()).join(delisted, "symbol", "inner")
     return joined.where(F.col("timestamp") >= F.col("delisted_on").cast("timestamp")).select(
         "partition", "offset", "symbol", F.col("timestamp").alias("event_ts"), "delisted_on"
@@ -80,13 +77,13 @@ def delisted_symbol_ticks(ticks: DataFrame, securities: DataFrame) -> DataFrame:
 
 def unknown_symbols(ticks: DataFrame, securities: DataFrame) -> DataFrame:
     """Symbols of valid ticks that are not listed, with counts and time range."""
-    listed = small_side(securities.select("symbol").distinct())
+    listed = securities.select("symbol").distinct()
     unknown = ticks.join(listed, "symbol", "left_anti").groupBy("symbol").agg(
         F.count(F.lit(1)).cast("bigint").alias("tick_count"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
     )
-    cleaned = small_side(securities.select(F.col("symbol").alias("_listed")).distinct())
+    cleaned = securities.select(F.col("symbol").alias("_listed")).distinct()
     return unknown.join(cleaned, normalize_symbol("symbol") == F.col("_listed"), "left").select(
         "symbol", "tick_count", "first_ts", "last_ts", F.col("_listed").isNotNull().alias("listed_after_cleanup")
     )
@@ -126,7 +123,7 @@ def daily_symbol_coverage(ticks: DataFrame, securities: DataFrame) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    listed = small_side(securities.select("symbol", "listed_on", "delisted_on"))
+    listed = securities.select("symbol", "listed_on", "delisted_on")
     days_symbols = ticks.where(F.col("timestamp").isNotNull()).select("symbol", F.to_date("timestamp").alias("day")).distinct()
     covered = (
         days_symbols.join(listed, "symbol", "inner")

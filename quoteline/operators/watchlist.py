@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quoteline.functions.symbols import normalize_symbol
 from quoteline.functions.times import ts_literal
-from quoteline.sources.dimensions import small_side
 
 
 def active_entries(entries: DataFrame, at, list_name: str | None = None) -> DataFrame:
@@ -26,7 +25,7 @@ def active_watchlist(entries: DataFrame, securities: DataFrame, at) -> DataFrame
     """One row per list and clean symbol watched at ``at``: first added_at and
     whether the symbol is listed."""
     lists = active_entries(entries, at).groupBy("list_name", "symbol").agg(F.min("added_at").alias("added_at"))
-    listed = small_side(securities.select("symbol").distinct().withColumn("listed", F.lit(True)))
+    listed = securities.select("symbol").distinct().withColumn("listed", F.lit(True))
     return lists.join(listed, "symbol", "left").select(
         "list_name", "symbol", "added_at", F.coalesce("listed", F.lit(False)).alias("listed")
     )
@@ -43,5 +42,5 @@ def watchlist_filter(rows: DataFrame, entries: DataFrame, at, list_name: str) ->
     The rows' own symbols are not normalized. The watchlist is joined as a
     broadcast semi join, so each row is kept at most once.
     """
-    watched = small_side(watched_symbols(entries, at, list_name))
+    watched = watched_symbols(entries, at, list_name)
     return rows.join(watched, "symbol", "left_semi")

@@ -26,7 +26,7 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def topic_records(spark: SparkSession, tables_dir: str, topic: str = TICK_TOPIC) -> DataFrame:
-    """The retained records of the tick topic kept in the folder."""
+def topic_records(spark: SparkSession, tables_dir: str, topic: str | None = TICK_TOPIC) -> DataFrame:
+    """The retained records of one topic kept in the folder, or of all with ``None``."""
     use_utc(spark)
     return scan_topic(spark, table_path(tables_dir, "tick_topic"), topic=topic)

@@ -114,12 +114,12 @@ def landed_vs_topic_reconcile(
 
 def resume_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where the stopped offset-tracking ingest restarts, and the waiting backlog."""
-    return offsets.resume_positions(topic_records(spark, tables_dir), table(spark, tables_dir, "ingest_offsets"))
+    return offsets.resume_positions(topic_records(spark, tables_dir, topic=None), table(spark, tables_dir, "ingest_offsets"))
 
 
 def commit_log_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs that skipped or doubled a partition's commit."""
-    return offsets.commit_anomalies(table(spark, tables_dir, "ingest_offsets"), topic_records(spark, tables_dir))
+    return offsets.commit_anomalies(table(spark, tables_dir, "ingest_offsets"), topic_records(spark, tables_dir, topic=None))
 
 
 def watchlist_quotes(spark: SparkSession, tables_dir: str, at=POLL_TIME, list_name: str = DEFAULT_LIST) -> DataFrame:

@@ -21,7 +21,7 @@ from quoteline.schemas import LANDED_COLUMNS, LANDED_TICK, OFFSET_COMMIT, REQUIR
 from quoteline.sources import snapshots
 from quoteline.sources.tables import TableRef, append, ensure_table, fill_processing_time, read_table, table_exists
 from quoteline.sources.topic import publish
-from quoteline.session import checkpoint_dir
+from quoteline.session import checkpoint_dir, new_work_dir
 
 
 _log = logging.getLogger(__name__)
@@ -105,9 +105,12 @@ def batch_ingest(
     ticks = ingest.clean_ticks(records, now=stamp)
     for t in transforms:
         ticks = ticks.transform(t)
-    dropped = _write_checked(ticks.select(*LANDED_COLUMNS), target, on_violation)
+    # Written aside first: exactly these rows are appended and reported.
+    staged = TableRef(path=new_work_dir(spark, "load"))
+    dropped = _write_checked(ticks.select(*LANDED_COLUMNS), staged, on_violation)
+    appended = read_table(spark, staged)
+    append(appended, target)
     table = read_table(spark, target)
-    appended = table.where(F.col("processing_time") == ts_literal(stamp))
     fresh = quality.freshness_count(table, stamp, hours)
     _log.info(
         "loaded %s at %s: %d rows dropped for missing required columns, %d rows fresh",
@@ -182,9 +185,10 @@ def land_with_default_time(spark: SparkSession, rows: DataFrame, target: TableRe
     """
     stamp = _utc(now)
     filled = fill_processing_time(rows, stamp).select(*LANDED_COLUMNS)
+    written = write_table(filled, new_work_dir(spark, "filled"))
     ensure_table(spark, target)
-    append(filled, target)
-    return read_table(spark, target).where(F.col("processing_time") == ts_literal(stamp))
+    append(written, target)
+    return written
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -213,12 +217,12 @@ def new_messages(records: DataFrame, landed_rows: DataFrame, now) -> DataFrame:
     )
     checkpoint_dir(records.sparkSession)
     cand_keys = landed.message_key(cands).checkpoint(eager=True)
-    span = cand_keys.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+    span = cand_keys.agg(F.unix_micros(F.min("timestamp")).alias("lo"), F.unix_micros(F.max("timestamp")).alias("hi")).first()
     keys = ["symbol", "price", "timestamp", "market_timestamp"]
     if span["lo"] is None:
         return cand_keys.select(*keys).withColumn("processing_time", ts_literal(stamp))
     nearby = landed_rows.where(
-        (F.col("timestamp") >= ts_literal(span["lo"])) & (F.col("timestamp") <= ts_literal(span["hi"]))
+        (F.col("timestamp") >= F.timestamp_micros(F.lit(span["lo"]))) & (F.col("timestamp") <= F.timestamp_micros(F.lit(span["hi"])))
     )
     old_keys = landed.message_key(nearby).withColumn("_new", F.lit(False))
     flags = cand_keys.withColumn("_new", F.lit(True)).unionByName(old_keys).groupBy(*keys).agg(

@@ -119,12 +119,12 @@ def approx_heavy_symbols(spark: SparkSession, tables_dir: str, min_share: float
 
 def partition_offset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition: records, offset range, lost offsets, broker time range."""
-    return topic_health.partition_summary(topic_records(spark, tables_dir))
+    return topic_health.partition_summary(topic_records(spark, tables_dir, topic=None))
 
 
 def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every run of missing offsets inside each partition's retained range."""
-    return sequence.offset_gaps(topic_records(spark, tables_dir))
+    return sequence.offset_gaps(topic_records(spark, tables_dir, topic=None))
 
 
 def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def broker_hourly_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and bytes per partition and broker hour."""
-    return topic_health.hourly_throughput(topic_records(spark, tables_dir))
+    return topic_health.hourly_throughput(topic_records(spark, tables_dir, topic=None))
 
 
 def message_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,15 +16,17 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for job state.
 
     This is ``spark.checkpoint.dir`` when the session names one, else the
-    session's warehouse folder. Both are cluster-wide settings, so state
-    written under them survives the loss of an executor.
+    warehouse folder of a session that runs on one machine. A cluster needs
+    the setting, since other folders may be each machine's own.
     """
     conf = spark.sparkContext.getConf()
     root = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    if not root and spark.sparkContext.master.startswith("local[") or not root and spark.sparkContext.master == "local":
         root = spark.conf.get("spark.sql.warehouse.dir")
+    if not root:
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     return root.rstrip("/")
 
 

@@ -45,7 +45,7 @@ def scan_options(topic: str = TICK_TOPIC, servers: str | None = None, **extra) -
 def scan_topic(
     spark: SparkSession,
     location: str | None = None,
-    topic: str = TICK_TOPIC,
+    topic: str | None = TICK_TOPIC,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
     min_partitions: int | None = None,
@@ -57,7 +57,7 @@ def scan_topic(
     offset and tolerates lost offsets; ``min_partitions`` splits large
     Kafka partitions into more Spark tasks, so that parsing uses every core.
     With a file format ``location`` holds the records in the Kafka record
-    schema and ``topic`` selects them.
+    schema and ``topic`` selects them; ``None`` reads every topic there.
     """
     if fmt == "kafka":
         extra = dict(options or {})
@@ -69,7 +69,7 @@ def scan_topic(
     if options:
         reader = reader.options(**options)
     records = reader.load(location)
-    return records.where(F.col("topic") == F.lit(topic))
+    return records if topic is None else records.where(F.col("topic") == F.lit(topic))
 
 
 def stream_topic(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quoteline.functions.times import ts_literal
 from quoteline.operators import ingest
 from quoteline.operators.quotes import STREAM_QUOTE_ORDER, merge_quotes
 from quoteline.schemas import LANDED_COLUMNS, LANDED_TICK
@@ -166,7 +167,7 @@ def landing_alerts(spark: SparkSession, root: str, until=None) -> DataFrame:
     """Every hour from the first landing hour to ``until`` (default: now) with
     its landed rows; ``alert`` is true for hours in which nothing landed."""
     counts = snapshots.read_snapshot(spark, root, LANDING_HOURS)
-    end = F.current_timestamp() if until is None else F.lit(until).cast("timestamp")
+    end = F.current_timestamp() if until is None else ts_literal(until)
     bounds = counts.agg(F.min("hour_start").alias("_first"), F.max("hour_start").alias("_last"))
     hours = bounds.select(
         F.explode(
