@@ -42,7 +42,7 @@ def parse_records(
 def valid_ticks(parsed: DataFrame, finite_only: bool = False) -> DataFrame:
     """Keep rows with a non-null symbol and a price above zero.
 
-    NaN and +Infinity count as above zero, as in the original validation;
+    NaN and +Infinity count as above zero;
     ``finite_only=True`` drops them too.
     """
     cond = F.col("symbol").isNotNull() & is_positive_price("price")
