@@ -5,31 +5,77 @@ search doubles its length level by level: only where short windows repeat are on
 twice that length looked at, up to the full window. At a short level, each full window is
 represented by the short one inside it that has the smallest hash. Equal windows have
 equal representatives, so no repeat is missed, and about one word in eight is looked up.
+
+Windows are compared by 64-bit hashes. Tasks hash many texts at once, as arrays of bytes.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteline.llm.stored import stored
-from quoteline.llm.texts import words
 from quoteline.sources.folder import read_table
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-PLACES = "doc_id long, place int, hash long"
+#: A random number for each byte; none for white space, which ends a word.
+_BYTE = np.random.default_rng(20).integers(1, 2**64, 256, dtype="uint64")
+_BYTE[[0x20, *range(0x09, 0x0E)]] = 0
+#: Bytes of text, or words, that a task works on at once; more only for a longer text.
+AT_ONCE = 1 << 20
+#: So much of a text, to the end of a word.
+_PIECE = re.compile(rb"(?s).{1,%d}[^\x20\x09-\x0D]*" % AT_ONCE)
+
+PLACES = "doc_id long, start int, place int, hash long"
+WINDOWS = "doc_id long, place int, hash long, later boolean"
 STRETCHES = "doc_id long, start int, words array<long>"
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    import xxhash
+class Stretches(NamedTuple):
+    """Word hashes of several stretches of text, one after the other."""
+
+    doc_id: np.ndarray
+    start: np.ndarray
+    #: Where each stretch begins in ``words``, and at last where they end.
+    edges: np.ndarray
+    words: np.ndarray
+
+    def owners(self) -> np.ndarray:
+        """For each word, the stretch that it belongs to."""
+        return np.repeat(np.arange(len(self.doc_id)), np.diff(self.edges))
+
+
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ hashes >> np.uint64(31)) * _ODD
+
 
-    found = words(text)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, found), dtype="uint64", count=len(found))
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of UTF-8 texts, and where each text's words begin among them, and at last where they end."""
+    hashes, places, at = [np.zeros(0, "uint64")], [np.zeros(0, "int64")], 0
+    for piece in _PIECE.findall(b"\n".join(texts)):
+        values = _BYTE[np.frombuffer(piece, "uint8")]
+        inside = values != 0
+        begins = np.flatnonzero(inside & np.append(True, ~inside[:-1]))
+        if len(begins):
+            values = values[begins[0] :]
+            lengths = np.diff(begins, append=begins[0] + len(values))
+            powers = np.cumprod(np.full(lengths.max(), _ODD))
+            begins_here = begins - begins[0]
+            values *= powers[np.arange(len(values)) - np.repeat(begins_here, lengths)]
+            hashes.append(mixed(mixed(np.add.reduceat(values, begins_here))))
+            places.append(begins + at)
+        at += len(piece)
+    text_edges = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    return np.concatenate(hashes), np.searchsorted(np.concatenate(places), text_edges)
 
 
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -41,89 +87,117 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
         return hashes
     first = length // 2 if length % 2 == 0 else length - 1
     left, right = window_hashes(hashes, first), window_hashes(hashes, length - first)
-    left = left[:starts]
-    return (left ^ left >> np.uint64(31)) * _ODD + right[first : first + starts]
+    return mixed(left[:starts]) + right[first : first + starts]
 
 
-def representatives(hashes: np.ndarray, length: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the windows of ``length`` words, and for each full window the place of its smallest one."""
-    short = window_hashes(hashes, length)
-    inside = window - length + 1
-    if len(short) < inside:
-        return short, np.zeros(0, dtype="int64")
-    seen = np.lib.stride_tricks.sliding_window_view(short, inside)
-    return short, seen.argmin(axis=1) + np.arange(len(seen))
+def smallest_places(values: np.ndarray, width: int) -> np.ndarray:
+    """For every run of ``width`` values, the place of a smallest one; equal runs choose equal values."""
+    places, done = np.arange(len(values)), 1
+    while done < width:
+        step = min(done, width - done)
+        left, right = places[:-step], places[step:]
+        places, done = np.where(values[right] < values[left], right, left), done + step
+    return places
 
 
-def _representative_places(length: int, window: int):
-    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ids, starts, found = [], [], []
-            for doc_id, start, hashes in _stretches(batch):
-                short, chosen = representatives(hashes, length, window)
-                # A smallest place stays so for neighbouring windows, hence in runs.
-                chosen = chosen[np.diff(chosen, prepend=-1) != 0]
-                ids.append(np.full(len(chosen), doc_id))
-                starts.append(chosen + start)
-                found.append(short[chosen])
-            if found:
-                columns = np.concatenate(ids), np.concatenate(starts).astype("int32"), np.concatenate(found).view("int64")
-                yield pd.DataFrame(dict(zip(["doc_id", "place", "hash"], columns)))
+def full_windows(some: Stretches, window: int) -> np.ndarray:
+    """Where full windows start that lie within one stretch."""
+    room = np.repeat(some.edges[1:], np.diff(some.edges)) - np.arange(len(some.words))
+    return np.flatnonzero(room >= window)
 
-    return places
 
+def representatives(some: Stretches, length: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the windows of ``length`` words, starts of the full windows, and the place of the smallest hash in each."""
+    short, starts = window_hashes(some.words, length), full_windows(some, window)
+    return short, starts, smallest_places(short, window - length + 1)[starts] if len(starts) else starts
+
+
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Stretches]]:
+    """Batches of texts or of stretches in parts of bounded size, with their word hashes."""
+    for batch in batches:
+        of_texts = "text" in batch.schema.names
+        sizes = pc.binary_length(batch["text"]) if of_texts else pc.list_value_length(batch["words"])
+        part = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False), dtype="int64") // AT_ONCE
+        cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+        for first, end in zip(cuts, cuts[1:]):
+            rows = batch.slice(first, end - first)
+            doc_id = rows["doc_id"].to_numpy(zero_copy_only=False)
+            if of_texts:
+                start = np.zeros(len(doc_id), "int64")
+                words, edges = word_hashes(rows["text"].cast(pa.binary()).fill_null(b"").to_pylist())
+            else:
+                start = rows["start"].to_numpy(zero_copy_only=False).astype("int64")
+                words = rows["words"].flatten().to_numpy(zero_copy_only=False).view("uint64")
+                edges = np.append(0, np.cumsum(pc.list_value_length(rows["words"]).to_numpy(zero_copy_only=False), dtype="int64"))
+            yield rows, Stretches(doc_id, start, edges, words)
 
-def _stretches(batch: pd.DataFrame) -> Iterator[tuple[int, int, np.ndarray]]:
-    """(doc_id, start, word hashes) of the rows of a batch of texts or of stretches."""
-    if "text" in batch:
-        yield from ((doc_id, 0, word_hashes(text)) for doc_id, text in zip(batch["doc_id"], batch["text"]))
-    else:
-        yield from ((d, s, np.asarray(w, dtype="int64").view("uint64")) for d, s, w in zip(batch["doc_id"], batch["start"], batch["words"]))
+
+def _rows(schema: str, *columns: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(dict(zip((field.split()[0] for field in schema.split(", ")), columns)))
+
+
+def _representative_places(length: int, window: int):
+    """Where in each stretch the representatives of its full windows stand."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, some in parts(batches):
+            short, _, chosen = representatives(some, length, window)
+            # A smallest place stays so for neighbouring windows, hence in runs.
+            chosen = chosen[np.diff(chosen, prepend=-1) != 0]
+            own = some.owners()[chosen]
+            place = (chosen - some.edges[own]).astype("int32")
+            yield _rows(PLACES, some.doc_id[own], some.start[own].astype("int32"), place, short[chosen].view("int64"))
+
+    return places
 
 
 def _narrowed(length: int, window: int):
     """Cut stretches down to where full windows have a repeated representative."""
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for (doc_id, start, hashes), places in zip(_stretches(batch), batch["places"]):
-                _, chosen = representatives(hashes, length, window)
-                alive = np.flatnonzero(np.isin(chosen + start, np.asarray(places)))
-                for run in np.split(alive, np.flatnonzero(np.diff(alive) > 1) + 1):
-                    if len(run):
-                        out.append((doc_id, start + run[0], hashes[run[0] : run[-1] + window].view("int64")))
-            yield pd.DataFrame(out, columns=["doc_id", "start", "words"])
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, some in parts(batches):
+            places, counts = rows["places"].flatten().to_numpy(), pc.list_value_length(rows["places"]).to_numpy()
+            own = np.repeat(np.arange(len(counts)), counts)
+            places = places + some.edges[own]
+            repeated = np.zeros(len(some.words), dtype=bool)
+            # Another row with the same doc_id may be shorter than a place.
+            repeated[places[places < some.edges[own + 1]]] = True
+            _, starts, chosen = representatives(some, length, window)
+            alive = starts[repeated[chosen]]
+            first = alive[np.diff(alive, prepend=-2) > 1]
+            end = alive[np.diff(alive, append=len(some.words) + 1) > 1] + window
+            own = some.owners()[first]
+            lengths = end - first
+            offsets = np.append(0, np.cumsum(lengths))
+            words = some.words[np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], lengths)].view("int64")
+            start = (some.start[own] + first - some.edges[own]).astype("int32")
+            yield _rows(STRETCHES, some.doc_id[own], start, pa.ListArray.from_arrays(offsets.astype("int32"), words))
 
     return cut
 
 
 def narrow(stretches: DataFrame, length: int, window: int) -> DataFrame:
     """The parts of ``stretches`` in which windows of ``length`` words occur more than once."""
-    places = stored(stretches.mapInPandas(_representative_places(length, window), PLACES), "places")
+    places = stored(stretches.mapInArrow(_representative_places(length, window), PLACES), "places")
     repeated = places.groupBy("hash").count().where("count > 1").select("hash")
-    alive = places.join(repeated, "hash").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    return stretches.join(alive, "doc_id").mapInPandas(_narrowed(length, window), STRETCHES)
-
-
-def _all_places(window: int):
-    """Every full window, and whether the same batch holds it earlier."""
-
-    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ids, starts, found = [], [], []
-            for doc_id, start, hashes in _stretches(batch):
-                found.append(window_hashes(hashes, window))
-                ids.append(np.full(len(found[-1]), doc_id))
-                starts.append(np.arange(len(found[-1])) + start)
-            if not found:
-                continue
-            ids, starts, found = np.concatenate(ids), np.concatenate(starts), np.concatenate(found)
-            order = np.lexsort((starts, ids))
-            ids, starts, found = ids[order], starts[order], found[order]
-            _, first, which = np.unique(found, return_index=True, return_inverse=True)
-            later = (ids != ids[first][which]) | (starts != starts[first][which])
-            yield pd.DataFrame({"doc_id": ids, "place": starts.astype("int32"), "hash": found.view("int64"), "later": later})
+    alive = places.join(repeated, "hash").groupBy("doc_id", "start").agg(F.collect_list("place").alias("places"))
+    return stretches.join(alive, ["doc_id", "start"]).mapInArrow(_narrowed(length, window), STRETCHES)
+
+
+def _all_windows(window: int):
+    """Every full window, and whether the same part of the batch holds it earlier."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, some in parts(batches):
+            starts = full_windows(some, window)
+            own, hashes = some.owners()[starts], window_hashes(some.words, window)[starts]
+            ids, place = some.doc_id[own], some.start[own] + starts - some.edges[own]
+            order = np.lexsort((place, ids, hashes))
+            ids, place, hashes = ids[order], place[order], hashes[order]
+            group = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]) != 0)
+            first = np.repeat(group, np.diff(group, append=len(hashes)))
+            later = (ids != ids[first]) | (place != place[first])
+            yield _rows(WINDOWS, ids, place.astype("int32"), hashes.view("int64"), later)
 
     return places
 
@@ -133,14 +207,16 @@ def repeated_places(docs: DataFrame, window: int = 20) -> DataFrame:
     lengths = [window]
     while lengths[0] % 2 == 0 and lengths[0] > 5:
         lengths.insert(0, lengths[0] // 2)
-    stretches = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    stretches = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.lit(0).alias("start"), "text")
     for length in lengths[:-1]:
         stretches = stored(narrow(stretches, length, window), "stretches")
-    full = stored(stretches.mapInPandas(_all_places(window), PLACES + ", later boolean"), "windows")
-    # What a batch has earlier is decided there; the rest of a window's places meet.
-    by_hash = Window.partitionBy("hash").orderBy("doc_id", "place")
-    open_ = full.where("not later").withColumn("rank", F.rank().over(by_hash)).where("rank > 1")
-    return full.where("later").select("doc_id", "place").unionAll(open_.select("doc_id", "place"))
+    full = stored(stretches.mapInArrow(_all_windows(window), WINDOWS), "windows")
+    # What a part has earlier is decided there; the rest are held against the first place of all.
+    # Document and place as one number keep this a hash aggregate.
+    open_ = full.where("not later").withColumn("at", F.expr("cast(doc_id as decimal(20, 0)) * 2147483648 + place"))
+    first = open_.groupBy("hash").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last")
+    later = open_.join(first.select("hash", "first"), "hash").where("at > first")
+    return full.where("later").select("doc_id", "place").unionAll(later.select("doc_id", "place"))
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -150,26 +226,19 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     Windows are judged on the input. A null text has no words. Rows that share a doc_id
     count as one document's, and rows without one keep all words and remove none elsewhere.
     """
-    places = repeated_places(docs, window).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    places = repeated_places(docs, window).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
     @F.pandas_udf("n_words long, n_removed long, kept string")
     def cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
         out = []
         for text, starts in zip(texts, places):
-            found = words(text)
-            gone = 0
-            if starts is not None and len(starts):
-                edges = np.zeros(len(found) + 1, dtype="int32")
-                starts = np.asarray(starts)
+            # Bytes are split at ASCII white space alone.
+            kept = found = (text or "").encode().split()
+            if starts is not None:
                 starts = starts[starts + window <= len(found)]
-                np.add.at(edges, starts, 1)
-                np.add.at(edges, starts + window, -1)
-                keep = np.cumsum(edges[:-1]) == 0
-                gone = int(len(found) - keep.sum())
-                text_words = [w for w, k in zip(found, keep.tolist()) if k]
-            else:
-                text_words = found
-            out.append((len(found), gone, " ".join(text_words)))
+                edges = np.bincount(starts, minlength=len(found) + 1) - np.bincount(starts + window, minlength=len(found) + 1)
+                kept = list(compress(found, np.cumsum(edges) == 0))
+            out.append((len(found), len(found) - len(kept), b" ".join(kept).decode()))
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
 
     return docs.select("doc_id", "text").join(places, "doc_id", "left").select("doc_id", cut("text", "places").alias("c")).select("doc_id", "c.*")
