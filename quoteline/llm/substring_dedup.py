@@ -4,7 +4,7 @@ A window of words is a repeat if it also starts earlier. Most windows are unique
 search doubles its length level by level: only where short windows repeat are ones of
 twice that length looked at, up to the full window. At a short level, each full window is
 represented by the short one inside it that has the smallest hash. Equal windows have
-equal representatives, so no repeat is missed, and about one word in eight is looked up.
+equal representatives, so no repeat is missed, and only a small part of the words is looked up.
 
 Windows are compared by 64-bit hashes. Tasks hash many texts at once, as arrays of bytes.
 """
@@ -35,8 +35,11 @@ AT_ONCE = 1 << 20
 #: So much of a text, to the end of a word.
 _PIECE = re.compile(rb"(?s).{1,%d}[^\x20\x09-\x0D]*" % AT_ONCE)
 
+#: Windows shorter than this repeat so often by chance that looking them up narrows little.
+SHORTEST = 10
+
 PLACES = "doc_id long, start int, place int, hash long"
-WINDOWS = "doc_id long, place int, hash long, later boolean"
+WINDOWS = "doc_id long, place int, hash long"
 STRETCHES = "doc_id long, start int, words array<long>"
 
 
@@ -185,7 +188,7 @@ def narrow(stretches: DataFrame, length: int, window: int) -> DataFrame:
 
 
 def _all_windows(window: int):
-    """Every full window, and whether the same part of the batch holds it earlier."""
+    """Every full window. One that the same part of the batch holds earlier has no hash."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, some in parts(batches):
@@ -193,11 +196,12 @@ def _all_windows(window: int):
             own, hashes = some.owners()[starts], window_hashes(some.words, window)[starts]
             ids, place = some.doc_id[own], some.start[own] + starts - some.edges[own]
             order = np.lexsort((place, ids, hashes))
-            ids, place, hashes = ids[order], place[order], hashes[order]
-            group = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]) != 0)
-            first = np.repeat(group, np.diff(group, append=len(hashes)))
+            ordered = hashes[order]
+            group = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]) != 0)
+            first = np.empty_like(order)
+            first[order] = np.repeat(order[group], np.diff(group, append=len(order)))
             later = (ids != ids[first]) | (place != place[first])
-            yield _rows(WINDOWS, ids, place.astype("int32"), hashes.view("int64"), later)
+            yield _rows(WINDOWS, ids, place.astype("int32"), pa.array(hashes.view("int64"), mask=later))
 
     return places
 
@@ -205,7 +209,7 @@ def _all_windows(window: int):
 def repeated_places(docs: DataFrame, window: int = 20) -> DataFrame:
     """Where windows start that also start earlier (at a smaller doc_id, or before in the same document): (doc_id, place)."""
     lengths = [window]
-    while lengths[0] % 2 == 0 and lengths[0] > 5:
+    while lengths[0] % 2 == 0 and lengths[0] // 2 >= SHORTEST:
         lengths.insert(0, lengths[0] // 2)
     stretches = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.lit(0).alias("start"), "text")
     for length in lengths[:-1]:
@@ -213,10 +217,11 @@ def repeated_places(docs: DataFrame, window: int = 20) -> DataFrame:
     full = stored(stretches.mapInArrow(_all_windows(window), WINDOWS), "windows")
     # What a part has earlier is decided there; the rest are held against the first place of all.
     # Document and place as one number keep this a hash aggregate.
-    open_ = full.where("not later").withColumn("at", F.expr("cast(doc_id as decimal(20, 0)) * 2147483648 + place"))
-    first = open_.groupBy("hash").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last")
-    later = open_.join(first.select("hash", "first"), "hash").where("at > first")
-    return full.where("later").select("doc_id", "place").unionAll(later.select("doc_id", "place"))
+    at = F.expr("cast(doc_id as decimal(20, 0)) * 2147483648 + place")
+    open_ = full.where("hash is not null")
+    first = open_.groupBy("hash").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first")
+    later = open_.join(first, "hash").where(at > F.col("first"))
+    return full.where("hash is null").select("doc_id", "place").unionAll(later.select("doc_id", "place"))
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
