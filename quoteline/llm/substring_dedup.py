@@ -181,8 +181,10 @@ def _narrowed(length: int, window: int):
 
 def narrow(stretches: DataFrame, length: int, window: int) -> DataFrame:
     """The parts of ``stretches`` in which windows of ``length`` words occur more than once."""
-    places = stored(stretches.mapInArrow(_representative_places(length, window), PLACES), "places")
-    repeated = places.groupBy("hash").count().where("count > 1").select("hash")
+    # The places are worked out twice, which takes less than keeping them. The repeated hashes are
+    # stored, so that the join can split a hash that very many places share.
+    places = stretches.mapInArrow(_representative_places(length, window), PLACES)
+    repeated = stored(places.groupBy("hash").count().where("count > 1").select("hash"), "repeated")
     alive = places.join(repeated, "hash").groupBy("doc_id", "start").agg(F.collect_list("place").alias("places"))
     return stretches.join(alive, ["doc_id", "start"]).mapInArrow(_narrowed(length, window), STRETCHES)
 
@@ -219,8 +221,8 @@ def repeated_places(docs: DataFrame, window: int = 20) -> DataFrame:
     # Document and place as one number keep this a hash aggregate.
     at = F.expr("cast(doc_id as decimal(20, 0)) * 2147483648 + place")
     open_ = full.where("hash is not null")
-    first = open_.groupBy("hash").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first")
-    later = open_.join(first, "hash").where(at > F.col("first"))
+    first = open_.groupBy("hash").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = open_.join(stored(first.select("hash", "first"), "first"), "hash").where(at > F.col("first"))
     return full.where("hash is null").select("doc_id", "place").unionAll(later.select("doc_id", "place"))
 
 
