@@ -82,3 +82,18 @@ def seconds_between(start, end) -> Column:
     """end - start in seconds, with microsecond precision."""
     micros = F.unix_micros(_col(end)) - F.unix_micros(_col(start))
     return micros.cast("double") / F.lit(1e6)
+
+
+def order_key(time, *ordinals: tuple[str, int]) -> Column:
+    """One number that sorts like a time and then by whole numbers from 0, each given with its number of digits.
+
+    ``time`` is a timestamp, with or without zone. Aggregates that order by a number keep
+    their state in a hash map; those that order by a struct sort their whole input first.
+    The ordinals may take 20 digits together.
+    """
+    # An interval, since zoneless times would otherwise be read in the session's zone.
+    seconds = (_col(time) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(18,6)")
+    key = (seconds * F.lit(1_000_000)).cast("decimal(18,0)")
+    for column, digits in ordinals:
+        key = (key * F.lit(str(10**digits)).cast(f"decimal({digits + 1},0)") + F.col(column)).cast("decimal(38,0)")
+    return key

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteline.functions.prices import round_cents
-from quoteline.functions.times import format_market_time, local_to_utc, ts_literal
+from quoteline.functions.times import format_market_time, local_to_utc, order_key, ts_literal
 
 BAR_COLUMNS = ("bar_seq", "symbol", "bar_ts", "open", "high", "low", "close", "volume", "fetched_at")
 
@@ -25,8 +25,8 @@ _MAX_ZONE_OFFSET_HOURS = 15
 def latest_bar_versions(bars: DataFrame) -> DataFrame:
     """One row per (symbol, bar_ts): the copy with the greatest bar_seq, unchanged."""
     cols = [c for c in BAR_COLUMNS if c in bars.columns]
-    latest = bars.groupBy("symbol", "bar_ts").agg(F.max_by(F.struct(*cols), F.col("bar_seq")).alias("_b"))
-    return latest.select(*[F.col(f"_b.{c}").alias(c) for c in cols])
+    values = [F.max_by(c, "bar_seq").alias(c) for c in cols if c not in ("symbol", "bar_ts")]
+    return bars.groupBy("symbol", "bar_ts").agg(*values).select(*cols)
 
 
 def bar_revisions(bars: DataFrame) -> DataFrame:
@@ -80,10 +80,8 @@ def vwap(current_bars: DataFrame) -> DataFrame:
 
 def latest_close(bars: DataFrame) -> DataFrame:
     """Each symbol's last bar (greatest bar_ts, then bar_seq) and its close as is."""
-    last = bars.groupBy("symbol").agg(
-        F.max_by(F.struct("bar_ts", "bar_seq", "close"), F.struct("bar_ts", "bar_seq")).alias("_b")
-    )
-    return last.select("symbol", "_b.bar_ts", "_b.bar_seq", "_b.close")
+    key = order_key("bar_ts", ("bar_seq", 19))
+    return bars.groupBy("symbol").agg(*[F.max_by(c, key).alias(c) for c in ("bar_ts", "bar_seq", "close")])
 
 
 def round_closes(bars: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The offset-tracking batch ingest: where to resume and what the commit log says.
 
 Per-partition tables (one row per topic partition) are small by
-construction; they are broadcast to the record scan after a row-count check.
+construction, so Spark broadcasts them to the record scan.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def committed_ends(commits: DataFrame) -> DataFrame:
     """Per (topic, partition): the greatest committed end offset and run id.
     A commit recorded twice changes neither maximum."""
@@ -42,22 +41,13 @@ def start_offsets(records: DataFrame, commits: DataFrame) -> DataFrame:
 
 def resume_positions(records: DataFrame, commits: DataFrame) -> DataFrame:
     """Per partition: committed end, last run, next offset and the waiting backlog."""
-    starts = start_offsets(records, commits)
-    waiting = (
-        records.select("topic", "partition", "offset", "timestamp")
-        .join(starts.select("topic", "partition", "next_offset"), ["topic", "partition"], "inner")
-        .where(F.col("offset") >= F.col("next_offset"))
-        .groupBy("topic", "partition")
-        .agg(F.count(F.lit(1)).alias("backlog"), F.min("timestamp").alias("backlog_from_ts"))
-    )
-    return starts.join(waiting, ["topic", "partition"], "left").select(
-        "topic",
-        "partition",
-        "committed_end",
-        "last_run_id",
-        "next_offset",
-        F.coalesce("backlog", F.lit(0)).cast("bigint").alias("backlog"),
-        "backlog_from_ts",
+    # The commit log has one row per partition here, so one pass over the records suffices.
+    known = records.select("topic", "partition", "offset", "timestamp").join(committed_ends(commits), ["topic", "partition"], "left")
+    waits = F.col("committed_end").isNull() | (F.col("offset") >= F.col("committed_end"))
+    return known.groupBy("topic", "partition", "committed_end", "last_run_id").agg(
+        F.coalesce("committed_end", F.min("offset")).alias("next_offset"),
+        F.count(F.when(waits, 1)).cast("bigint").alias("backlog"),
+        F.min(F.when(waits, F.col("timestamp"))).alias("backlog_from_ts"),
     )
 
 

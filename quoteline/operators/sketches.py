@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteline.operators.tickstats import with_lag
-from quoteline.session import checkpoint_dir
 
 
 def lag_quantiles(ticks: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -40,40 +39,17 @@ def distinct_symbols_per_day(ticks: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def heavy_symbols(ticks: DataFrame, min_share: float = 0.02, counters: int = 1000) -> DataFrame:
+def heavy_symbols(ticks: DataFrame, min_share: float = 0.02, counters: int = 10_000) -> DataFrame:
     """Symbols holding at least ``min_share`` of the ticks, with estimated shares.
 
-    Each task keeps a Misra-Gries summary of at most ``counters`` symbols;
-    the summaries are merged by a sum. Estimates never exceed the true count
-    and fall short by at most n / (counters + 1), so every symbol at or
-    above ``min_share`` is reported, and none below
-    ``min_share - 1 / (counters + 1)``.
+    One frequent-items sketch of at most ``counters`` symbols is kept per task and merged.
+    Its estimates are never below the true count and exceed it by a few
+    ``ticks / counters`` at most, so no heavy symbol is missed.
     """
-    def misra_gries(batches):
-        # Misra-Gries summary of one task's symbols, at most ``counters``
-        # counters; counts fall short by at most rows / (counters + 1). The
-        # task's row count is reported under a null symbol.
-        import pandas as pd
-
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for pdf in batches:
-            seen += len(pdf)
-            summary = summary.add(pdf["symbol"].value_counts(), fill_value=0)
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"symbol": summary.index.astype(object), "n": summary.values.astype("int64")})
-        total = pd.DataFrame({"symbol": [None], "n": [seen]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    summaries = ticks.select("symbol").mapInPandas(misra_gries, "symbol string, n long")
-    # The merged summaries (at most counters rows per task) give both the
-    # total and the shares; they are written once rather than derived twice.
-    checkpoint_dir(ticks.sparkSession)
-    merged = summaries.groupBy("symbol").agg(F.sum("n").alias("n")).checkpoint(eager=True)
-    total_row = merged.where(F.col("symbol").isNull()).first()
-    total = float(total_row["n"]) if total_row is not None and total_row["n"] else 1.0
-    est = (F.col("n") / F.lit(total)).alias("est_share")
-    threshold = min_share - 1.0 / (counters + 1)
-    return merged.where(F.col("symbol").isNotNull()).select("symbol", est).where(F.col("est_share") >= F.lit(threshold))
+    # At most 1 / min_share symbols can be as heavy; the estimates may add a few.
+    most = min(counters, 2 * int(1 / min_share))
+    top = ticks.agg(F.expr(f"approx_top_k(symbol, {most}, {counters})").alias("top"), F.count(F.lit(1)).alias("total"))
+    shares = top.select(F.explode("top").alias("heavy"), "total").select(
+        F.col("heavy.item").alias("symbol"), (F.col("heavy.count") / F.col("total")).alias("est_share")
+    )
+    return shares.where(F.col("est_share") >= F.lit(min_share))

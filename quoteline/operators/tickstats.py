@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from quoteline.functions.prices import round_cents
 from quoteline.functions.symbols import normalize_symbol
-from quoteline.functions.times import seconds_between
-
-_ORDER = ("timestamp", "partition", "offset")
+from quoteline.functions.times import order_key, seconds_between
 
 
 def _ohlc(ticks: DataFrame, period) -> DataFrame:
-    order = F.struct(*_ORDER)
+    # Room for 100,000 partitions and 10**15 records in each.
+    order = order_key("timestamp", ("partition", 5), ("offset", 15))
     return ticks.where(F.col("timestamp").isNotNull()).groupBy("symbol", period).agg(
         F.count(F.lit(1)).cast("bigint").alias("ticks"),
         F.min_by("price", order).alias("open"),

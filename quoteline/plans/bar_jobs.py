@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteline.operators import bars as bar_ops
-from quoteline.operators import polling
+from quoteline.operators import market, polling
 from quoteline.operators import watchlist as watch_ops
 from quoteline.plans.common import DEFAULT_LIST, POLL_TIME, table
 
@@ -118,6 +118,20 @@ def bar_fetch_delays(spark: SparkSession, tables_dir: str, late_after_seconds: i
     )
 
 
+def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bar_ops.daily_ohlc(latest_bar_versions(spark, tables_dir))
+
+
+def daily_market_movers(spark: SparkSession, tables_dir: str, most: int = 5) -> DataFrame:
+    """Each exchange's largest gainers and losers of every day against the previous close."""
+    return market.market_movers(_daily(spark, tables_dir), table(spark, tables_dir, "securities"), most)
+
+
+def watchlist_index_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each watchlist as one equally weighted index, day by day."""
+    return market.watchlist_index(_daily(spark, tables_dir), table(spark, tables_dir, "watch_entries"))
+
+
 # Result SQL (DuckDB, over the tables registered as views under their
 # names) stating what the jobs above return with their default parameters.
 
@@ -303,3 +317,37 @@ SELECT symbol, count(*) AS bars, avg(delay) AS mean_delay_seconds, min(delay) AS
        max(delay) AS max_delay_seconds, count(*) FILTER (WHERE delay > 3600) AS late_bars
 FROM d GROUP BY symbol
 """
+
+DAILY_CHANGES_SQL = f"""
+WITH daily AS ({DAILY_OHLC_SQL}),
+pairs AS (SELECT symbol, day, close, lag(close) OVER (PARTITION BY symbol ORDER BY day) AS previous FROM daily)
+SELECT symbol, day, close, close / previous - 1 AS change
+FROM pairs WHERE isfinite(close) AND close > 0 AND isfinite(previous) AND previous > 0
+"""
+
+DAILY_MARKET_MOVERS_SQL = f"""
+WITH moved AS (
+  SELECT s.exchange, c.day, CASE WHEN c.change > 0 THEN 'gain' ELSE 'loss' END AS side, c.symbol, c.close, c.change
+  FROM ({DAILY_CHANGES_SQL}) c JOIN securities s ON s.symbol = c.symbol
+  WHERE c.change <> 0
+)
+SELECT exchange, day, side,
+       row_number() OVER (PARTITION BY exchange, day, side ORDER BY abs(change) DESC, symbol) AS rank,
+       symbol, close, change
+FROM moved
+QUALIFY rank <= 5
+"""
+
+WATCHLIST_INDEX_HISTORY_SQL = f"""
+WITH members AS (
+  SELECT DISTINCT w.list_name, c.day, c.symbol, c.change
+  FROM ({DAILY_CHANGES_SQL}) c JOIN watch_entries w ON upper(trim(w.symbol)) = c.symbol
+   AND w.added_at <= timezone('UTC', CAST(c.day AS TIMESTAMP))
+   AND (w.removed_at IS NULL OR w.removed_at > timezone('UTC', CAST(c.day AS TIMESTAMP)))
+), days AS (
+  SELECT list_name, day, count(*) AS members, avg(change) AS day_return FROM members GROUP BY list_name, day
+)
+SELECT list_name, day, members, day_return,
+       100 * product(1 + day_return) OVER (PARTITION BY list_name ORDER BY day) AS level
+FROM days
+"""

@@ -69,6 +69,13 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str, now=LOAD_TIME,
     return dead.where(F.col("reason").isNotNull())
 
 
+def mirror_topic(
+    spark: SparkSession, tables_dir: str, topic: str = "quotes.equity.ticks.v2", location: str | None = None
+) -> DataFrame:
+    """Copy the retained topic to a new one; report every record and whether it was delivered."""
+    return loads.mirror_records(topic_records(spark, tables_dir), topic, location or new_work_dir(spark, "mirrored"))
+
+
 # Result SQL (DuckDB, over the tables registered as views under their
 # names) stating what the loads above return.
 
@@ -88,3 +95,8 @@ DEFAULT_PROCESSING_TIME_SQL = """
 SELECT symbol, price, timestamp, market_timestamp, TIMESTAMPTZ '2026-03-28 00:00:00+00' AS processing_time
 FROM landed_ticks
 """
+
+MIRROR_TOPIC_SQL = """
+SELECT topic, partition, "offset", bytes, bytes <= 4096 AS delivered
+FROM (SELECT *, coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0) AS bytes FROM tick_topic)
+"""

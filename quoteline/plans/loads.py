@@ -348,3 +348,20 @@ def route_records(spark: SparkSession, records: DataFrame, root: str, now=None)
     good = back.where(F.col("route") == "landed").select(*LANDED_COLUMNS)
     bad = back.where(F.col("route") == "dead_letter").select("partition", "offset", "reason", "value_text")
     return good, bad
+
+
+def mirror_records(records: DataFrame, topic: str, location: str | None = None, max_bytes: int = 4096, fmt: str = "parquet") -> DataFrame:
+    """Copy topic records to another ``topic`` and report each one.
+
+    A record whose key and value together are longer than ``max_bytes`` would be refused
+    there, so it is left out of the write and reported with ``delivered`` false. Records
+    keep their partition and their order in it; a folder keeps their offsets too.
+    """
+    length = F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))
+    fits = length.cast("bigint") <= max_bytes
+    sent = records.where(fits).withColumn("topic", F.lit(topic))
+    if fmt == "kafka":
+        publish(sent.repartition("partition").sortWithinPartitions("partition", "offset"), fmt=fmt)
+    else:
+        sent.write.format(fmt).save(location)
+    return records.select("topic", "partition", "offset", length.cast("bigint").alias("bytes"), fits.alias("delivered"))

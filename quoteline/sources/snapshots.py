@@ -85,12 +85,10 @@ def read_units(spark: SparkSession, root: str, schema: T.StructType, prefix: str
 def latest_version(spark: SparkSession, root: str, at_most: int | None = None) -> int:
     """The highest complete snapshot number under ``root`` (no higher than
     ``at_most`` when given), 0 if none."""
-    best = 0
-    for name, _ in complete_units(spark, root, "v="):
-        version = int(name[2:])
-        if at_most is None or version <= at_most:
-            best = max(best, version)
-    return best
+    # One listing, then only the newest versions are looked into.
+    versions = sorted((int(name[2:]) for name in _children(spark, root, "v=")), reverse=True)
+    known = (v for v in versions if at_most is None or v <= at_most)
+    return next((v for v in known if complete_attempt(spark, snapshot_path(root, v))), 0)
 
 
 def snapshot_path(root: str, version: int) -> str:

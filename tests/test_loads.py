@@ -12,6 +12,7 @@ from quoteline.operators import ingest, quality
 from quoteline.plans import loads
 from quoteline.plans.common import topic_records
 from quoteline.schemas import LANDED_TICK, OFFSET_COMMIT, TOPIC_RECORD
+from quoteline.sources import snapshots
 from quoteline.sources.tables import TableRef, append, ensure_table, fill_processing_time, read_table
 from tests.conftest import data_dir, same_rows
 
@@ -268,3 +269,28 @@ def test_produce_publish_ingest_round_trip(spark, scratch):
     ]
     assert expected
     same_rows(got.collect(), expected)
+
+
+def test_mirror_skips_only_records_that_are_too_large(spark, tmp_path):
+    at = dt.datetime(2026, 3, 2)
+    # Made-up records: null and empty values, one at the limit, one above it, one resent.
+    rows = [(None, None), (b"", b""), (b"k", b"x" * 4095), (b"k", b"x" * 4096), (None, b"\xff"), (None, b"\xff")]
+    records = spark.createDataFrame([(k, v, "old", 1, i, at, 0) for i, (k, v) in enumerate(rows)], TOPIC_RECORD)
+    report = loads.mirror_records(records, "new", str(tmp_path / "mirror"))
+    assert [r["offset"] for r in report.where("not delivered").collect()] == [3]
+    copied = spark.read.parquet(str(tmp_path / "mirror")).orderBy("offset").collect()
+    assert [(r["offset"], r["key"], r["value"]) for r in copied] == [(i, k, v) for i, (k, v) in enumerate(rows) if i != 3]
+    assert {(r["topic"], r["partition"]) for r in copied} == {("new", 1)}
+
+
+def test_finding_the_newest_snapshot_costs_the_same_after_many(spark, tmp_path, monkeypatch):
+    for version in range(1, 301):
+        attempt = tmp_path / f"v={version:012d}" / "attempt=a"
+        attempt.mkdir(parents=True)
+        if version < 300:
+            (attempt / "_SUCCESS").touch()
+    looked, complete = [], snapshots.complete_attempt
+    monkeypatch.setattr(snapshots, "complete_attempt", lambda s, path: looked.append(path) or complete(s, path))
+    assert snapshots.latest_version(spark, str(tmp_path)) == 299
+    assert snapshots.latest_version(spark, str(tmp_path), at_most=7) == 7
+    assert len(looked) == 3

@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from quoteline.plans import bar_jobs, landed_jobs, topic_jobs
 from tests.conftest import data_dir
 
@@ -38,3 +40,11 @@ def test_clean_ticks_parses_each_record_once(spark):
 def test_watchlist_is_broadcast_to_the_landed_scan(spark):
     plan = _plan(landed_jobs.watchlist_filter(spark, FOLDER))
     assert "BroadcastHashJoin LeftSemi" in plan
+
+
+@pytest.mark.parametrize(
+    "job", [bar_jobs.latest_bar_versions, bar_jobs.latest_close, topic_jobs.minute_bars_from_ticks, topic_jobs.symbol_daily_stats]
+)
+def test_first_and_last_values_need_no_sorted_input(spark, job):
+    plan = _plan(job(spark, FOLDER))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
