@@ -23,14 +23,25 @@ TITLES = {
     "male": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "господин", "г-н", "κύριος"),
     "open": ("Dr", "Prof"),
 }
+#: What may stand between the digits of a phone number, and what may not follow it.
+_GAP = r"(?:\) ?[./-]? ?| ?\(| ?[./\u2011\u2013-] ?|[ \u00A0\u202F])"
+_END = r"(?![./-]?\d)"
+#: Dates, spans of years and decimal fractions, which are written like phone numbers.
+_YEAR, _DAY = r"(?:19|20)\d\d", r"(?:0?[1-9]|[12]\d|3[01])"
+_NO_PHONE = rf"(?:{_YEAR}[./-]{_DAY}[./-]{_DAY}|{_DAY}[./-]{_DAY}[./-]{_YEAR}|{_YEAR} ?[/\u2013-] ?{_YEAR}|(?:0|[1-9]\d{{0,2}}|(?<=\d:)0\d)\.\d{{5,}}){_END}"
+#: Phone numbers have 7 to 15 digits. Without a "+", only the first group, or one after a bracket, may be a single digit.
+_NORTH_AMERICAN = r"(?:\+?1[ .-]?(?:\(\d{3}\)|\d{3})|\([2-9]\d\d\)|[2-9]\d\d)[ .-]?\d{3}[ .-]?\d{4}"
+_INTERNATIONAL = rf"\+\(?\d(?:{_GAP}?\d){{6,14}}"
+_LOCAL = rf"(?<!\d[./-])(?!{_NO_PHONE})(?:\((?=\d{{1,5}}\)))?\d(?:(?:\) ?(?=\d)|{_GAP}(?=\d\d))?\d){{6,14}}"
 #: Patterns by kind; where two fit at one place, the first is taken.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": r"(?<![\p{L}\p{N}_])(?:(?:AKIA|ASIA)[0-9A-Z]{16}|(?:sk|pk|ghp|gho|ghs|xoxb|xoxp)[-_][A-Za-z0-9_-]{16,}|(?=[a-f]*[0-9])[0-9a-f]{32,})(?![\p{L}\p{N}_])",
     "iban": r"(?=[A-Z])(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "address": r"(?=\d)(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-    "phone": r"(?=[\d(+])(?:(?<![\p{L}\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?![\d-])|(?<![\p{L}\d+])\+\d{8,15}(?!\d))",
-    "number": r"(?=\d)(?<![\p{L}\d])(?:\d{3}-\d{2}-\d{4}|\d(?:[ -]?\d){12,18})(?!\d)",
+    "number": r"(?=\d)(?<![\p{L}\d])(?:\d{3}-\d{2}-\d{4}|\d{4}(?:[ \u00A0-]\d{4}){3,}(?:[ \u00A0-]\d{3})?|\d{4}[ \u00A0-]\d{6}[ \u00A0-]\d{4,5}|\d{13,19})(?!\d)",
+    "phone": rf"(?=[\d(+])(?<![\p{{L}}\d+])(?:{_NORTH_AMERICAN}|{_INTERNATIONAL}|{_LOCAL}){_END}",
+    "digits": r"(?=\d)(?<![\p{L}\d])\d(?:[ -]?\d){12,18}(?!\d)",
     "name": r"(?=[" + "".join(sorted({t[0] for group in TITLES.values() for t in group})) + r"])(?<!\p{L})(?:" + "|".join(t for group in TITLES.values() for t in group) + r")\.? \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?",
 }
 ANY_ENTITY = "|".join(PATTERNS.values())
@@ -100,7 +111,7 @@ def surrogate_for(kind: Column, value: Column, attempt: Column, key: str) -> Col
         .when((kind == "secret") & value.rlike("^[0-9a-f]+$"), _reshaped(value, salt, ("0123456789", "abcdef")))
         .when(kind == "secret", _after(value, "AKIA|ASIA|[a-z]+[-_]", salt))
         .when(kind == "iban", F.concat(_after(value, "[A-Z]{2}", salt), longer))
-        .when(kind == "number", F.concat(_reshaped(value, salt), longer))
+        .when(kind.isin("number", "digits"), F.concat(_reshaped(value, salt), longer))
         .otherwise(_invented_name(kind, value, salt, attempt))
     )
 
