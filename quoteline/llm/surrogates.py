@@ -2,7 +2,8 @@
 
 Each entity found in a text is replaced by an invented one of the same kind, shape and
 script, and names also by gender. Surrogates are derived from a secret key and the
-entity, so an entity has the same one wherever it occurs. Before they are used they are
+entity, so an entity has the same one wherever it occurs. Names are found by a title before
+them, and then replaced in the whole text, also where they stand alone. Before they are used they are
 checked against each other and against all entities found: two entities never share a
 surrogate, and no surrogate is somebody's real value.
 """
@@ -33,6 +34,12 @@ _NO_PHONE = rf"(?:{_YEAR}[./-]{_DAY}[./-]{_DAY}|{_DAY}[./-]{_DAY}[./-]{_YEAR}|{_
 _NORTH_AMERICAN = r"(?:\+?1[ .-]?(?:\(\d{3}\)|\d{3})|\([2-9]\d\d\)|[2-9]\d\d)[ .-]?\d{3}[ .-]?\d{4}"
 _INTERNATIONAL = rf"\+\(?\d(?:{_GAP}?\d){{6,14}}"
 _LOCAL = rf"(?<!\d[./-])(?!{_NO_PHONE})(?:\((?=\d{{1,5}}\)))?\d(?:(?:\) ?(?=\d)|{_GAP}(?=\d\d))?\d){{6,14}}"
+#: Titles before a name, and a name with the initials and small words before it: "J. R. O'Brien-Smith", "van der Berg".
+_TITLE = "(?:" + "|".join(t for group in TITLES.values() for t in group) + ")"
+_TITLES = rf"(?:{_TITLE}\.? )++"
+_SMALL = r"(?:(?:af|al|av|bin|da|das|de|del|della|den|der|di|do|dos|du|el|la|le|ten|ter|van|von|zu|zum|zur)[ -]|d['\u2019])"
+_PART = r"(?:\p{Lu}['\u2019])?\p{Lu}[\p{L}\p{M}]+"
+_NAME = rf"(?:\p{{Lu}}(?:\. ?| ))*{_SMALL}*(?!{_TITLE}(?!\p{{L}})){_PART}(?:['\u2019\u2010\u2011-]{_PART})*"
 #: Patterns by kind; where two fit at one place, the first is taken.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
@@ -42,9 +49,11 @@ PATTERNS = {
     "number": r"(?=\d)(?<![\p{L}\d])(?:\d{3}-\d{2}-\d{4}|\d{4}(?:[ \u00A0-]\d{4}){3,}(?:[ \u00A0-]\d{3})?|\d{4}[ \u00A0-]\d{6}[ \u00A0-]\d{4,5}|\d{13,19})(?!\d)",
     "phone": rf"(?=[\d(+])(?<![\p{{L}}\d+])(?:{_NORTH_AMERICAN}|{_INTERNATIONAL}|{_LOCAL}){_END}",
     "digits": r"(?=\d)(?<![\p{L}\d])\d(?:[ -]?\d){12,18}(?!\d)",
-    "name": r"(?=[" + "".join(sorted({t[0] for group in TITLES.values() for t in group})) + r"])(?<!\p{L})(?:" + "|".join(t for group in TITLES.values() for t in group) + r")\.? \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?",
+    "name": rf"(?=[{''.join(sorted({t[0] for group in TITLES.values() for t in group}))}])(?<!\p{{L}}){_TITLES}{_NAME}(?: {_NAME})?",
 }
 ANY_ENTITY = "|".join(PATTERNS.values())
+#: Kinds of the parts of a name.
+NAME_KINDS = ("female", "male", "open", "surname")
 #: Every entity but a name has one of these.
 HINT = "[0-9@]"
 
@@ -112,22 +121,29 @@ def surrogate_for(kind: Column, value: Column, attempt: Column, key: str) -> Col
         .when(kind == "secret", _after(value, "AKIA|ASIA|[a-z]+[-_]", salt))
         .when(kind == "iban", F.concat(_after(value, "[A-Z]{2}", salt), longer))
         .when(kind.isin("number", "digits"), F.concat(_reshaped(value, salt), longer))
+        .when(kind == "initial", _reshaped(value, salt))
         .otherwise(_invented_name(kind, value, salt, attempt))
     )
 
 
+def _name_parts(name: Column, kind: Column) -> Column:
+    """The words of ``name`` and what stands between them; initials and small words are not of ``kind``."""
+    pieces = F.regexp_extract_all(name, F.lit(r"\p{Lu}['\u2019]|[\p{L}\p{M}]+|[^\p{L}\p{M}]+"), F.lit(0))
+    kind_of = lambda v: F.when(v.rlike(r"^\p{Lu}$"), "initial").when(v.rlike(r"^\p{Lu}[\p{L}\p{M}]+$"), kind)
+    return F.transform(pieces, lambda v: F.struct(kind_of(v).alias("kind"), v.alias("value")))
+
+
 def entity_parts(entity: Column) -> Column:
-    """An entity as an array of (kind, value): itself, or the words of a name, of which a title has no kind."""
+    """An entity as an array of (kind, value) that spell it: itself, or the parts of a name, of which some have no kind."""
     kind = reduce(lambda so_far, k: so_far.when(entity.rlike(f"^(?:{PATTERNS[k]})$"), k), list(PATTERNS)[1:-1], F.when(entity.rlike(f"^(?:{PATTERNS['email']})$"), "email"))
-    title = F.regexp_extract(entity, r"^[^ .]+", 0)
-    gender = F.when(title.isin(*TITLES["female"]), "female").when(title.isin(*TITLES["male"]), "male").otherwise("open")
-    word = F.split(entity, " ")
     part = lambda k, v: F.struct(k.alias("kind"), v.alias("value"))
-    none = F.lit(None).cast("string")
-    return (
-        F.when(kind.isNotNull(), F.array(part(kind, entity)))
-        .when(F.size(word) == 2, F.array(part(none, word[0]), part(F.lit("surname"), word[1])))
-        .otherwise(F.array(part(none, F.get(word, F.lit(0))), part(gender, F.get(word, F.lit(1))), part(F.lit("surname"), F.get(word, F.lit(2)))))
+    titles = F.regexp_extract(entity, f"^{_TITLES}", 0)
+    has = lambda gender: titles.rlike(rf"(?<!\p{{L}})(?:{'|'.join(TITLES[gender])})(?!\p{{L}})")
+    gender = F.when(has("female"), "female").when(has("male"), "male").otherwise("open")
+    name = F.regexp_replace(entity, f"^{_TITLES}", "")
+    given, family = F.regexp_extract(name, "^(?:.* )?", 0), F.regexp_extract(name, "[^ ]+$", 0)
+    return F.when(kind.isNotNull(), F.array(part(kind, entity))).otherwise(
+        F.concat(F.array(part(F.lit(None).cast("string"), titles)), _name_parts(given, gender), _name_parts(family, F.lit("surname")))
     )
 
 
@@ -163,16 +179,29 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     sets = with_entities.select("_set").distinct().checkpoint()
     entities = sets.select(F.explode("_set").alias("entity")).distinct()
     parts = entities.select("entity", F.posexplode(entity_parts(F.col("entity"))).alias("place", "part")).select("entity", "place", "part.*").checkpoint()
-    surrogates = assign_surrogates(parts.where("kind is not null").select("kind", "value").distinct(), key)
-    words = parts.join(surrogates, ["kind", "value"], "left").select("entity", "place", F.coalesce("surrogate", "value").alias("word"))
-    spelled = words.groupBy("entity").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("w")).select(
-        "entity", F.array_join("w.word", " ").alias("surrogate")
+    # There are too few initials for each to have its own surrogate.
+    surrogates = assign_surrogates(parts.where("kind != 'initial'").select("kind", "value").distinct(), key)
+    initial = F.when(F.col("kind") == "initial", surrogate_for(F.col("kind"), F.col("value"), F.lit(0), key))
+    words = parts.join(surrogates, ["kind", "value"], "left").withColumn("word", F.coalesce("surrogate", initial, "value"))
+    # Surnames come first, as a word that is also a given name is more often the surname when it stands alone.
+    name = F.when(F.col("kind").isin(*NAME_KINDS), F.struct("value", (F.col("kind") != "surname").alias("given"), "kind", "word"))
+    spelled = words.groupBy("entity").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("w"), F.collect_set(name).alias("names")).select(
+        "entity", F.array_join("w.word", "").alias("surrogate"), "names"
     )
     known = sets.select("_set", F.explode("_set").alias("entity")).join(spelled, "entity").groupBy("_set").agg(
-        F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_known")
+        F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_entities"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("names")))).alias("_names"),
+    )
+    first = F.filter("_names", lambda n, i: (i == 0) | (F.get("_names", i - 1)["value"] != n["value"]))
+    alone = F.transform(first, lambda n: F.struct(n["value"].alias("entity"), n["word"].alias("surrogate")))
+    known = known.select("_set", F.map_concat("_entities", F.map_from_entries(alone)).alias("_known"), F.array_join(F.array_distinct("_names.value"), "|").alias("_alone"))
+    # The names found in a text are also replaced where they stand there without a title.
+    pattern = F.when(F.col("_alone") == "", ANY_ENTITY).otherwise(
+        F.concat(F.lit(ANY_ENTITY + r"|(?<![\p{L}\p{M}])(?:"), "_alone", F.lit(r")(?![\p{L}\p{M}])"))
     )
-    between = F.split(text, ANY_ENTITY, -1)
-    replaced = F.array_join(F.zip_with(between, F.transform("_found", lambda e: F.col("_known")[e]), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    found = F.when(F.col("_alone") == "", F.col("_found")).otherwise(F.regexp_extract_all(text, pattern, F.lit(0)))
+    surrogate = F.transform(found, lambda e: F.col("_known")[e])
+    replaced = F.array_join(F.zip_with(F.split(text, pattern, -1), surrogate, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     changed = with_entities.join(known, "_set").withColumn(text, replaced).select(docs.columns)
     return docs.where(~has).unionAll(changed)
 
