@@ -52,11 +52,14 @@ def terms_in(url: str | None, terms: tuple[str, ...]) -> list[str]:
     """The distinct ``terms`` that stand in ``url`` as whole words, in order.
 
     A word ends where a letter does: "free-bets" has "bets", "alphabets" does not.
+    A single letter beside "=" is a parameter's name or value and no word, as in "ref=x".
     """
     text = unquote(url or "").lower()
     found = {}
     for end, term in _automaton(terms).iter(text):
         before, after = end - len(term), end + 1
+        if len(term) == 1 and "=" in text[max(before, 0) : after + 1]:
+            continue
         if not (before >= 0 and text[before].isalpha()) and not (after < len(text) and text[after].isalpha()):
             found[term] = None
     return list(found)
@@ -96,7 +99,7 @@ def judge_urls(
     """Add host, path, rule, verdict and terms to ``pages`` by their column ``url``.
 
     The longest fitting rule decides; without one, a page is blocked when the
-    distinct vocabulary terms in its address (without the query) weigh ``block_at`` or more together.
+    distinct vocabulary terms in its whole address weigh ``block_at`` or more together.
     A null or malformed address has no host, path or rule, and is allowed if it
     holds no terms. Columns of these names are replaced.
     """
@@ -113,7 +116,7 @@ def judge_urls(
         pages.withColumn("host", host_of(F.col("url")))
         .withColumn("path", path_of(F.col("url")))
         .withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules))
-        .withColumn("terms", terms(F.regexp_extract("url", "(?s)^[^?#]*", 0)))
+        .withColumn("terms", terms("url"))
         .withColumn("rule", F.col("_rule.rule"))
         .withColumn("verdict", F.coalesce(F.col("_rule.verdict"), F.when(total >= block_at, "block").otherwise("allow")))
         .drop("_rule")
