@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quoteline.sources.folder import read_table
 
 #: Words in a hashed run and runs in a window; powers of two.
-GRAM, WINDOW = 4, 16
+GRAM, WINDOW = 2, 4
 #: A selected entry holds the hash above these bits and, inverted, the run's position in them.
 POSITION_BITS = 30
 _LAST_POSITION = (1 << POSITION_BITS) - 1
@@ -34,8 +34,8 @@ def _paired(array: str, shift: int, combine) -> Column:
 def with_selection(docs: DataFrame, text: str, name: str) -> DataFrame:
     """Add the array ``name`` of selected entries of the column ``text``, in order of position.
 
-    A text shorter than a run counts as its words' hashes, and one shorter than a window
-    has its smallest hash alone. Null texts and texts without words select nothing.
+    A text shorter than a run counts as its words' hashes, and one of less than two windows
+    keeps all its runs, so that short texts can be compared too. Null texts and texts without words select nothing.
     """
     spaced = F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
     out = docs.withColumn("_runs", F.transform(F.filter(F.split(spaced, " "), lambda w: w != ""), lambda w: F.xxhash64(w)))
@@ -49,9 +49,7 @@ def with_selection(docs: DataFrame, text: str, name: str) -> DataFrame:
     while shift < WINDOW:
         out = out.withColumn("_runs", _paired("_runs", shift, lambda a, b: F.least(a, b)))
         shift *= 2
-    short = F.size("_all") < WINDOW
-    least = F.when(F.size("_all") > 0, F.array(F.array_min("_all"))).otherwise(F.slice("_all", 1, 0))
-    selected = F.when(short, least).otherwise(F.array_distinct("_runs"))
+    selected = F.when(F.size("_all") < 2 * WINDOW, F.col("_all")).otherwise(F.array_distinct("_runs"))
     return out.withColumn(name, F.coalesce(selected, F.array().cast("array<bigint>"))).drop("_runs", "_all")
 
 
@@ -104,12 +102,13 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarter. A fingerprint is the digest of the selected hashes and positions.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    chosen = with_next(with_selection(docs, "text", "chosen"), "doc_id", {"text": "next_text", "chosen": "next_chosen"})
+    # Only texts are sent on; working out their selections again takes less room than sending them.
+    followed = with_next(docs, "doc_id", {"text": "next_text"})
     cut = F.floor(F.col("n_chars") / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - cut), F.substring("next_text", F.lit(1), cut))
-    both = with_selection(
-        chosen.withColumn("n_chars", F.char_length("text").cast("long")).withColumn("edited", edited), "edited", "edited_chosen"
-    )
+    both = followed.withColumn("n_chars", F.char_length("text").cast("long")).withColumn("edited", edited)
+    for column, name in (("text", "chosen"), ("edited", "edited_chosen"), ("next_text", "next_chosen")):
+        both = with_selection(both, column, name)
     digest = lambda c: F.md5(F.array_join(c, ",").cast("binary"))
     return both.select(
         "doc_id",
