@@ -6,10 +6,14 @@ entity, so an entity has the same one wherever it occurs. Names are found by a t
 them, and then replaced in the whole text, also where they stand alone. Before they are used they are
 checked against each other and against all entities found: two entities never share a
 surrogate, and no surrogate is somebody's real value.
+
+Names that nowhere in a text follow a title are not found, nor are names in small letters. Nine digits in
+groups of three could be an amount or a phone number, and stay unless they start with 0 or "+".
 """
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,38 +22,56 @@ from pyspark.sql import functions as F
 from quoteline.session import checkpoint_dir
 from quoteline.sources.folder import read_table
 
+KEY_SETTING = "spark.quoteline.surrogateKey"
+
 #: Titles that stand before a name, by the gender they tell.
 TITLES = {
     "female": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mlle", "Señora", "Sra", "госпожа", "г-жа", "κυρία"),
     "male": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "господин", "г-н", "κύριος"),
     "open": ("Dr", "Prof"),
 }
+#: In full capitals or small letters, these are common words or units as well.
+_ONLY_AS_WRITTEN = ("Ms", "Miss", "Sr", "Sra")
 #: What may stand between the digits of a phone number, and what may not follow it.
 _GAP = r"(?:\) ?[./-]? ?| ?\(| ?[./\u2011\u2013-] ?|[ \u00A0\u202F])"
 _END = r"(?![./-]?\d)"
-#: Dates, spans of years and decimal fractions, which are written like phone numbers.
+#: Numbers written like phone numbers: dates, spans of years, decimal fractions, amounts in groups of three digits, and book numbers.
 _YEAR, _DAY = r"(?:19|20)\d\d", r"(?:0?[1-9]|[12]\d|3[01])"
-_NO_PHONE = rf"(?:{_YEAR}[./-]{_DAY}[./-]{_DAY}|{_DAY}[./-]{_DAY}[./-]{_YEAR}|{_YEAR} ?[/\u2013-] ?{_YEAR}|(?:0|[1-9]\d{{0,2}}|(?<=\d:)0\d)\.\d{{5,}}){_END}"
-#: Phone numbers have 7 to 15 digits. Without a "+", only the first group, or one after a bracket, may be a single digit.
-_NORTH_AMERICAN = r"(?:\+?1[ .-]?(?:\(\d{3}\)|\d{3})|\([2-9]\d\d\)|[2-9]\d\d)[ .-]?\d{3}[ .-]?\d{4}"
+_AMOUNT = r"[1-9]\d{0,2}(?:[ \u00A0\u202F.,'\u2019]\d{3}){2,6}"
+_BOOK = r"(?:97[89](?:[ -]?\d){10}|\d{1,5}[ -]\d{1,7}[ -]\d{1,7}[ -][\dX])"
+_NO_PHONE = rf"(?:{_YEAR}[./-]{_DAY}[./-]{_DAY}|{_DAY}[./-]{_DAY}[./-]{_YEAR}|{_YEAR} ?[/\u2013-] ?{_YEAR}|(?:0|[1-9]\d{{0,2}}|(?<=\d:)0\d)\.\d{{5,}}|{_AMOUNT}|{_BOOK}){_END}"
+#: Phone numbers have 7 to 15 digits. Without "+", only the first group, or one after a bracket, may be a single
+#: digit, and digits in one piece are a phone number if they start with 0 or are ten as in North America, but no round amount.
+_NORTH_AMERICAN = r"(?:\+?1[ .-]?(?:\(\d{3}\)|\d{3})|\([2-9]\d\d\)|[2-9]\d\d(?!\d{2}0{5}))[ .-]?\d{3}[ .-]?\d{4}"
 _INTERNATIONAL = rf"\+\(?\d(?:{_GAP}?\d){{6,14}}"
-_LOCAL = rf"(?<!\d[./-])(?!{_NO_PHONE})(?:\((?=\d{{1,5}}\)))?\d(?:(?:\) ?(?=\d)|{_GAP}(?=\d\d))?\d){{6,14}}"
+_LOCAL = rf"(?<!\d[./-])(?!{_NO_PHONE}|[1-9]\d{{6,}})(?:\((?=\d{{1,5}}\)))?\d(?:(?:\) ?(?=\d)|{_GAP}(?=\d\d))?\d){{6,14}}"
+#: Card numbers have 13 to 19 digits; times in thousandths or millionths of a second since 1970 have 13 or 16.
+_NO_CARD = rf"(?!(?:{_AMOUNT}|{_BOOK}|1\d{{12}}|1\d{{15}}){_END})"
+#: What makes four numbers with dots a version or a section, and no address.
+_NUMBERED = r"(?<!(?i:version|release|section|chapter|build|ver\.?|v\.?) ?)"
+
+
+def _spellings(titles: tuple[str, ...]) -> list[str]:
+    return sorted({s for t in titles for s in ((t,) if t in _ONLY_AS_WRITTEN else (t, t.upper(), t.lower()))}, reverse=True)
+
+
 #: Titles before a name, and a name with the initials and small words before it: "J. R. O'Brien-Smith", "van der Berg".
-_TITLE = "(?:" + "|".join(t for group in TITLES.values() for t in group) + ")"
-_TITLES = rf"(?:{_TITLE}\.? )++"
+#: All repeats have a bound, as long ones would overflow the stack of the pattern matcher.
+_TITLE = "(?:" + "|".join(t for group in TITLES.values() for t in _spellings(group)) + ")"
+_TITLES = rf"(?:{_TITLE}\.? ){{1,4}}+"
 _SMALL = r"(?:(?:af|al|av|bin|da|das|de|del|della|den|der|di|do|dos|du|el|la|le|ten|ter|van|von|zu|zum|zur)[ -]|d['\u2019])"
 _PART = r"(?:\p{Lu}['\u2019])?\p{Lu}[\p{L}\p{M}]+"
-_NAME = rf"(?:\p{{Lu}}(?:\. ?| ))*{_SMALL}*(?!{_TITLE}(?!\p{{L}})){_PART}(?:['\u2019\u2010\u2011-]{_PART})*"
+_NAME = rf"(?:\p{{Lu}}(?:\. ?| )){{0,8}}{_SMALL}{{0,4}}(?!{_TITLE}(?!\p{{L}})){_PART}(?:['\u2019\u2010\u2011-]{_PART}){{0,6}}"
 #: Patterns by kind; where two fit at one place, the first is taken.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+){1,127}",
     "secret": r"(?<![\p{L}\p{N}_])(?:(?:AKIA|ASIA)[0-9A-Z]{16}|(?:sk|pk|ghp|gho|ghs|xoxb|xoxp)[-_][A-Za-z0-9_-]{16,}|(?=[a-f]*[0-9])[0-9a-f]{32,})(?![\p{L}\p{N}_])",
     "iban": r"(?=[A-Z])(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
-    "address": r"(?=\d)(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-    "number": r"(?=\d)(?<![\p{L}\d])(?:\d{3}-\d{2}-\d{4}|\d{4}(?:[ \u00A0-]\d{4}){3,}(?:[ \u00A0-]\d{3})?|\d{4}[ \u00A0-]\d{6}[ \u00A0-]\d{4,5}|\d{13,19})(?!\d)",
+    "address": rf"(?=\d)(?<![\d.]){_NUMBERED}\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?!\.?\d)",
+    "number": rf"(?=\d)(?<![\p{{L}}\d]){_NO_CARD}(?:\d{{3}}-\d{{2}}-\d{{4}}|\d{{4}}(?:[ \u00A0-]\d{{4}}){{3}}(?:[ \u00A0-]\d{{3}})?|\d{{4}}[ \u00A0-]\d{{6}}[ \u00A0-]\d{{4,5}}|\d{{13,19}})(?!\d)",
     "phone": rf"(?=[\d(+])(?<![\p{{L}}\d+])(?:{_NORTH_AMERICAN}|{_INTERNATIONAL}|{_LOCAL}){_END}",
-    "digits": r"(?=\d)(?<![\p{L}\d])\d(?:[ -]?\d){12,18}(?!\d)",
-    "name": rf"(?=[{''.join(sorted({t[0] for group in TITLES.values() for t in group}))}])(?<!\p{{L}}){_TITLES}{_NAME}(?: {_NAME})?",
+    "digits": rf"(?=\d)(?<![\p{{L}}\d]){_NO_CARD}\d(?:[ -]?\d){{12,18}}(?!\d)",
+    "name": rf"(?=[{''.join(sorted({t[0] for group in TITLES.values() for t in _spellings(group)}))}])(?<!\p{{L}}){_TITLES}{_NAME}(?: {_NAME})?",
 }
 ANY_ENTITY = "|".join(PATTERNS.values())
 #: Kinds of the parts of a name.
@@ -97,7 +119,8 @@ def _invented_name(part: Column, value: Column, salt: Column, attempt: Column) -
         count = 3 + attempt
         body = F.array_join(F.transform(F.sequence(F.lit(1), count), lambda i: F.element_at(known, _draw(salt, i, len(syllables.split())))), "")
         ending = F.when(part == "male", male).when(part == "female", female).when(part == "surname", family).otherwise("")
-        return F.initcap(F.concat(body, ending))
+        name = F.initcap(F.concat(body, ending))
+        return F.when(value == F.upper(value), F.upper(name)).otherwise(name)
 
     return (
         F.when(value.rlike(r"\p{IsCyrillic}"), spelled("cyrillic"))
@@ -138,7 +161,7 @@ def entity_parts(entity: Column) -> Column:
     kind = reduce(lambda so_far, k: so_far.when(entity.rlike(f"^(?:{PATTERNS[k]})$"), k), list(PATTERNS)[1:-1], F.when(entity.rlike(f"^(?:{PATTERNS['email']})$"), "email"))
     part = lambda k, v: F.struct(k.alias("kind"), v.alias("value"))
     titles = F.regexp_extract(entity, f"^{_TITLES}", 0)
-    has = lambda gender: titles.rlike(rf"(?<!\p{{L}})(?:{'|'.join(TITLES[gender])})(?!\p{{L}})")
+    has = lambda gender: titles.rlike(rf"(?<!\p{{L}})(?:{'|'.join(_spellings(TITLES[gender]))})(?!\p{{L}})")
     gender = F.when(has("female"), "female").when(has("male"), "male").otherwise("open")
     name = F.regexp_replace(entity, f"^{_TITLES}", "")
     given, family = F.regexp_extract(name, "^(?:.* )?", 0), F.regexp_extract(name, "[^ ]+$", 0)
@@ -206,7 +229,15 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     return docs.where(~has).unionAll(changed)
 
 
-def documents_without_personal_data(spark: SparkSession, tables_dir: str, key: str = "corpus") -> DataFrame:
-    """All documents with personal data and secrets replaced. Keep ``key`` secret where surrogates must not be retraced."""
-    replaced = replace_entities(read_table(spark, tables_dir, "documents"), key)
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret that surrogates are derived from: the session's setting KEY_SETTING, else a new random one.
+
+    With a setting, an entity has the same surrogate in every run. Without it, nobody can retrace one.
+    """
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
+def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with personal data and secrets replaced, by the session's key (see ``surrogate_key``)."""
+    replaced = replace_entities(read_table(spark, tables_dir, "documents"), surrogate_key(spark))
     return replaced.withColumn("n_chars", F.char_length("text").cast("long"))
