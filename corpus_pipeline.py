@@ -15,7 +15,7 @@ from quoteline.llm.byte_bpe import RANKS_FILE, encode_texts
 from quoteline.llm.mixing import mix_sources, text_hash
 from quoteline.llm.quality_rules import apply_quality_rules, fit_quality
 from quoteline.llm.simhash_dedup import near_duplicates
-from quoteline.llm.surrogates import replace_entities
+from quoteline.llm.surrogates import replace_entities, surrogate_key
 from quoteline.session import new_work_dir
 from quoteline.sources.folder import read_table
 
@@ -36,7 +36,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates in the place of personal data and secrets."""
-    replaced = replace_entities(docs, key="corpus")
+    replaced = replace_entities(docs, surrogate_key(spark))
     return replaced.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
