@@ -6,7 +6,7 @@ construction, so Spark broadcasts them to the record scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,19 @@ def committed_ends(commits: DataFrame) -> DataFrame:
     )
 
 
+def after_commits(commits: DataFrame) -> Column:
+    """True for records that no commit covers: at or after their partition's committed end, or in a partition without one.
+
+    The condition compares bare columns with constants, one group for each topic partition, so it reaches the
+    topic's scan, which skips what has been read before.
+    """
+    waiting = F.lit(True)
+    for end in committed_ends(commits).collect():
+        elsewhere = (F.col("topic") != end["topic"]) | (F.col("partition") != end["partition"])
+        waiting = waiting & (elsewhere | (F.col("offset") >= end["committed_end"]))
+    return waiting
+
+
 def start_offsets(records: DataFrame, commits: DataFrame) -> DataFrame:
     """Per partition present in the topic: where the next run starts reading.
 

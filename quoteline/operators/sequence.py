@@ -84,11 +84,15 @@ def with_previous(
         by_range
         .sortWithinPartitions(*keys, *order)
         .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_at", F.monotonically_increasing_id())
         # Pins each partition's rows and their order: the tail table and
         # the shift below read the same partitions.
         .checkpoint(eager=True)
     )
-    tails = ranged.groupBy("_pid").agg(F.max_by(F.struct(*dict.fromkeys(keys + values)), F.struct(*keys, *order)).alias("_tail"))
+    # The rows are in order, so the last one of a partition is found by its number, without another sort.
+    last = ranged.groupBy("_pid").agg(F.max("_at").alias("_at"))
+    tails = ranged.join(F.broadcast(last), ["_pid", "_at"]).select("_pid", F.struct(*dict.fromkeys(keys + values)).alias("_tail"))
+    ranged = ranged.drop("_at")
     # One row per partition: the last row of the partition before it.
     carries = tails.select("_pid", F.lag("_tail").over(Window.orderBy("_pid")).alias("_carry"))
     fields = list(ranged.schema.fields) + [

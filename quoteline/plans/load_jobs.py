@@ -73,7 +73,7 @@ def mirror_topic(
     spark: SparkSession, tables_dir: str, topic: str = "quotes.equity.ticks.v2", location: str | None = None
 ) -> DataFrame:
     """Copy the retained topic to a new one; report every record and whether it was delivered."""
-    return loads.mirror_records(topic_records(spark, tables_dir), topic, location or new_work_dir(spark, "mirrored"))
+    return loads.mirror_records(topic_records(spark, tables_dir, topic=None), topic, location or new_work_dir(spark, "mirrored"))
 
 
 # Result SQL (DuckDB, over the tables registered as views under their

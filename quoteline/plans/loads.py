@@ -259,7 +259,7 @@ def resume_ingest(
 ) -> DataFrame:
     """Restart the offset-tracking ingest from the last committed offsets.
 
-    The read is planned first: per partition, from its greatest committed
+    Records that are committed are left out by the topic's scan. The read is planned first: per partition, from its greatest committed
     end offset (or its first record) to its greatest offset now. The plan
     is one row per partition, written once, and both the read and the new
     commits use it, so records that reach the topic during the run are
@@ -273,8 +273,9 @@ def resume_ingest(
     ensure_table(spark, commits, OFFSET_COMMIT, required=(), defaults={})
     checkpoint_dir(spark)
     log = read_table(spark, commits, OFFSET_COMMIT)
-    plan = offsets.start_offsets(records, log).checkpoint(eager=True)
-    unread = offsets.unread_records(records, plan)
+    backlog = records.where(offsets.after_commits(log))
+    plan = offsets.start_offsets(backlog, log).checkpoint(eager=True)
+    unread = offsets.unread_records(backlog, plan)
     kept = ingest.clean_ticks(unread, now=stamp, keep=("topic", "partition", "offset")).where(
         F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("timestamp").isNotNull()
     )
@@ -313,14 +314,24 @@ def republish(landed_rows: DataFrame, location: str, topic: str = TICK_TOPIC, fm
     publish(out, location, fmt)
 
 
-def publish_ticks(ticks: DataFrame, location: str, topic: str = TICK_TOPIC, fmt: str = "parquet") -> None:
-    """Publish produced tick rows, one keyless JSON message each."""
-    out = ticks.select(
-        F.lit(None).cast("binary").alias("key"),
-        encode_tick("symbol", "price", "timestamp", "market_timestamp").alias("value"),
-        F.lit(topic).alias("topic"),
-    )
-    publish(out, location, fmt)
+def publish_ticks(
+    ticks: DataFrame, location: str | None, topic: str = TICK_TOPIC, fmt: str = "parquet", max_bytes: int = 1_000_000
+) -> DataFrame:
+    """Publish produced tick rows, one keyless JSON message each.
+
+    A message longer than ``max_bytes``, which the brokers would refuse, is skipped and
+    reported: in the log, and as a row (topic, bytes, symbol, timestamp) of the result. The
+    limit is that of a broker with default settings. A send that fails for another reason is retried by the
+    writer, and fails the run after its last retry.
+    """
+    value = encode_tick("symbol", "price", "timestamp", "market_timestamp")
+    out = ticks.select(F.lit(None).cast("binary").alias("key"), value.alias("value"), F.lit(topic).alias("topic"), "symbol", "timestamp")
+    length = F.octet_length("value").cast("bigint")
+    seen = Observation("published")
+    publish(out.observe(seen, F.count(F.when(length > max_bytes, 1)).alias("skipped")).where(length <= max_bytes), location, fmt)
+    if seen.get["skipped"]:
+        _log.warning("%d messages longer than %d bytes were not sent to %s", seen.get["skipped"], max_bytes, topic)
+    return out.where(length > max_bytes).select("topic", length.alias("bytes"), "symbol", "timestamp")
 
 
 def route_records(spark: SparkSession, records: DataFrame, root: str, now=None) -> tuple[DataFrame, DataFrame]:

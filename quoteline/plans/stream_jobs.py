@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quoteline.operators import bars
+from quoteline.plans.common import table
 from quoteline.schemas import LANDED_TICK
 from quoteline.session import new_work_dir, use_utc
-from quoteline.sources import snapshots
+from quoteline.sources import snapshots, versions
 from quoteline.sources.folder import table_path
 from quoteline.sources.topic import stream_topic
+from quoteline.streaming import alerts
 from quoteline.streaming import ingest as stream_ingest
 from quoteline.streaming import state
 
@@ -76,7 +79,7 @@ def stream_hourly_tick_counts(spark: SparkSession, tables_dir: str, work: str |
     """Valid ticks per symbol and event hour, counted continuously."""
     work = work or new_work_dir(spark, "stream-hourly")
     state.hourly_counts_stream(_topic_stream(spark, tables_dir), f"{work}/counts", f"{work}/checkpoint")
-    return snapshots.read_snapshot(spark, f"{work}/counts", state.HOURLY_COUNTS)
+    return versions.read_version(spark, f"{work}/counts", state.HOURLY_COUNTS)
 
 
 def stream_minute_bars(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
@@ -91,3 +94,14 @@ def stream_freshness_monitor(spark: SparkSession, tables_dir: str, work: str | N
     work = work or new_work_dir(spark, "stream-monitor")
     state.landing_monitor_stream(_topic_stream(spark, tables_dir), f"{work}/hours", f"{work}/checkpoint")
     return state.landing_alerts(spark, f"{work}/hours")
+
+
+def stream_price_alerts(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """The first tick of each day that trades 5% away from the previous close, for every list that watches the symbol."""
+    work = work or new_work_dir(spark, "stream-alerts")
+    closes = bars.daily_ohlc(bars.latest_bar_versions(table(spark, tables_dir, "price_bars")))
+    alerts.price_alerts_stream(
+        _topic_stream(spark, tables_dir), closes, table(spark, tables_dir, "watch_entries"), table(spark, tables_dir, "securities"),
+        f"{work}/alerts", f"{work}/checkpoint",
+    )
+    return alerts.read_alerts(spark, f"{work}/alerts")

@@ -8,7 +8,8 @@ DataFrames in the Kafka record schema, so the jobs are the same for both.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,18 @@ def scan_options(topic: str = TICK_TOPIC, servers: str | None = None, **extra) -
     return options
 
 
+def starting_offsets(partitions: Mapping[str, int], ends: Iterable[tuple[str, int, int]]) -> str:
+    """Kafka's ``startingOffsets`` for reading on after committed ends (topic, partition, offset).
+
+    ``partitions`` gives each topic's number of partitions, as Kafka wants all of them named; those
+    without a committed end start at their earliest record.
+    """
+    starts = {topic: {str(p): -2 for p in range(count)} for topic, count in partitions.items()}
+    for topic, partition, offset in ends:
+        starts[topic][str(partition)] = offset
+    return json.dumps(starts)
+
+
 def scan_topic(
     spark: SparkSession,
     location: str | None = None,
@@ -54,7 +67,7 @@ def scan_topic(
 
     Each call reads the whole retained topic again and keeps no position.
     With ``fmt="kafka"`` the read subscribes to ``topic`` from the earliest
-    offset and tolerates lost offsets; ``min_partitions`` splits large
+    offset (or from ``startingOffsets`` in ``options``, see :func:`starting_offsets`) and tolerates lost offsets; ``min_partitions`` splits large
     Kafka partitions into more Spark tasks, so that parsing uses every core.
     With a file format ``location`` holds the records in the Kafka record
     schema and ``topic`` selects them; ``None`` reads every topic there.

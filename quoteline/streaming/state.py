@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,7 +10,7 @@ from quoteline.functions.times import ts_literal
 from quoteline.operators import ingest
 from quoteline.operators.quotes import STREAM_QUOTE_ORDER, merge_quotes
 from quoteline.schemas import LANDED_COLUMNS, LANDED_TICK
-from quoteline.sources import snapshots
+from quoteline.sources import snapshots, versions
 from quoteline.streaming.runner import start
 
 LATEST_CLOSE = T.StructType(
@@ -42,6 +42,16 @@ def _merge_snapshot(spark: SparkSession, root: str, batch_id: int, schema, merge
     snapshots.write_snapshot(merge(prev), root, batch_id + 1)
 
 
+def merge_days(batch: DataFrame, batch_id: int, root: str, schema: T.StructType, day: Column, merge) -> None:
+    """Merge a batch's rows into the table at ``root``, writing only the days that it touches.
+
+    The rows are stored first, so the batch is worked out once, and again only if its trigger is repeated.
+    """
+    spark = batch.sparkSession
+    changes = spark.read.schema(schema).parquet(snapshots.write_once(batch.select(schema.names), f"{root}/changes/batch_id={batch_id}"))
+    versions.merge_parts(spark, root, schema, day, changes, merge, batch_id + 1)
+
+
 def latest_close_stream(bars: DataFrame, root: str, checkpoint: str, trigger: str | None = None):
     """Keep each symbol's latest bar (greatest bar_ts, then bar_seq) current.
 
@@ -94,7 +104,7 @@ def hourly_counts_stream(
     With ``lateness`` (such as ``"7 days"``) hours older than that behind
     the newest event time are closed and their state dropped; later ticks
     for them are then not counted. Updated counts are merged into a
-    snapshot table after each trigger.
+    table (see :mod:`quoteline.sources.versions`) after each trigger, which rewrites only the days they fall on.
     """
     ticks = ingest.clean_ticks(records).where(F.col("timestamp").isNotNull())
     if lateness:
@@ -107,10 +117,10 @@ def hourly_counts_stream(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        def combine(prev: DataFrame) -> DataFrame:
-            return prev.unionByName(batch).groupBy("symbol", "hour").agg(F.max("ticks").alias("ticks"))
+        def combine(before: DataFrame, changes: DataFrame) -> DataFrame:
+            return before.unionByName(changes).groupBy("symbol", "hour").agg(F.max("ticks").alias("ticks"))
 
-        _merge_snapshot(batch.sparkSession, root, batch_id, HOURLY_COUNTS, combine)
+        merge_days(batch, batch_id, root, HOURLY_COUNTS, F.to_date("hour"), combine)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     return start(writer, trigger)

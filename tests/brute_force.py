@@ -13,7 +13,7 @@ _ISO = re.compile(
     r"([0-9]{4})-([0-9]{2})-([0-9]{2})"
     r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,9}))?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?"
 )
-_SPECIAL = {"NaN": math.nan, "Infinity": math.inf, "+Infinity": math.inf, "-Infinity": -math.inf}
+_SPECIAL = {"NaN": math.nan, "Infinity": math.inf, "+Infinity": math.inf, "+INF": math.inf, "-Infinity": -math.inf, "-INF": -math.inf}
 
 
 def decode(value):
@@ -41,7 +41,7 @@ def parse(value):
             return v if isinstance(v, str) else json.dumps(v)
         return json.dumps(v, separators=(",", ":"))
 
-    p = obj.get("price")
+    p, symbol = obj.get("price"), obj.get("symbol")
     if isinstance(p, bool) or p is None:
         price = None
     elif isinstance(p, (int, float)):
@@ -51,7 +51,7 @@ def parse(value):
         price = _SPECIAL[p]
     else:
         price = None
-    return (text_of(obj.get("symbol")), price, text_of(obj.get("timestamp")), text_of(obj.get("market_timestamp")))
+    return (None if isinstance(symbol, (bool, dict, list)) else text_of(symbol), price, text_of(obj.get("timestamp")), text_of(obj.get("market_timestamp")))
 
 
 def event_time(text):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quoteline.operators import bars, ingest
 from quoteline.schemas import LANDED_TICK, TOPIC_RECORD
-from quoteline.sources import snapshots
+from quoteline.sources import snapshots, versions
 from quoteline.sources.topic import scan_topic, stream_topic
 from quoteline.streaming import ingest as stream_ingest
 from quoteline.streaming import state
@@ -111,7 +111,7 @@ def test_stream_latest_close_equals_batch(spark, tmp_path):
 def test_stream_hourly_counts_and_quotes_equal_batch(spark, topic_dir, tmp_path):
     stream = spark.readStream.schema(TOPIC_RECORD).option("maxFilesPerTrigger", 1).parquet(topic_dir)
     state.hourly_counts_stream(stream, str(tmp_path / "counts"), str(tmp_path / "ck1"))
-    counts = snapshots.read_snapshot(spark, str(tmp_path / "counts"), state.HOURLY_COUNTS)
+    counts = versions.read_version(spark, str(tmp_path / "counts"), state.HOURLY_COUNTS)
     ticks = ingest.clean_ticks(scan_topic(spark, topic_dir)).where(F.col("timestamp").isNotNull())
     batch = ticks.groupBy("symbol", F.date_trunc("hour", "timestamp").alias("hour")).agg(F.count(F.lit(1)).alias("ticks"))
     same_rows(counts.collect(), batch.collect())
