@@ -3,12 +3,14 @@
 A source that shall give r times its words gives every document floor(r) times, and
 once more with the probability that is left. The cube method picks these documents: it
 moves the probabilities along directions that leave the source's expected words and
-documents as they are, until each is 0 or 1 but for a few, which are then rounded.
+documents as they are, until each is 0 or 1 but for a few short ones, which then land one by one. Each move
+goes one of two ways by chance, so a document is taken as often as its probability says.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -20,7 +22,7 @@ from quoteline.session import checkpoint_dir
 from quoteline.sources.folder import read_table
 
 #: Documents whose probabilities one task moves together.
-BLOCK_ROWS = 4_096
+BLOCK_ROWS = 1_024
 #: Probabilities this near to 0 or 1 have arrived.
 NEAR = 1e-9
 WEIGHTS, SHARE, MOST = (5.0, 2.0, 1.0), 1.5, 2.0
@@ -45,44 +47,58 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], total: float,
     return targets
 
 
-def cube_flight(p: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Move the probabilities ``p`` to 0 or 1 while sum(p) and sum(p * size) stay, until at most two are left between."""
-    p, size = p.astype("float64").tolist(), size.astype("float64").tolist()
-    moving: list[int] = []
-    for new in range(len(p)):
-        if NEAR < p[new] < 1 - NEAR:
-            moving.append(new)
-        if len(moving) < 3:
-            continue
-        i, j, k = moving
-        # The direction that changes neither the number of documents nor of words.
-        u = (size[j] - size[k], size[k] - size[i], size[i] - size[j])
-        if not any(u):
-            u = (1.0, -1.0, 0.0)
-        step = min((1 - p[m]) / d if d > 0 else p[m] / -d for m, d in zip(moving, u) if d)
-        for m, d in zip(moving, u):
-            p[m] = min(1.0, max(0.0, p[m] + step * d))
-        moving = [m for m in moving if NEAR < p[m] < 1 - NEAR]
-    return np.array(p)
-
-
-def land(p: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Round the last probabilities so that the words taken come nearest to those expected."""
-    out = np.where(p > 1 - NEAR, 1.0, np.where(p < NEAR, 0.0, p))
-    left = np.flatnonzero((out > 0) & (out < 1))
-    choices = [[n >> bit & 1 for bit in range(len(left))] for n in range(1 << len(left))]
-    expected = float(out[left] @ size[left])
-    out[left] = min(choices, key=lambda taken: abs(float(np.dot(taken, size[left])) - expected))
-    return out
-
-
-def _moved(last: bool):
+def _move(p: np.ndarray, direction: np.ndarray, draw: float) -> np.ndarray:
+    """Move ``p`` along ``direction`` or against it until one of them is 0 or 1, with the odds that keep each one's mean."""
+    moves = direction != 0
+    up, down = (1 - p[moves]) / np.abs(direction[moves]), p[moves] / np.abs(direction[moves])
+    rises = direction[moves] > 0
+    ahead, back = np.where(rises, up, down).min(), np.where(rises, down, up).min()
+    return np.clip(p + (ahead if draw * (ahead + back) < back else -back) * direction, 0, 1)
+
+
+def _between(p: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return places[(p[places] > NEAR) & (p[places] < 1 - NEAR)]
+
+
+def cube_flight(p: np.ndarray, size: np.ndarray, draws: np.random.Generator) -> np.ndarray:
+    """Move the probabilities ``p`` to 0 or 1 while sum(p) and sum(p * size) stay, until at most three are left between.
+
+    The longest undecided document moves, and all others a little against it, so those left are short. Which of
+    two ways it goes is drawn, so that each probability is still the mean of what becomes of it.
+    """
+    p, left = p.astype("float64"), _between(p, np.argsort(-size, kind="stable"))
+    while len(left) > 3:
+        first, others = size[left[0]], size[left[1:]]
+        free = p[left[1:]] * (1 - p[left[1:]])
+        # The others move by free * (a + b * size), which keeps the number of documents and of words.
+        n, words, squares = free.sum(), free @ others, free @ others**2
+        spread = n * squares - words**2
+        if spread > NEAR * n * squares:
+            a, b = (squares - words * first) / spread, (n * first - words) / spread
+        else:
+            a, b = (first / others[0] if others[0] else 1.0) / n, 0.0
+        p[left] = _move(p[left], np.append(1.0, -free * (a + b * others)), draws.random())
+        left = _between(p, left)
+    return p
+
+
+def land(p: np.ndarray, draws: np.random.Generator) -> np.ndarray:
+    """Decide the last probabilities: two move against each other, which keeps their number, and one left alone is drawn."""
+    p, left = p.copy(), _between(p, np.arange(len(p)))
+    while len(left):
+        p[left[:2]] = _move(p[left[:2]], np.array([1.0, -1.0])[: len(left)], draws.random())
+        left = _between(p, left)
+    return np.round(p)
+
+
+def _moved(last: bool, turn: int):
     def move(block: pd.DataFrame) -> pd.DataFrame:
-        # Long documents first: what is left undecided is short.
         block = block.sort_values(["size", "rows", "order"], ascending=False, ignore_index=True)
         size = (block["size"] * block["rows"]).to_numpy(dtype="float64")
-        p = cube_flight(block["p"].to_numpy(), size)
-        return block.assign(p=land(p, size) if last else p)
+        # The draws depend on the seed and the documents alone.
+        draws = np.random.default_rng([turn, int(np.bitwise_xor.reduce(block["order"].to_numpy().view("uint64")))])
+        p = cube_flight(block["p"].to_numpy(), size, draws)
+        return block.assign(p=land(p, draws) if last else p)
 
     return move
 
@@ -96,13 +112,13 @@ def balanced_sample(units: DataFrame, group: str) -> DataFrame:
     blocks = units.groupBy(F.col(group).alias("_group")).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     waiting = units.join(F.broadcast(blocks), F.col(group).eqNullSafe(F.col("_group"))).drop("_group")
     done = None
-    while True:
+    for turn in count():
         one = waiting.agg(F.max("blocks")).first()[0]
         last = one is None or one <= 1
         flown = (
             waiting.withColumn("block", F.pmod(F.xxhash64("order"), F.col("blocks")))
             .groupBy(group, "block")
-            .applyInPandas(_moved(last), waiting.schema.simpleString()[7:-1] + ",block:bigint")
+            .applyInPandas(_moved(last, turn), waiting.schema.simpleString()[7:-1] + ",block:bigint")
             .drop("block")
             .checkpoint()
         )
@@ -111,7 +127,7 @@ def balanced_sample(units: DataFrame, group: str) -> DataFrame:
         done = decided if done is None else done.unionAll(decided)
         if last:
             return done.drop("blocks")
-        waiting = flown.where(between).withColumn("blocks", F.ceil(F.col("blocks") * 2 / BLOCK_ROWS))
+        waiting = flown.where(between).withColumn("blocks", F.ceil(F.col("blocks") * 3 / BLOCK_ROWS))
 
 
 def mix_sources(
