@@ -6,7 +6,8 @@ twice that length looked at, up to the full window. At a short level, each full
 represented by the short one inside it that has the smallest hash. Equal windows have
 equal representatives, so no repeat is missed, and only a small part of the words is looked up.
 
-Windows are compared by 64-bit hashes. Tasks hash many texts at once, as arrays of bytes.
+Windows are looked up by 64-bit hashes, and those of full length are compared by 32 more bits
+from a second hash. Tasks hash many texts at once, as arrays of bytes.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ _PIECE = re.compile(rb"(?s).{1,%d}[^\x20\x09-\x0D]*" % AT_ONCE)
 SHORTEST = 10
 
 PLACES = "doc_id long, start int, place int, hash long"
-WINDOWS = "doc_id long, place int, hash long"
+WINDOWS = "doc_id long, place int, hash long, second int"
 STRETCHES = "doc_id long, start int, words array<long>"
 
 
@@ -61,6 +62,11 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return (hashes ^ hashes >> np.uint64(31)) * _ODD
 
 
+def factors(count: int) -> np.ndarray:
+    """An odd number for each of the first places in a word, as good as independent of the others."""
+    return mixed(mixed(np.arange(1, count + 1, dtype="uint64") * _ODD)) | np.uint64(1)
+
+
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of UTF-8 texts, and where each text's words begin among them, and at last where they end."""
     hashes, places, at = [np.zeros(0, "uint64")], [np.zeros(0, "int64")], 0
@@ -71,9 +77,8 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if len(begins):
             values = values[begins[0] :]
             lengths = np.diff(begins, append=begins[0] + len(values))
-            powers = np.cumprod(np.full(lengths.max(), _ODD))
             begins_here = begins - begins[0]
-            values *= powers[np.arange(len(values)) - np.repeat(begins_here, lengths)]
+            values *= factors(lengths.max())[np.arange(len(values)) - np.repeat(begins_here, lengths)]
             hashes.append(mixed(mixed(np.add.reduceat(values, begins_here))))
             places.append(begins + at)
         at += len(piece)
@@ -196,14 +201,15 @@ def _all_windows(window: int):
         for _, some in parts(batches):
             starts = full_windows(some, window)
             own, hashes = some.owners()[starts], window_hashes(some.words, window)[starts]
+            second = (window_hashes(mixed(~some.words), window)[starts] >> np.uint64(32)).astype("uint32")
             ids, place = some.doc_id[own], some.start[own] + starts - some.edges[own]
-            order = np.lexsort((place, ids, hashes))
-            ordered = hashes[order]
-            group = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]) != 0)
+            order = np.lexsort((place, ids, second, hashes))
+            differs = (np.diff(hashes[order]) != 0) | (np.diff(second[order]) != 0)
+            group = np.flatnonzero(np.append(np.ones(min(1, len(order)), dtype=bool), differs))
             first = np.empty_like(order)
             first[order] = np.repeat(order[group], np.diff(group, append=len(order)))
             later = (ids != ids[first]) | (place != place[first])
-            yield _rows(WINDOWS, ids, place.astype("int32"), pa.array(hashes.view("int64"), mask=later))
+            yield _rows(WINDOWS, ids, place.astype("int32"), pa.array(hashes.view("int64"), mask=later), second.view("int32"))
 
     return places
 
@@ -221,8 +227,8 @@ def repeated_places(docs: DataFrame, window: int = 20) -> DataFrame:
     # Document and place as one number keep this a hash aggregate.
     at = F.expr("cast(doc_id as decimal(20, 0)) * 2147483648 + place")
     open_ = full.where("hash is not null")
-    first = open_.groupBy("hash").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = open_.join(stored(first.select("hash", "first"), "first"), "hash").where(at > F.col("first"))
+    first = open_.groupBy("hash", "second").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = open_.join(stored(first.select("hash", "second", "first"), "first"), ["hash", "second"]).where(at > F.col("first"))
     return full.where("hash is null").select("doc_id", "place").unionAll(later.select("doc_id", "place"))
 
 
