@@ -1,7 +1,8 @@
 """Document fingerprints by winnowing.
 
 Every run of GRAM words has a hash, and of every WINDOW consecutive runs the smallest
-hash is selected, the rightmost one of equal ones. Two texts that share a passage of
+hash is selected, the rightmost one of equal ones. At both ends of a text, where fewer windows
+reach, WINDOW - 1 runs are selected each, so short texts keep enough hashes to be compared. Two texts that share a passage of
 WINDOW + GRAM - 1 words therefore share a selected hash, wherever the passage stands.
 Everything is array arithmetic in Spark SQL: runs and windows grow by doubling, each
 step pairing an array with itself shifted.
@@ -9,6 +10,8 @@ step pairing an array with itself shifted.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +23,8 @@ GRAM, WINDOW = 2, 4
 POSITION_BITS = 30
 _LAST_POSITION = (1 << POSITION_BITS) - 1
 
-#: Rows that are ordered in one piece, and the most pieces.
-PIECE_ROWS, MAX_PIECES = 4_096, 1_000
+#: Rows that are ordered in one piece. Pieces are cut in two levels, each with at most so many parts, so there may be a million.
+PIECE_ROWS, MOST_PARTS = 4_096, 1_000
 
 
 def _paired(array: str, shift: int, combine) -> Column:
@@ -34,8 +37,7 @@ def _paired(array: str, shift: int, combine) -> Column:
 def with_selection(docs: DataFrame, text: str, name: str) -> DataFrame:
     """Add the array ``name`` of selected entries of the column ``text``, in order of position.
 
-    A text shorter than a run counts as its words' hashes, and one of less than two windows
-    keeps all its runs, so that short texts can be compared too. Null texts and texts without words select nothing.
+    A text shorter than a run counts as its words' hashes. Null texts and texts without words select nothing.
     """
     spaced = F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
     out = docs.withColumn("_runs", F.transform(F.filter(F.split(spaced, " "), lambda w: w != ""), lambda w: F.xxhash64(w)))
@@ -49,7 +51,10 @@ def with_selection(docs: DataFrame, text: str, name: str) -> DataFrame:
     while shift < WINDOW:
         out = out.withColumn("_runs", _paired("_runs", shift, lambda a, b: F.least(a, b)))
         shift *= 2
-    selected = F.when(F.size("_all") < 2 * WINDOW, F.col("_all")).otherwise(F.array_distinct("_runs"))
+    # Up to the last runs, which all follow, so the entries stay in order.
+    last = F.greatest(F.size("_all") - (WINDOW - 1), F.lit(0))
+    inner = F.filter("_runs", lambda e: F.lit(_LAST_POSITION) - e.bitwiseAND(F.lit(_LAST_POSITION)) < last)
+    selected = F.array_distinct(F.concat(F.slice("_all", F.lit(1), F.lit(WINDOW - 1)), inner, F.slice("_all", last + 1, F.lit(WINDOW - 1))))
     return out.withColumn(name, F.coalesce(selected, F.array().cast("array<bigint>"))).drop("_runs", "_all")
 
 
@@ -69,29 +74,45 @@ def likeness(a: str, b: str) -> Column:
     return F.when(either == 0, 1.0).otherwise(both / (either - both))
 
 
+def _part(starts: Column, k: Column) -> Column:
+    """Which of the parts that begin at ``starts`` holds ``k``, from 1."""
+    return F.size(F.filter(starts, lambda start: start <= k))
+
+
+def _pieces(keys: DataFrame) -> tuple[Column, DataFrame]:
+    """Cut ``keys`` (k) into pieces of about PIECE_ROWS rows, at quantiles and again within these.
+
+    Returns the first-level part of ``k``, and a row for each part: starts (of its pieces), before (pieces in earlier parts) and pieces in all.
+    """
+    parts = min(MOST_PARTS, math.ceil(math.sqrt(max(1, keys.count()) / PIECE_ROWS)))
+    shares = [i / parts for i in range(parts)]
+    starts = F.array_sort(F.array_distinct(F.concat(F.array(F.min("k")), F.percentile_approx("k", shares, 10 * MOST_PARTS))))
+    top = keys.agg(starts.alias("starts")).first()["starts"]
+    part = _part(F.lit(top or []).cast("array<bigint>"), F.col("k"))
+    cuts = keys.groupBy(part.alias("_part")).agg(starts.alias("_starts"))
+    # A row for each part, so at most MOST_PARTS.
+    order = Window.orderBy("_part")
+    count = F.sum(F.size("_starts"))
+    return part, cuts.select("_part", "_starts", (count.over(order) - F.size("_starts")).alias("_before"), count.over(Window.partitionBy()).alias("_pieces"))
+
+
 def with_next(docs: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
     """Add columns of the row that follows by ``key`` (a long): ``columns`` maps names to new ones.
 
-    The last row is followed by the first. Keys are cut into pieces at quantiles, and the
-    first row of each piece is also sent to the piece before it, so no task orders all
+    The last row is followed by the first. Keys are cut into pieces, and the first row of each
+    piece is also sent to the piece before it, so no task orders many
     rows. Rows of equal keys follow each other by the columns' values; null keys come first.
     """
-    keys = docs.select(F.coalesce(F.col(key), F.lit(-(1 << 63))).alias("k"))
-    rows = keys.count()
-    pieces = min(MAX_PIECES, rows // PIECE_ROWS + 1)
-    cuts = keys.agg(F.min("k"), F.percentile_approx("k", [i / pieces for i in range(1, pieces)] or [0.0], 10 * MAX_PIECES)).first()
-    if cuts[0] is None:
-        return docs.select("*", *[docs[c].alias(new) for c, new in columns.items()])
-    # At most MAX_PIECES keys, each of them that of a row.
-    starts = sorted({cuts[0], *cuts[1]})
-    k, known = F.coalesce(F.col(key), F.lit(-(1 << 63))), F.lit(starts)
-    piece = F.size(F.filter(known, lambda start: start <= k))
-    before = F.when(piece == 1, len(starts)).otherwise(piece - 1)
-    copies = F.when(F.array_contains(known, k), F.array(
-        F.struct(piece.alias("piece"), F.lit(False).alias("guest")), F.struct(before.alias("piece"), F.lit(True).alias("guest"))
-    )).otherwise(F.array(F.struct(piece.alias("piece"), F.lit(False).alias("guest"))))
+    keyed = docs.withColumn("k", F.coalesce(F.col(key), F.lit(-(1 << 63))))
+    part, cuts = _pieces(keyed.select("k"))
+    # At most MOST_PARTS rows of as many numbers, which is 8 MB.
+    placed = keyed.withColumn("_part", part).join(F.broadcast(cuts), "_part")
+    piece = F.col("_before") + _part(F.col("_starts"), F.col("k"))
+    before = F.when(piece == 1, F.col("_pieces")).otherwise(piece - 1)
+    own, guest = F.struct(piece.alias("piece"), F.lit(False).alias("guest")), F.struct(before.alias("piece"), F.lit(True).alias("guest"))
+    copies = F.when(F.array_contains("_starts", F.col("k")), F.array(own, guest)).otherwise(F.array(own))
     order = Window.partitionBy("_at.piece").orderBy("_at.guest", F.col(key).asc_nulls_first(), *columns)
-    followed = docs.withColumn("_at", F.explode(copies))
+    followed = placed.select(*docs.columns, F.explode(copies).alias("_at"))
     return followed.select("*", *[F.lead(c).over(order).alias(new) for c, new in columns.items()]).where("not _at.guest").drop("_at")
 
 
