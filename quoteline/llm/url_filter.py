@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import cache
 from urllib.parse import unquote
@@ -12,20 +13,32 @@ from pyspark.sql import functions as F
 
 from quoteline.sources.folder import read_table
 
-#: One of these words in an address blocks it.
+#: One of these terms blocks an address. Each line holds the forms of one term.
 STRICT_TERMS = (
-    "casino", "casinos", "escort", "escorts", "gambling", "hentai", "malware", "payday", "phishing", "poker", "porn",
-    "porno", "pornhub", "roulette", "sex", "spam", "torrent", "torrents", "viagra", "warez", "xxx",
+    "casino casinos", "escort escorts", "hentai", "poker", "porn porno pornography pornographic pornstar", "roulette", "sex", "viagra", "warez", "xxx",
 )
-#: Innocent alone; several different ones block.
+#: Innocent alone; two different ones block, or one with any of HINTS.
 SOFT_TERMS = (
-    "ad", "ads", "adult", "bet", "bets", "betting", "bonus", "cams", "cheap", "coupon", "crack", "dating", "deals",
-    "discount", "farm", "free", "girls", "hot", "jackpot", "keygen", "loan", "loans", "lottery", "nude", "pharmacy",
-    "pill", "pills", "popup", "prize", "proxy", "replica", "serial", "slots", "track", "tracker", "win", "x",
+    "ad ads adserver", "adult adults", "bet bets betting", "cams", "escorting", "gambling gamble", "jackpot jackpots", "keygen keygens", "lottery lotto",
+    "malware", "nude nudes", "payday", "phishing", "pill pills", "popup popups", "replica replicas", "slots", "spam", "torrent torrents",
 )
-#: Weight from which distinct terms block together.
+#: Words of trade and offers, which only count beside a soft term.
+HINTS = (
+    "bonus", "cheap", "click clicks", "coupon coupons", "crack cracked", "deal deals", "discount discounts", "farm", "free", "girls", "hot", "loan loans",
+    "online", "prize prizes", "serial serials", "track tracker tracking", "win wins winner", "x",
+)
+#: Terms that also count inside a longer word, such as "bestcasino24", as no common word holds them.
+INSIDE_WORDS = ("casino", "hentai", "porn", "viagra", "warez", "jackpot")
+#: Phrases in which a term is innocent.
+INNOCENT = (
+    "adult-education", "adult-learning", "adult-literacy", "same-sex", "sex-ed", "sex-education", "sex-ratio", "spam-filter", "anti-spam", "anti-malware",
+    "malware-removal", "gambling-addiction", "escort-ship", "replica-set", "poker-face", "nude-colour", "nude-color", "national-lottery", "ad-hoc",
+)
+#: Weight from which distinct terms block together. Seven hints weigh less than one soft term.
 BLOCK_AT = 1.0
-URL_VOCABULARY = {term: BLOCK_AT for term in STRICT_TERMS} | {term: BLOCK_AT / 2 for term in SOFT_TERMS}
+URL_VOCABULARY = (
+    {forms: BLOCK_AT for forms in STRICT_TERMS} | {forms: BLOCK_AT * 7 / 8 for forms in SOFT_TERMS} | {forms: BLOCK_AT / 8 for forms in HINTS}
+)
 
 #: (verdict, host and path) of pages decided without looking at their words.
 URL_RULES = (
@@ -37,32 +50,45 @@ URL_RULES = (
 )
 
 
+_SIGNS = re.compile(r"[^\w]|_")
+
+
 @cache
-def _automaton(terms: tuple[str, ...]):
+def _matcher(vocabulary: tuple[str, ...]):
+    """The name of each form of a term, and an automaton of all forms and innocent phrases."""
     import ahocorasick
 
+    names = {form: forms.split()[0] for forms in vocabulary for form in forms.split()}
     found = ahocorasick.Automaton()
-    for term in terms:
+    for term in (*names, *INNOCENT):
         found.add_word(term, term)
     found.make_automaton()
-    return found
+    return names, found
+
 
+def _lies_in(start: int, end: int, spans: list[tuple[int, int]]) -> bool:
+    return any(first <= start and end <= last for first, last in spans)
 
-def terms_in(url: str | None, terms: tuple[str, ...]) -> list[str]:
-    """The distinct ``terms`` that stand in ``url`` as whole words, in order.
 
-    A word ends where a letter does: "free-bets" has "bets", "alphabets" does not.
+def terms_in(url: str | None, vocabulary: tuple[str, ...]) -> list[str]:
+    """The terms of ``vocabulary`` (each the forms of one, the first naming it) that stand in ``url``, in order.
+
+    A word ends where a letter does: "free-bets" has "bets", "alphabets" does not. Only
+    INSIDE_WORDS count within a word, and nothing counts within an INNOCENT phrase.
     A single letter beside "=" is a parameter's name or value and no word, as in "ref=x".
     """
     text = unquote(url or "").lower()
-    found = {}
-    for end, term in _automaton(terms).iter(text):
-        before, after = end - len(term), end + 1
-        if len(term) == 1 and "=" in text[max(before, 0) : after + 1]:
-            continue
-        if not (before >= 0 and text[before].isalpha()) and not (after < len(text) and text[after].isalpha()):
-            found[term] = None
-    return list(found)
+    names, automaton = _matcher(vocabulary)
+    # Any sign between the words of a phrase reads as a hyphen.
+    found = [(end - len(term) + 1, end + 1, term) for end, term in automaton.iter(_SIGNS.sub("-", text))]
+    whole = [m for m in found if not (m[0] and text[m[0] - 1].isalpha()) and not text[m[1] : m[1] + 1].isalpha()]
+    innocent = [m[:2] for m in whole if m[2] in INNOCENT]
+    terms = {}
+    for start, end, term in sorted(found):
+        parameter = len(term) == 1 and "=" in text[max(start - 1, 0) : end + 1]
+        if term in names and not parameter and ((start, end, term) in whole or term in INSIDE_WORDS) and not _lies_in(start, end, innocent):
+            terms[names[term]] = None
+    return list(terms)
 
 
 def host_of(url: Column) -> Column:
@@ -98,6 +124,8 @@ def judge_urls(
 ) -> DataFrame:
     """Add host, path, rule, verdict and terms to ``pages`` by their column ``url``.
 
+    ``vocabulary`` gives the weight of each term, written as its forms with spaces between.
+
     The longest fitting rule decides; without one, a page is blocked when the
     distinct vocabulary terms in its whole address weigh ``block_at`` or more together.
     A null or malformed address has no host, path or rule, and is allowed if it
@@ -110,7 +138,7 @@ def judge_urls(
     def terms(urls: pd.Series) -> pd.Series:
         return urls.map(lambda url: terms_in(url, names))
 
-    weight = F.create_map(*[F.lit(x) for item in weights.items() for x in item])
+    weight = F.create_map(*[F.lit(x) for forms, value in weights.items() for x in (forms.split()[0], value)])
     total = F.aggregate("terms", F.lit(0.0), lambda so_far, term: so_far + weight[term])
     return (
         pages.withColumn("host", host_of(F.col("url")))
