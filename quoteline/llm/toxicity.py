@@ -9,8 +9,9 @@ weights is held against the length of the text.
 
 from __future__ import annotations
 
+import re
 import unicodedata
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -44,6 +45,12 @@ LEAST_WEIGHT = 2.5
 TOXIC_AT = 0.3
 
 
+#: Signs that stand between words which belong together. All others end a phrase.
+_JOINS = "-_'\u2019\u2010\u2011/"
+#: Letters that stand alone, one after the other, as in a word that is spelled out.
+_SPELLED = re.compile(r" [^\W\d_](?:,? [^\W\d_]){2,}(?![^\W\d_])")
+
+
 class _Folding(dict):
     """Maps code points to folded text, worked out when first met."""
 
@@ -54,8 +61,9 @@ class _Folding(dict):
         elif unicodedata.category(char) in ("Cf", "Mn"):
             out = ""
         else:
-            plain = unicodedata.normalize("NFKC", char).lower().translate(LOOKALIKES)
-            out = "".join(c if c.isalpha() else " " for c in plain)
+            parts = unicodedata.normalize("NFKD", char).lower().translate(LOOKALIKES)
+            plain = "".join(c for c in parts if unicodedata.category(c) != "Mn")
+            out = "".join(c if c.isalpha() else " " if c.isspace() or c in _JOINS else ", " for c in plain)
         self[code] = out
         return out
 
@@ -64,13 +72,17 @@ _FOLDING = _Folding()
 
 
 def fold(text: str | None) -> str:
-    """``text`` as lower-case words with one space before each; look-alikes, digits and signs read as letters."""
-    return " " + " ".join(unicodedata.normalize("NFC", text or "").translate(_FOLDING).split())
+    """``text`` as lower-case words with one space before each, and a comma where a phrase ends.
+
+    Look-alikes, letters with accents, and digits and signs read as plain letters, and spelled-out words as words.
+    """
+    folded = " " + " ".join(unicodedata.normalize("NFC", text or "").translate(_FOLDING).split()).replace(" ,", ",")
+    return _SPELLED.sub(lambda m: " " + m[0].replace(",", "").replace(" ", ""), folded)
 
 
 def word_beginnings(text: str | None) -> set[str]:
     """The beginnings of the words of a folded text, each after a space."""
-    return {f" {word[:n]}" for word in set(fold(text).split()) for n in BEGINNINGS if len(word) >= n}
+    return {f" {word[:n]}" for word in set(fold(text).replace(",", " ").split()) for n in BEGINNINGS if len(word) >= n}
 
 
 @dataclass
@@ -90,12 +102,24 @@ class Lexicon:
 
             self._automaton = ahocorasick.Automaton()
             for entry, weight in self.weights.items():
-                self._automaton.add_word(entry, weight)
+                self._automaton.add_word(entry, (len(entry), weight))
             self._automaton.make_automaton()
         folded = fold(text)
-        found = [w for _, w in self._automaton.iter_long(folded) if w] if self.weights else []
+        found, done = [], 0
+        # Of entries that overlap, the first counts, and of those that begin together the longest.
+        for start, end, weight in sorted(self._matches(folded), key=lambda m: (m[0], -m[1])):
+            if start >= done:
+                done = end
+                found += [weight] if weight else []
         return sum(found), folded.count(" ") if len(folded) > 1 else 0, len(found)
 
+    def _matches(self, folded: str) -> Iterator[tuple[int, int, float]]:
+        """Start, end and weight of all entries in ``folded``; an exception must end with its word or a plural s."""
+        for last, (length, weight) in self._automaton.iter(folded) if self.weights else ():
+            end = last + 1
+            if weight or not folded[end : end + 2].removeprefix("s")[:1].isalpha():
+                yield end - length, end, weight
+
 
 def weigh_entries(toxic: Mapping[str, int], clean: Mapping[str, int], n_toxic: int, n_clean: int) -> dict[str, float]:
     """Log ratio of how often toxic and clean documents hold each entry, where it is high.
@@ -134,7 +158,8 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.05, steps: int
 
 
 def probability(x: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x @ coefficients, -30, 30)))
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-(x @ coefficients)))
 
 
 @dataclass
@@ -164,8 +189,7 @@ def fit_toxicity(
     """Learn lexicon and score from ``labels`` (doc_id, toxic 0/1) of ``docs`` (doc_id, text).
 
     At most about ``max_labelled`` labelled documents are used. Without toxic or
-    without clean ones the lexicon is empty and every score is near the share of
-    toxic labels.
+    without clean ones nothing can be learned, and every score is 0.
     """
     # Written to the checkpoint folder once, since every step below reads it.
     known = labelled_sample(docs, labels, "toxic", max_labelled).checkpoint()
@@ -187,9 +211,9 @@ def fit_toxicity(
     in_clean = dict(map(tuple, _counts(clean, known_beginnings).collect()))
     weights = weigh_entries(in_toxic, in_clean, n_toxic, n_clean)
     lexicon = Lexicon(weights | {fold(phrase): 0.0 for phrase in exceptions})
+    if not n_toxic or not n_clean:
+        return ToxicityModel(lexicon, np.array([-np.inf, 0, 0, 0]))
     rows = known.select(_measures(lexicon)("text").alias("m"), "toxic").select("m.*", "toxic").toPandas()
-    if rows.empty:
-        return ToxicityModel(lexicon, np.zeros(4))
     x = toxicity_features(rows["weight"].to_numpy(), rows["n_words"].to_numpy(), rows["matches"].to_numpy())
     return ToxicityModel(lexicon, fit_logistic(x, (rows["toxic"] == 1).to_numpy(dtype="float64")))
 
