@@ -18,23 +18,24 @@ def decode_value(c="value") -> Column:
 
 
 #: Messages in which the plain parser would keep an earlier price, or take a symbol that is neither text nor
-#: number: an odd symbol, a repeated price, or letters of a key written as escapes. They are parsed by type.
-_BY_TYPE = r'(?s)"symbol"\s*:\s*[tf{\[]|"price".*"price"|\\u00[67]'
+#: number: an odd symbol, a repeated price, or letters of a key written as escapes. They are written anew first.
+_ODD_MESSAGE = r'(?s)"symbol"\s*:\s*[tf{\[]|"price".*"price"|\\u00[67]'
 _NAMED_PRICES = ("NaN", "Infinity", "+Infinity", "+INF", "-Infinity", "-INF")
 
 
-def _parse_by_type(text: Column, price_type: str) -> Column:
-    """Parse a message by the types of its last symbol and price: text or a number, and a number or its name."""
+def _written_anew(text: Column, price_type: str) -> Column:
+    """A message with its last symbol and price only, if they are text or a number, and a number or its name."""
     message = F.from_json(text, "symbol variant, price variant, timestamp string, market_timestamp string")
     symbol, price = message["symbol"], message["price"]
     is_plain = lambda value: ~F.schema_of_variant(value).rlike("^(?:BOOLEAN|OBJECT|ARRAY|VOID)")
     is_number = is_plain(price) & ((F.schema_of_variant(price) != "STRING") | price.cast("string").isin(*_NAMED_PRICES))
-    return F.struct(
+    fields = F.struct(
         F.when(is_plain(symbol), symbol.cast("string")).alias("symbol"),
         F.when(is_number, F.try_variant_get(price, "$", price_type)).alias("price"),
         message["timestamp"].alias("timestamp"),
         message["market_timestamp"].alias("market_timestamp"),
     )
+    return F.to_json(fields)
 
 
 def parse_message(text, price_precision: str = "float32") -> Column:
@@ -51,8 +52,8 @@ def parse_message(text, price_precision: str = "float32") -> Column:
         raise ValueError(f"price_precision must be 'float32' or 'float64', not {price_precision!r}")
     schema = TICK_MESSAGE if price_precision == "float32" else TICK_MESSAGE_DOUBLE
     text = _col(text)
-    by_type = _parse_by_type(text, "float" if price_precision == "float32" else "double")
-    return F.when(text.rlike(_BY_TYPE), by_type).otherwise(F.from_json(text, schema))
+    anew = _written_anew(text, "float" if price_precision == "float32" else "double")
+    return F.from_json(F.when(text.rlike(_ODD_MESSAGE), anew).otherwise(text), schema)
 
 
 def parse_once(text, name: str = "_m", price_precision: str = "float32") -> Column:

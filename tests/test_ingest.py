@@ -12,7 +12,7 @@ from quoteline.operators import ingest
 from quoteline.plans import topic_jobs
 from quoteline.schemas import TOPIC_RECORD
 from tests import brute_force
-from tests.conftest import data_dir, same_rows
+from tests.conftest import norm, data_dir, same_rows
 
 NOW = dt.datetime(2026, 3, 28)
 
@@ -176,3 +176,19 @@ def test_encoded_special_prices_are_bare_numbers(spark):
     parsed = [json.loads(t) for t in texts]
     assert math.isnan(parsed[0]["price"]) and parsed[1]["price"] == math.inf and parsed[2]["price"] == 12345678.9
     assert parsed[0]["market_timestamp"] is None and set(parsed[0]) == {"symbol", "price", "timestamp", "market_timestamp"}
+
+
+def test_odd_symbols_and_repeated_keys(spark):
+    # Messages made up for the test.
+    texts = [
+        '{"symbol":"A","price":5,"price":"x"}', '{"symbol":"A","price":"x","price":5}', '{"symbol":true,"price":5}', '{"symbol":{"a":1},"price":1.5}',
+        '{"symbol":[1],"price":1}', '{"symbol":"true","price":1}', '{"symbol":12,"price":"+INF"}', '{"symbol":"A","price":3,"price":1e39} tail',
+        '{"symbol":false,"symbol":"Q","price":2.675}', '{"symbol":"A","pr\\u0069ce":7,"price":"NaN","timestamp":"t"}', '{"symbol":[1],"price":1',
+    ]
+    records = _records_of(spark, [t.encode() for t in texts])
+    got = [tuple(norm(v) for v in r) for r in ingest.parse_records(records, keep=()).collect()]
+    assert got == [tuple(norm(v) for v in brute_force.parse(t.encode())) for t in texts]
+
+
+def _records_of(spark, values):
+    return spark.createDataFrame([(v,) for v in values], "value binary").coalesce(1)
