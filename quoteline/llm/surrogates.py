@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteline.llm.stored import stored
 from quoteline.session import checkpoint_dir
 from quoteline.sources.folder import read_table
 
@@ -191,14 +192,18 @@ def assign_surrogates(parts: DataFrame, key: str) -> DataFrame:
 def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with the entities in ``text`` replaced by surrogates; texts without any stay as they are.
 
-    Only texts that hold entities are joined, by the set of entities that they hold.
+    Every text is searched once, and stored with what was found in it. Only texts that hold
+    entities are joined, by the set of entities that they hold.
     """
     checkpoint_dir(docs.sparkSession)
     # Most texts have no digit and no "@", and are only searched for names.
-    holds = F.when(F.col(text).rlike(HINT), F.col(text).rlike(ANY_ENTITY)).otherwise(F.col(text).rlike(PATTERNS["name"]))
-    has = F.coalesce(holds, F.lit(False))
-    found = F.regexp_extract_all(text, F.lit(ANY_ENTITY), F.lit(0))
-    with_entities = docs.where(has).withColumn("_found", found).withColumn("_set", F.array_sort(F.array_distinct("_found")))
+    found = F.when(F.col(text).rlike(HINT), F.regexp_extract_all(text, F.lit(ANY_ENTITY), F.lit(0))).otherwise(
+        F.regexp_extract_all(text, F.lit(PATTERNS["name"]), F.lit(0))
+    )
+    # In one column, the documents' own cannot clash with those added here.
+    searched = stored(docs.select(F.struct(docs.columns).alias("_row"), found.alias("_found")), "entities")
+    has = F.coalesce(F.size("_found") > 0, F.lit(False))
+    with_entities = searched.where(has).withColumn("_set", F.array_sort(F.array_distinct("_found")))
     sets = with_entities.select("_set").distinct().checkpoint()
     entities = sets.select(F.explode("_set").alias("entity")).distinct()
     parts = entities.select("entity", F.posexplode(entity_parts(F.col("entity"))).alias("place", "part")).select("entity", "place", "part.*").checkpoint()
@@ -222,11 +227,12 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     pattern = F.when(F.col("_alone") == "", ANY_ENTITY).otherwise(
         F.concat(F.lit(ANY_ENTITY + r"|(?<![\p{L}\p{M}])(?:"), "_alone", F.lit(r")(?![\p{L}\p{M}])"))
     )
-    found = F.when(F.col("_alone") == "", F.col("_found")).otherwise(F.regexp_extract_all(text, pattern, F.lit(0)))
+    whole = F.col("_row")[text]
+    found = F.when(F.col("_alone") == "", F.col("_found")).otherwise(F.regexp_extract_all(whole, pattern, F.lit(0)))
     surrogate = F.transform(found, lambda e: F.col("_known")[e])
-    replaced = F.array_join(F.zip_with(F.split(text, pattern, -1), surrogate, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = with_entities.join(known, "_set").withColumn(text, replaced).select(docs.columns)
-    return docs.where(~has).unionAll(changed)
+    replaced = F.array_join(F.zip_with(F.split(whole, pattern, -1), surrogate, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    changed = with_entities.join(known, "_set").select([(replaced if c == text else F.col("_row")[c]).alias(c) for c in docs.columns])
+    return searched.where(~has).select("_row.*").unionAll(changed)
 
 
 def surrogate_key(spark: SparkSession) -> str:
