@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteline.functions.prices import round_cents
@@ -29,6 +29,25 @@ def latest_bar_versions(bars: DataFrame) -> DataFrame:
     return bars.groupBy("symbol", "bar_ts").agg(*values).select(*cols)
 
 
+def bar_history(bars: DataFrame) -> DataFrame:
+    """Every bar's values with the period in which they were the current ones, as far as was known then.
+
+    A copy becomes current when it is fetched, if no copy with a greater bar_seq is there already. One row
+    covers the longest period without a change of values (null equals null and NaN equals NaN), from
+    ``valid_from`` up to but without ``valid_to``, which is null for the values of today. So the rows valid at a time
+    are :func:`latest_bar_versions` of the bars fetched by then. One shuffle and one sort serve all steps.
+    """
+    fetches = Window.partitionBy("symbol", "bar_ts").orderBy("fetched_at", F.desc("bar_seq"))
+    values = F.struct("open", "high", "low", "close", "volume")
+    newest_before = F.max("bar_seq").over(fetches.rowsBetween(Window.unboundedPreceding, -1))
+    current = bars.withColumn("_seen", newest_before).where("_seen is null or bar_seq > _seen")
+    changed = current.withColumn("_before", F.lag(values).over(fetches)).where(~values.eqNullSafe(F.col("_before")))
+    return changed.select(
+        "symbol", "bar_ts", "open", "high", "low", "close", "volume",
+        F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(fetches).alias("valid_to"),
+    )
+
+
 def bar_revisions(bars: DataFrame) -> DataFrame:
     """Bars fetched more than once whose closes are not all equal.
 

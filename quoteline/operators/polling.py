@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quoteline.functions.prices import round_cents
 from quoteline.functions.times import format_market_time, format_poll_time, ts_literal
-from quoteline.operators.bars import bars_in_window
+from quoteline.operators.bars import bars_in_window, with_zone
 from quoteline.functions.symbols import normalize_symbol
 from quoteline.operators.watchlist import watched_symbols
 
@@ -48,6 +48,16 @@ def poll_ticks(
     )
 
 
+def fetched_ticks(bars: DataFrame, securities: DataFrame) -> DataFrame:
+    """The tick fields of every fetched bar of a listed symbol, with the time of the fetch as the poll time."""
+    return with_zone(bars, securities).select(
+        "symbol",
+        round_cents("close").alias("price"),
+        format_poll_time("fetched_at").alias("timestamp"),
+        format_market_time("bar_ts", "exchange_zone").alias("market_timestamp"),
+    )
+
+
 def missing_symbols(
     bars: DataFrame,
     securities: DataFrame,

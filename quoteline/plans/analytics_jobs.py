@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quoteline.operators import anomaly, bars, ewma, ingest, returns
+from quoteline.operators import anomaly, bars, daily, ewma, ingest, returns
 from quoteline.plans.common import LOAD_TIME, table, topic_records
 from quoteline.session import checkpoint_dir
 
@@ -41,3 +44,9 @@ def tick_anomaly_scores(spark: SparkSession, tables_dir: str, threshold: float =
     # written once to the checkpoint folder instead of being derived thrice.
     feats = anomaly.tick_features(ticks, vwap).checkpoint(eager=True)
     return anomaly.score(feats, anomaly.fit_model(feats), threshold)
+
+
+def forecast_daily_range(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2026, 3, 16)) -> DataFrame:
+    """How far each symbol's price ranged on every day from ``start`` on, and the forecast from the days before."""
+    current = bars.latest_bar_versions(table(spark, tables_dir, "price_bars"))
+    return daily.forecast_ranges(bars.daily_ohlc(current)).where(F.col("day") >= F.lit(start))

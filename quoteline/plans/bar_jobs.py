@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteline.operators import bars as bar_ops
-from quoteline.operators import market, polling
+from quoteline.operators import daily, ingest, market, polling
 from quoteline.operators import watchlist as watch_ops
-from quoteline.plans.common import DEFAULT_LIST, POLL_TIME, table
+from quoteline.plans.common import DEFAULT_LIST, LOAD_TIME, POLL_TIME, table, topic_records
 
 #: Poll grid of the standard snapshot report.
 SNAPSHOT_START = dt.datetime(2026, 3, 16, 13, 0, 0)
@@ -21,6 +21,17 @@ def latest_bar_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bar_ops.latest_bar_versions(table(spark, tables_dir, "price_bars"))
 
 
+def bar_history_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bar's values with the period in which they were the known ones, for backtests."""
+    return bar_ops.bar_history(table(spark, tables_dir, "price_bars"))
+
+
+def complete_daily_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A close for every listed security and trading day, from bars, else ticks, else carried forward."""
+    ticks = ingest.clean_ticks(topic_records(spark, tables_dir), now=LOAD_TIME, keep=("partition", "offset"))
+    return daily.complete_closes(daily_ohlc_from_bars(spark, tables_dir), ticks, table(spark, tables_dir, "securities"))
+
+
 def bar_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars whose close changed between fetches."""
     return bar_ops.bar_revisions(table(spark, tables_dir, "price_bars"))
@@ -351,3 +362,20 @@ SELECT list_name, day, members, day_return,
        100 * product(1 + day_return) OVER (PARTITION BY list_name ORDER BY day) AS level
 FROM days
 """
+
+BAR_HISTORY_SQL = """
+WITH fetches AS (SELECT DISTINCT symbol, bar_ts, fetched_at FROM price_bars),
+known AS (
+  SELECT f.symbol, f.bar_ts, f.fetched_at, b.open, b.high, b.low, b.close, b.volume
+  FROM fetches f JOIN price_bars b ON b.symbol = f.symbol AND b.bar_ts = f.bar_ts AND b.fetched_at <= f.fetched_at
+  QUALIFY row_number() OVER (PARTITION BY f.symbol, f.bar_ts, f.fetched_at ORDER BY b.bar_seq DESC) = 1
+),
+compared AS (
+  SELECT *, row_number() OVER w AS place, lag(open) OVER w AS o, lag(high) OVER w AS h, lag(low) OVER w AS l, lag(close) OVER w AS c, lag(volume) OVER w AS v
+  FROM known WINDOW w AS (PARTITION BY symbol, bar_ts ORDER BY fetched_at)
+)
+SELECT symbol, bar_ts, open, high, low, close, volume, fetched_at AS valid_from,
+       lead(fetched_at) OVER (PARTITION BY symbol, bar_ts ORDER BY fetched_at) AS valid_to
+FROM (SELECT * FROM compared WHERE place = 1 OR open IS DISTINCT FROM o OR high IS DISTINCT FROM h
+      OR low IS DISTINCT FROM l OR close IS DISTINCT FROM c OR volume IS DISTINCT FROM v)
+"""

@@ -7,15 +7,21 @@ returns what it wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteline.operators import ingest, landed
+from quoteline.operators import ingest, landed, polling
 from quoteline.plans import loads
-from quoteline.plans.bar_jobs import produce_poll_ticks
+from quoteline.plans.bar_jobs import FORMAT_MARKET_TIME_SQL, ROUND_PRICE_SQL, produce_poll_ticks
 from quoteline.plans.common import LOAD_TIME, table, topic_records
 from quoteline.session import new_work_dir
-from quoteline.sources.tables import TableRef
+from quoteline.sources.tables import TableRef, read_table
+from quoteline.sources.topic import scan_topic
+
+#: Processing time of the standard run of the whole data flow.
+FLOW_TIME = dt.datetime(2026, 3, 31, 0, 0, 0)
 
 
 def ingest_topic_batch(
@@ -69,6 +75,22 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str, now=LOAD_TIME,
     return dead.where(F.col("reason").isNotNull())
 
 
+def run_data_flow(
+    spark: SparkSession, tables_dir: str, now=FLOW_TIME, location: str | None = None, target: TableRef | None = None
+) -> DataFrame:
+    """The whole way of a quote: every fetched bar becomes a message of a topic, which is then ingested.
+
+    Returns the landed table. Messages that are too long are skipped and logged, as is the
+    number of rows that are fresh after the load.
+    """
+    location = location or new_work_dir(spark, "flow-topic")
+    target = target or TableRef(path=new_work_dir(spark, "flow-landed"))
+    quotes = polling.fetched_ticks(table(spark, tables_dir, "price_bars"), table(spark, tables_dir, "securities"))
+    loads.publish_ticks(quotes, location)
+    loads.batch_ingest(spark, scan_topic(spark, location), target, now, "drop")
+    return read_table(spark, target)
+
+
 def mirror_topic(
     spark: SparkSession, tables_dir: str, topic: str = "quotes.equity.ticks.v2", location: str | None = None
 ) -> DataFrame:
@@ -100,3 +122,11 @@ MIRROR_TOPIC_SQL = """
 SELECT topic, partition, "offset", bytes, bytes <= 4096 AS delivered
 FROM (SELECT *, coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0) AS bytes FROM tick_topic)
 """
+
+RUN_DATA_FLOW_SQL = f"""
+WITH rounded AS ({ROUND_PRICE_SQL}), times AS ({FORMAT_MARKET_TIME_SQL})
+SELECT b.symbol, CAST(CAST(r.close_cents AS FLOAT) AS DOUBLE) AS price, b.fetched_at AS timestamp, t.market_timestamp,
+       TIMESTAMPTZ '2026-03-31 00:00:00+00' AS processing_time
+FROM price_bars b JOIN rounded r USING (bar_seq) JOIN times t USING (bar_seq)
+WHERE r.close_cents > 0
+"""

@@ -1,4 +1,4 @@
-"""Repairs of the landed table: reloading a day, filling outages, rebuilding the history and merging small files."""
+"""Repairs of the landed table: reloading a day, filling outages, mending clock errors and rebuilding the history."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ from quoteline.operators.sequence import trading_gaps
 from quoteline.plans.common import LOAD_TIME, table, topic_records
 from quoteline.plans.loads import write_table
 from quoteline.schemas import LANDED_COLUMNS, LANDED_TICK
-from quoteline.session import new_work_dir
+from quoteline.session import checkpoint_dir, new_work_dir
 from quoteline.sources import versions
 from quoteline.sources.tables import TableRef, append, read_table
 
@@ -67,6 +67,36 @@ def backfill_outages(spark: SparkSession, target: TableRef, bars: DataFrame, sec
     return made
 
 
+def clock_errors(records: DataFrame, tolerance: float = 5.0) -> DataFrame:
+    """The quotes of the topic whose producer's clock was not on UTC, with the ``shift`` in microseconds that mends them.
+
+    Such a quote reached the broker a whole number of quarter hours after (or before) its own time, to within
+    ``tolerance`` seconds: at least one hour, and from -14 to +12, the offsets that time zones have. Of
+    repeated quotes the first arrival counts. Those that are merely late are left alone.
+    """
+    ticks = ingest.clean_ticks(records, now=LOAD_TIME, keep=("broker_ts",)).where("timestamp is not null")
+    arrived = ticks.groupBy("symbol", "timestamp", "market_timestamp").agg(F.min("broker_ts").alias("arrived"))
+    hour = 3_600_000_000
+    delay = F.unix_micros("arrived") - F.unix_micros("timestamp")
+    shift = (F.round(delay / (hour // 4)) * (hour // 4)).cast("long")
+    known = shift.between(-14 * hour, 12 * hour) & (F.abs(shift) >= hour) & (F.abs(delay - shift) <= int(tolerance * 1e6))
+    return arrived.where(known).select("symbol", "timestamp", "market_timestamp", shift.alias("shift"))
+
+
+def repair_clocks(spark: SparkSession, root: str, records: DataFrame) -> DataFrame:
+    """Set the event times of the landed table at ``root`` to UTC where a producer's clock was not (see :func:`clock_errors`).
+
+    The table is one of :mod:`quoteline.sources.versions`: readers see all repairs or none, and a failed
+    run changes nothing. All other values and rows stay as they are. Returns the table afterwards.
+    """
+    checkpoint_dir(spark)
+    # Read twice: to find the files and to write them anew.
+    errors = clock_errors(records).checkpoint(eager=True)
+    mended = F.timestamp_micros(F.unix_micros("timestamp") + F.col("shift"))
+    versions.update_rows(spark, root, LANDED_TICK, errors, ["symbol", "timestamp", "market_timestamp"], "timestamp", mended)
+    return versions.read_version(spark, root, LANDED_TICK)
+
+
 class RebuiltHistory(NamedTuple):
     history: DataFrame
     #: The rows that were set aside, with the ``reason``.

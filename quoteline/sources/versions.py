@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -88,18 +91,44 @@ def adopt_files(spark: SparkSession, root: str, folder: str) -> None:
     commit_version(spark, root, list_files(spark, folder), 1)
 
 
+def _holding(files: list[DataFile], paths: DataFrame) -> tuple[list[DataFile], list[DataFile]]:
+    """``files`` split into those named in ``paths`` (one row for each file at most) and the others."""
+    name = lambda path: re.sub(r"^file:/+", "/", unquote(path))
+    named = {name(row[0]) for row in paths.distinct().collect()}
+    return [f for f in files if name(f.path) in named], [f for f in files if name(f.path) not in named]
+
+
 def replace_rows(spark: SparkSession, root: str, schema: T.StructType, old: Column, new: DataFrame) -> None:
     """Put ``new`` in the place of the rows for which ``old`` is true, in one step.
 
     Only files that hold such rows are written anew. The condition reaches the scan that looks for them.
     """
     files = version_files(spark, root)
-    name = lambda path: re.sub(r"^file:/+", "/", unquote(path))
-    hit = read_files(spark, files, schema).where(old).select("_metadata.file_path").distinct() if files else None
-    touched = {name(row[0]) for row in hit.collect()} if files else set()
-    rest = read_files(spark, [f for f in files if name(f.path) in touched], schema).where(~F.coalesce(old, F.lit(False)))
+    touched, others = _holding(files, read_files(spark, files, schema).where(old).select("_metadata.file_path")) if files else ([], [])
+    rest = read_files(spark, touched, schema).where(~F.coalesce(old, F.lit(False)))
     written = write_files(rest.unionAll(new.select(schema.names)), root)
-    commit_version(spark, root, [f for f in files if name(f.path) not in touched] + written)
+    commit_version(spark, root, others + written)
+
+
+def update_rows(
+    spark: SparkSession, root: str, schema: T.StructType, changes: DataFrame, keys: Sequence[str], column: str, value: Column
+) -> None:
+    """Set ``column`` to ``value`` in the rows that equal a row of ``changes`` in all ``keys``, in one step.
+
+    Null equals null. ``changes`` holds each key once, and ``value`` may use its further columns. Only files
+    with such rows are written anew; without any, there is no new version.
+    """
+    files = version_files(spark, root)
+    if not files:
+        return
+    changes = changes.withColumnsRenamed({k: f"_{k}" for k in keys}).withColumn("_found", F.lit(True))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    rows = read_files(spark, files, schema).select("*", F.col("_metadata.file_path").alias("_file"))
+    touched, others = _holding(files, rows.join(changes, same, "left_semi").select("_file"))
+    if touched:
+        joined = read_files(spark, touched, schema).join(changes, same, "left")
+        updated = joined.withColumn(column, F.when(F.col("_found"), value).otherwise(F.col(column)))
+        commit_version(spark, root, others + write_files(updated.select(schema.names), root))
 
 
 def compact(spark: SparkSession, root: str, schema: T.StructType, target_bytes: int = 64 << 20) -> int:

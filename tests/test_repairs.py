@@ -66,6 +66,38 @@ def test_only_files_with_replaced_rows_are_written_anew(spark, scratch):
     assert sorted(r[0] for r in versions.read_version(spark, root, schema).collect()) == [i for i in range(40) if not 12 <= i <= 14] + [99]
 
 
+def test_mended_clocks(spark, landed_root):
+    records = topic_records(spark, SMALL, topic=None)
+    arrived = {}
+    for r in ingest.clean_ticks(records, keep=("broker_ts",)).collect():
+        key = r["symbol"], r["timestamp"], r["market_timestamp"]
+        arrived[key] = min(arrived.get(key, r["broker_ts"]), r["broker_ts"])
+    offsets_of_zones = [dt.timedelta(minutes=m) for m in range(-14 * 60, 12 * 60 + 1, 15) if abs(m) >= 60]
+    expected, mended = [], 0
+    for r in versions.read_version(spark, landed_root, LANDED_TICK).collect():
+        row = r.asDict()
+        broker = arrived.get((r["symbol"], r["timestamp"], r["market_timestamp"])) if r["timestamp"] else None
+        for shift in offsets_of_zones if broker else ():
+            if abs(broker - r["timestamp"] - shift) <= dt.timedelta(seconds=5):
+                row["timestamp"], mended = r["timestamp"] + shift, mended + 1
+        expected.append(tuple(row.values()))
+    assert mended
+    same_rows(map(tuple, repairs.repair_clocks(spark, landed_root, records).collect()), expected)
+    version = versions.current_version(spark, landed_root)
+    same_rows(map(tuple, repairs.repair_clocks(spark, landed_root, records).collect()), expected)
+    assert versions.current_version(spark, landed_root) == version == 2
+
+
+def test_clock_errors_of_made_up_delays(spark):
+    """Delays in seconds next to the shift in hours that they call for."""
+    delays = {18000: 5, 18005: 5, 18005.1: None, 17995: 5, 2700: None, 3600: 1, -3600: -1, 43200: 12, 44100: None, -50400: -14, -51300: None, 20700: 5.75, 40: None}
+    start = dt.datetime(2026, 3, 2, 12)
+    rows = [('{"symbol": "S%d", "price": 1, "timestamp": "%s"}' % (i, start.isoformat()), start + dt.timedelta(seconds=d)) for i, d in enumerate(delays)]
+    records = spark.createDataFrame(rows, "value string, timestamp timestamp").withColumn("value", F.col("value").cast("binary"))
+    got = {r["symbol"]: r["shift"] / 3.6e9 for r in repairs.clock_errors(records).collect()}
+    assert got == {f"S{i}": hours for i, hours in enumerate(delays.values()) if hours is not None}
+
+
 def test_compaction(spark, landed_root):
     before = versions.read_version(spark, landed_root, LANDED_TICK)
     rows, files = rows_of(before), versions.version_files(spark, landed_root)

@@ -41,6 +41,8 @@ CASES = [
     (topic_jobs.broker_hourly_throughput, topic_jobs.BROKER_HOURLY_THROUGHPUT_SQL),
     (load_jobs.dedupe_landed_ticks, load_jobs.DEDUPE_LANDED_SQL),
     (load_jobs.mirror_topic, load_jobs.MIRROR_TOPIC_SQL),
+    (load_jobs.run_data_flow, load_jobs.RUN_DATA_FLOW_SQL),
+    (bar_jobs.bar_history_as_known, bar_jobs.BAR_HISTORY_SQL),
     (bar_jobs.bar_fetch_delays, bar_jobs.BAR_FETCH_DELAYS_SQL),
     (landed_jobs.watchlist_quotes, landed_jobs.WATCHLIST_QUOTES_SQL),
     (bar_jobs.daily_market_movers, bar_jobs.DAILY_MARKET_MOVERS_SQL),
