@@ -7,6 +7,7 @@ length from which a document counts as junk is read off labelled rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteline.llm.samples import labelled_sample
+from quoteline.llm.stored import stored
 from quoteline.llm.texts import words
 from quoteline.sources.folder import read_table
 
@@ -22,9 +23,9 @@ STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 SHAPES = ["n_upper", "n_distinct", "n_marks"]
 _SPACES, _SYMBOLS, _MARKS = b" \t\n\x0b\x0c\r", b"#*$%&|<>", b"!?;:=_~^+@/\\{}[]()"
 
-#: Labelled rows that a forest and its threshold are fitted on, at most.
-MAX_LABELLED = 20_000
-TREES, TREE_ROWS = 100, 256
+#: Trees of a forest, splits from their root to the deepest leaves, and the rows that so many splits tell apart.
+TREES, DEPTH, TREE_ROWS = 100, 8, 256
+FEATURES = 7
 #: How many times worse it is to lose a good document than to keep a junk one.
 GOOD_COST = 20
 
@@ -100,59 +101,89 @@ class IsolationForest:
     feature: np.ndarray
     cut: np.ndarray
     length: np.ndarray
-    depth: int
+
+    def nodes(self, tree: int, x: np.ndarray, level: int) -> np.ndarray:
+        """Where in ``tree`` rows are after ``level`` splits; those in a leaf stay there."""
+        at, rows = np.zeros(len(x), dtype="int64"), np.arange(len(x))
+        for _ in range(level):
+            feature = self.feature[tree, at]
+            at = np.where(feature >= 0, 2 * at + 1 + (x[rows, feature] > self.cut[tree, at]), at)
+        return at
 
     def scores(self, x: np.ndarray) -> np.ndarray:
-        """Between 0 and 1, higher for rows that fewer splits isolate."""
-        total, rows = np.zeros(len(x)), np.arange(len(x))
-        for feature, cut, length in zip(self.feature, self.cut, self.length):
-            at = np.zeros(len(x), dtype="int64")
-            for _ in range(self.depth):
-                inner = feature[at] >= 0
-                right = x[rows, feature[at]] > cut[at]
-                at = np.where(inner, 2 * at + 1 + right, at)
-            total += length[at]
-        return 2.0 ** (-total / len(self.feature) / _usual_length(TREE_ROWS))
-
-
-def _usual_length(rows: float) -> float:
-    """Mean number of splits that isolate one of ``rows`` rows in a random tree."""
-    return 2 * (np.log(rows - 1) + 0.5772156649) - 2 * (rows - 1) / rows if rows > 2 else float(rows == 2)
-
-
-def grow_forest(x: np.ndarray, seed: int = 7) -> IsolationForest:
-    """Random trees over samples of ``x``. A cut may fall outside the values seen, by
-    up to their spread in the whole sample, so that rows beyond them leave early."""
-    random, depth = np.random.default_rng(seed), int(np.ceil(np.log2(TREE_ROWS)))
-    nodes = 2 ** (depth + 1) - 1
-    margin = np.maximum(3 * x.std(axis=0), 0.05)
-    feature, cut, length = np.full((TREES, nodes), -1), np.zeros((TREES, nodes)), np.zeros((TREES, nodes))
-    for tree in range(TREES):
-        waiting = [(0, x[random.choice(len(x), min(TREE_ROWS, len(x)), replace=False)], 0)]
-        while waiting:
-            node, rows, level = waiting.pop()
-            if level == depth or not len(rows):
-                length[tree, node] = level + _usual_length(len(rows))
-                continue
-            by = int(random.integers(x.shape[1]))
-            at = random.uniform(rows[:, by].min() - margin[by], rows[:, by].max() + margin[by])
-            feature[tree, node], cut[tree, node] = by, at
-            right = rows[:, by] > at
-            waiting += [(2 * node + 1, rows[~right], level + 1), (2 * node + 2, rows[right], level + 1)]
-    return IsolationForest(feature, cut, length, depth)
-
-
-def junk_threshold(scores: np.ndarray, good: np.ndarray) -> float:
-    """The score above which rows are junk: where the share of labelled junk found,
-    less GOOD_COST times the share of good rows lost, is greatest. Without labels of
-    both kinds nothing is junk."""
-    if good.all() or not good.any():
+        """Between 0 and 1 in steps of 0.0001, higher for rows that fewer splits isolate."""
+        total = sum(self.length[tree, self.nodes(tree, x, DEPTH)] for tree in range(TREES))
+        return np.round(2.0 ** (-total / TREES / _usual_length(TREE_ROWS)), 4)
+
+
+def _usual_length(rows: np.ndarray | float) -> np.ndarray:
+    """Mean number of splits that isolate one of ``rows`` rows in a random tree; 0 for one row or less."""
+    rows = np.maximum(rows, 1.0)
+    return np.maximum(2 * (np.log(rows - 0.5) + 0.5772156649) - 2 * (rows - 1) / rows, 0.0)
+
+
+def _node_ranges(forest: IsolationForest, level: int, by: np.ndarray):
+    """For each node of ``level``: how many rows reach it, and their least and greatest value of the feature ``by``."""
+    first, width = 2**level - 1, 2**level
+
+    def ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        count = np.zeros((TREES, width), dtype="int64")
+        low, high = np.full((TREES, width), np.inf), np.full((TREES, width), -np.inf)
+        for batch in batches:
+            x = batch.to_numpy()
+            for tree in range(TREES):
+                at = forest.nodes(tree, x, level)
+                here = np.flatnonzero(at >= first)
+                node = at[here] - first
+                values = x[here, by[tree, at[here]]]
+                count[tree] += np.bincount(node, minlength=width)
+                np.minimum.at(low[tree], node, values)
+                np.maximum.at(high[tree], node, values)
+        tree, node = np.nonzero(count)
+        yield pd.DataFrame({"tree": tree, "node": node + first, "n": count[tree, node], "low": low[tree, node], "high": high[tree, node]})
+
+    return ranges
+
+
+def grow_forest(rows: DataFrame, seed: int = 7) -> IsolationForest:
+    """Random trees over all ``rows``, whose columns are the features.
+
+    They grow level by level, each from the ranges of all rows in its nodes, so the order of the rows does not
+    matter. A cut may fall outside the values seen, by up to their usual spread, so that rows beyond
+    them leave early. A leaf is as deep as if TREE_ROWS rows were spread over the tree like all rows are.
+    """
+    random, nodes = np.random.default_rng(seed), 2 ** (DEPTH + 1) - 1
+    by, draw = random.integers(len(rows.columns), size=(TREES, nodes)), random.random((TREES, nodes))
+    # Rounded, since sums of floats depend on their order.
+    spread = rows.agg(*[F.round(F.stddev_pop(c), 6) for c in rows.columns]).first()
+    margin = np.maximum(3 * np.array(spread, dtype="float64"), 0.05)
+    forest = IsolationForest(np.full((TREES, nodes), -1), np.zeros((TREES, nodes)), np.zeros((TREES, nodes)))
+    for level in range(DEPTH + 1):
+        found = rows.mapInPandas(_node_ranges(forest, level, by), "tree int, node int, n long, low double, high double")
+        found = found.groupBy("tree", "node").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")).toPandas()
+        at = found["tree"].to_numpy(), found["node"].to_numpy()
+        if level == 0:
+            total = int(found["n"].iloc[0])
+        forest.length[:, 2**level - 1 : 2 ** (level + 1) - 1] = level
+        if level == DEPTH:
+            forest.length[at] += _usual_length(min(TREE_ROWS, total) * found["n"].to_numpy() / total)
+        else:
+            low, high = found["low"].to_numpy() - margin[by[at]], found["high"].to_numpy() + margin[by[at]]
+            forest.feature[at], forest.cut[at] = by[at], low + draw[at] * (high - low)
+    return forest
+
+
+def junk_threshold(scores: np.ndarray, good: np.ndarray, junk: np.ndarray) -> float:
+    """The score above which rows are junk: where the share of labelled junk found, less GOOD_COST times
+    the share of good rows lost, is greatest.
+
+    ``scores`` ascend, and ``good`` and ``junk`` rows have each of them. Without labels of both kinds nothing is junk.
+    """
+    if not good.sum() or not junk.sum():
         return 1.0
-    at = np.unique(scores)
-    above = lambda some: 1 - np.searchsorted(np.sort(some), at, side="right") / len(some)
-    gain = above(scores[~good]) - GOOD_COST * above(scores[good])
-    best = int(gain.argmax())
-    return float((at[best] + at[min(best + 1, len(at) - 1)]) / 2)
+    above = lambda counts: 1 - np.cumsum(counts) / counts.sum()
+    best = int((above(junk) - GOOD_COST * above(good)).argmax())
+    return float((scores[best] + scores[min(best + 1, len(scores) - 1)]) / 2)
 
 
 @dataclass(frozen=True)
@@ -161,21 +192,32 @@ class QualityModel:
     threshold: float
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> QualityModel | None:
-    """Forest and threshold from ``labels`` (doc_id, quality 0/1) of ``docs`` (doc_id, text).
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
+    """Forest and threshold from all ``labels`` (doc_id, quality 0/1) of ``docs`` (doc_id, text).
 
-    At most about ``max_labelled`` labelled documents are used. None if none of them
-    is good, as there is nothing to tell junk from.
+    None if no labelled document is good, as there is nothing to tell junk from.
     """
-    known = with_statistics(labelled_sample(docs, labels, "quality", max_labelled))
-    # In a fixed order, so that the same labels give the same forest.
-    rows = known.select("doc_id", "statistics.*", "quality").toPandas().sort_values("doc_id")
-    good = (rows["quality"] == 1).to_numpy()
-    if not good.any():
+    features = [f"x{i}" for i in range(FEATURES)]
+
+    def featured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame(rule_features(batch), columns=features).assign(good=batch["quality"].to_numpy() == 1)
+
+    # Texts are measured before the join, which then moves a few numbers for each of them.
+    measured = with_statistics(docs.select("doc_id", "text")).select("doc_id", "statistics.*")
+    known = measured.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
+    known = stored(known.mapInPandas(featured, ", ".join(f"{f} double" for f in features) + ", good boolean"), "labelled")
+    good = known.where("good").select(features)
+    if good.isEmpty():
         return None
-    x = rule_features(rows)
-    forest = grow_forest(x[good])
-    return QualityModel(forest, junk_threshold(forest.scores(x), good))
+    forest = grow_forest(good)
+
+    @F.pandas_udf("double")
+    def score(*columns: pd.Series) -> pd.Series:
+        return pd.Series(forest.scores(np.column_stack(columns)))
+
+    counts = known.select(score(*features).alias("score"), "good").groupBy("score").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("junk"))
+    return QualityModel(forest, junk_threshold(*counts.orderBy("score").toPandas().to_numpy().T))
 
 
 def apply_quality_rules(
