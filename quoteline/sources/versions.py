@@ -36,15 +36,12 @@ class DataFile(NamedTuple):
 
 def list_files(spark: SparkSession, folder: str) -> list[DataFile]:
     """The data files under ``folder``; files in a folder ``part=...`` belong to that part."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    # Tasks list the folders, as there may be very many. The files' content is not read.
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path", "length")
     files = []
-    while found.hasNext():
-        status = found.next()
-        name = status.getPath().toString()
-        if not re.search(r"/[_.][^/]*$", name):
-            part = re.search(r"/part=([^/]*)/[^/]*$", name)
-            files.append(DataFile(name, status.getLen(), part and unquote(part[1])))
+    for name, size in found.collect():
+        part = re.search(r"/part=([^/]*)/[^/]*$", name)
+        files.append(DataFile(name, size, part and unquote(part[1])))
     return files
 
 

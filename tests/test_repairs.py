@@ -66,6 +66,19 @@ def test_only_files_with_replaced_rows_are_written_anew(spark, scratch):
     assert sorted(r[0] for r in versions.read_version(spark, root, schema).collect()) == [i for i in range(40) if not 12 <= i <= 14] + [99]
 
 
+def test_files_are_listed_by_tasks(spark, scratch):
+    rows = spark.range(12).selectExpr("id", "concat('a b=', id % 3) as part")
+    rows.write.partitionBy("part").parquet(f"{scratch}/files")
+    spark.sparkContext.setJobGroup("listing", "")
+    try:
+        found = versions.list_files(spark, f"{scratch}/files")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {f.part for f in found} == {"a b=0", "a b=1", "a b=2"} and all(f.size > 0 for f in found)
+    assert sum(spark.read.parquet(f.path).count() for f in found) == 12
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("listing")
+
+
 def test_mended_clocks(spark, landed_root):
     records = topic_records(spark, SMALL, topic=None)
     arrived = {}
