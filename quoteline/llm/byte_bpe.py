@@ -11,15 +11,20 @@ from __future__ import annotations
 import base64
 import os
 import struct
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import chain
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from quoteline.llm.texts import batch_parts
 from quoteline.sources.folder import read_table
 
 #: How a text is cut before merging: contractions, words, numbers, other signs, white space.
@@ -82,11 +87,12 @@ class ByteBpe:
         import regex
         from sentencepiece import SentencePieceProcessor
 
-        self.tokens = tokens
+        self._tokens = pa.array(tokens, pa.binary())
         self._cut = regex.compile(PRE_TOKEN).findall
         self._to_char = dict(enumerate(byte_characters()))
         self._pieces = SentencePieceProcessor(model_proto=sentencepiece_model(tokens))
-        self._known: dict[str, list[int]] = {}
+        #: The ids as 32-bit integers in a row, which take far less memory than lists.
+        self._known: dict[str, bytes] = {}
 
     def _learn(self, pre_tokens: set[str]) -> None:
         """Encode the pre-tokens not yet known, all in one call."""
@@ -95,23 +101,19 @@ class ByteBpe:
             self._known.clear()
             new = list(pre_tokens)
         mapped = [p.encode().decode("latin-1").translate(self._to_char) for p in new]
-        self._known.update(zip(new, self._pieces.encode(mapped, num_threads=1)))
+        self._known.update(zip(new, (array("i", ids).tobytes() for ids in self._pieces.encode(mapped, num_threads=1))))
 
-    def encode_all(self, texts: Iterable[str]) -> Iterator[list[int]]:
-        """The ids of each text, in order."""
-        waiting, chars = [], 0
-        for text in chain(texts, [None]):
-            if text is not None:
-                waiting.append(self._cut(text))
-                chars += len(text)
-            if text is None or chars > CHARS_AT_ONCE:
-                self._learn(set(chain.from_iterable(waiting)))
-                for cut in waiting:
-                    yield list(chain.from_iterable(map(self._known.__getitem__, cut)))
-                waiting, chars = [], 0
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The ids of each text."""
+        cuts = [self._cut(text) for text in texts]
+        self._learn(set(chain.from_iterable(cuts)))
+        ids = [b"".join(map(self._known.__getitem__, cut)) for cut in cuts]
+        edges = np.cumsum([0, *map(len, ids)]) // array("i").itemsize
+        return pa.ListArray.from_arrays(edges.astype("int32"), np.frombuffer(b"".join(ids), "int32"))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes that the ids of each text stand for."""
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self._tokens.take(ids.flatten())), b"")
 
 
 @cache
@@ -120,6 +122,15 @@ def _shipped_tokenizer(file_name: str) -> ByteBpe:
     return ByteBpe(read_ranks(SparkFiles.get(file_name)))
 
 
+def encoded_parts(bpe: ByteBpe, batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """The batches with ``token_ids`` and ``decoded``, in parts of bounded size, so that long texts don't fill the memory."""
+    for batch in batches:
+        for rows in batch_parts(batch, pc.utf8_length(batch[text]), CHARS_AT_ONCE):
+            ids = bpe.encode([t or "" for t in rows[text].to_pylist()])
+            columns = dict(zip(rows.schema.names, rows.columns))
+            yield pa.record_batch(columns | {"token_ids": ids, "decoded": bpe.decode(ids)})
+
+
 def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     """Add to ``docs`` the array ``token_ids`` of its texts and ``decoded``, the bytes these ids stand for.
 
@@ -128,19 +139,9 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFr
     """
     docs.sparkSession.sparkContext.addFile(ranks_path)
     name = os.path.basename(ranks_path)
-
-    @F.pandas_udf("token_ids array<int>, decoded binary")
-    def encoded(texts: pd.Series) -> pd.DataFrame:
-        bpe = _shipped_tokenizer(name)
-        ids = list(bpe.encode_all(t or "" for t in texts))
-        return pd.DataFrame({"token_ids": ids, "decoded": [bpe.decode(i) for i in ids]})
-
-    return (
-        docs.withColumn("_encoded", encoded(text))
-        .withColumn("token_ids", F.col("_encoded.token_ids"))
-        .withColumn("decoded", F.col("_encoded.decoded"))
-        .drop("_encoded")
-    )
+    added = T.StructType().add("token_ids", T.ArrayType(T.IntegerType())).add("decoded", T.BinaryType())
+    fields = {field.name: field for field in [*docs.schema, *added]}
+    return docs.mapInArrow(lambda batches: encoded_parts(_shipped_tokenizer(name), batches, text), T.StructType([*fields.values()]))
 
 
 def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
