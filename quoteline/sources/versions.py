@@ -138,8 +138,9 @@ def compact(spark: SparkSession, root: str, schema: T.StructType, target_bytes:
     while len(files) > max(1, -(-sum(f.size for f in files) // target_bytes)):
         small = [f for f in files if f.size < target_bytes]
         count = max(1, sum(f.size for f in small) // target_bytes)
-        # Merged files may be smaller than their parts together, hence the loop.
-        written = write_files(read_files(spark, small, schema).coalesce(count), root)
+        # Merged files may be smaller than their parts together, hence the loop. The rows are dealt anew, so that
+        # many tasks open the small files; merely joined partitions would leave that to as few as write.
+        written = write_files(read_files(spark, small, schema).repartition(count), root)
         files, merged = [f for f in files if f.size >= target_bytes] + written, merged + len(small)
     if merged:
         commit_version(spark, root, files)

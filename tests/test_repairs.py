@@ -123,6 +123,18 @@ def test_compaction(spark, landed_root):
     assert versions.compact(spark, landed_root, LANDED_TICK, target) == 0 and versions.current_version(spark, landed_root) == version
 
 
+def test_many_tasks_open_the_small_files(spark, landed_root, monkeypatch):
+    plans, write = [], versions.write_files
+
+    def seen(df, root):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, root)
+
+    monkeypatch.setattr(versions, "write_files", seen)
+    assert versions.compact(spark, landed_root, LANDED_TICK) > 1
+    assert plans and all("Exchange" in plan and "Coalesce" not in plan for plan in plans)
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_backfill(spark, scratch, tables):
     target = TableRef(path=f"{scratch}/landed")
