@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteline.llm.stored import stored
+from quoteline.llm.texts import batch_parts
 from quoteline.sources.folder import read_table
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -125,10 +126,7 @@ def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, S
     for batch in batches:
         of_texts = "text" in batch.schema.names
         sizes = pc.binary_length(batch["text"]) if of_texts else pc.list_value_length(batch["words"])
-        part = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False), dtype="int64") // AT_ONCE
-        cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
-        for first, end in zip(cuts, cuts[1:]):
-            rows = batch.slice(first, end - first)
+        for rows in batch_parts(batch, sizes, AT_ONCE):
             doc_id = rows["doc_id"].to_numpy(zero_copy_only=False)
             if of_texts:
                 start = np.zeros(len(doc_id), "int64")
@@ -184,14 +182,15 @@ def _narrowed(length: int, window: int):
     return cut
 
 
-def narrow(stretches: DataFrame, length: int, window: int) -> DataFrame:
-    """The parts of ``stretches`` in which windows of ``length`` words occur more than once."""
+def narrow(stretches: DataFrame, length: int, window: int, then=iter, schema: str = STRETCHES) -> DataFrame:
+    """What ``then`` makes of the parts of ``stretches`` in which windows of ``length`` words occur more than once; by default these parts."""
     # The places are worked out twice, which takes less than keeping them. The repeated hashes are
     # stored, so that the join can split a hash that very many places share.
     places = stretches.mapInArrow(_representative_places(length, window), PLACES)
     repeated = stored(places.groupBy("hash").count().where("count > 1").select("hash"), "repeated")
     alive = places.join(repeated, "hash").groupBy("doc_id", "start").agg(F.collect_list("place").alias("places"))
-    return stretches.join(alive, ["doc_id", "start"]).mapInArrow(_narrowed(length, window), STRETCHES)
+    cut = _narrowed(length, window)
+    return stretches.join(alive, ["doc_id", "start"]).mapInArrow(lambda batches: then(cut(batches)), schema)
 
 
 def _all_windows(window: int):
@@ -220,9 +219,11 @@ def repeated_places(docs: DataFrame, window: int = 20) -> DataFrame:
     while lengths[0] % 2 == 0 and lengths[0] // 2 >= SHORTEST:
         lengths.insert(0, lengths[0] // 2)
     stretches = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.lit(0).alias("start"), "text")
-    for length in lengths[:-1]:
+    for length in lengths[:-2]:
         stretches = stored(narrow(stretches, length, window), "stretches")
-    full = stored(stretches.mapInArrow(_all_windows(window), WINDOWS), "windows")
+    # The last stretches are used once, so they are not stored: their word hashes take about as much room as the texts.
+    windows = _all_windows(window)
+    full = stored(narrow(stretches, lengths[-2], window, windows, WINDOWS) if lengths[1:] else stretches.mapInArrow(windows, WINDOWS), "windows")
     # What a part has earlier is decided there; the rest are held against the first place of all.
     # Document and place as one number keep this a hash aggregate.
     at = F.expr("cast(doc_id as decimal(20, 0)) * 2147483648 + place")
