@@ -240,7 +240,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     Windows are judged on the input. A null text has no words. Rows that share a doc_id
     count as one document's, and rows without one keep all words and remove none elsewhere.
     """
-    places = repeated_places(docs, window).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    # Stored, so that the windows' shuffles are off the disks before the texts are shuffled.
+    places = stored(repeated_places(docs, window).groupBy("doc_id").agg(F.collect_list("place").alias("places")), "places")
 
     @F.pandas_udf("n_words long, n_removed long, kept string")
     def cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
