@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,7 +22,8 @@ def decode_value(c="value") -> Column:
 
 #: Messages in which the plain parser would keep an earlier price, or take a symbol that is neither text nor
 #: number: an odd symbol, a repeated price, or letters of a key written as escapes. They are written anew first.
-_ODD_MESSAGE = r'(?s)"symbol"\s*:\s*[tf{\[]|"price".*"price"|\\u00[67]'
+#: Each pattern begins with fixed text, since a search for alternatives tries them at every letter of every message.
+_ODD_MESSAGE = (r'"symbol"\s*:\s*[tf{\[]', r'(?s)"price".*"price"', r"\\u00[67]")
 _NAMED_PRICES = ("NaN", "Infinity", "+Infinity", "+INF", "-Infinity", "-INF")
 
 
@@ -53,7 +57,7 @@ def parse_message(text, price_precision: str = "float32") -> Column:
     schema = TICK_MESSAGE if price_precision == "float32" else TICK_MESSAGE_DOUBLE
     text = _col(text)
     anew = _written_anew(text, "float" if price_precision == "float32" else "double")
-    return F.from_json(F.when(text.rlike(_ODD_MESSAGE), anew).otherwise(text), schema)
+    return F.from_json(F.when(reduce(or_, map(text.rlike, _ODD_MESSAGE)), anew).otherwise(text), schema)
 
 
 def parse_once(text, name: str = "_m", price_precision: str = "float32") -> Column:

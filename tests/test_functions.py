@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from quoteline.functions import messages
 from quoteline.functions.prices import repair_float32_noise, round_cents
 from quoteline.functions.symbols import normalize_symbol
 from quoteline.functions.times import format_market_time, format_poll_time, parse_event_time
@@ -121,3 +122,10 @@ def test_normalize_symbol(spark):
     df = spark.createDataFrame([(" aapl ",), ("msft\t",), ("brk.b",), ("",), (None,)], "s string")
     got = [r[0] for r in df.select(normalize_symbol("s")).collect()]
     assert got == ["AAPL", "MSFT", "BRK.B", "", None]
+
+
+def test_odd_messages_are_found_by_fixed_text():
+    """A search that begins with fixed text skips ahead; alternatives are tried at every letter of every message."""
+    begins = ('"symbol"', '(?s)"price"', r"\\u00")
+    assert len(messages._ODD_MESSAGE) == len(begins) and all(map(str.startswith, messages._ODD_MESSAGE, begins))
+    assert not any("|" in pattern for pattern in messages._ODD_MESSAGE)
